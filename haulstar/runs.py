@@ -357,3 +357,34 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_trailers(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_trailers(Warehouse(spark, folder).clean_trips)
+
+
+# Streams --------------------------------------------------------------------
+
+
+def stream_clean_delivery_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Scans cleaned as a stream and appended to a stored table (resumes on rerun)."""
+    from haulstar.streaming import scans
+    return scans.stream_clean_delivery_events(
+        spark, folder, work_folder(spark, "stream_clean_delivery_events", folder))
+
+
+def stream_dedupe_delivery_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event ID from the scan stream (resumes on rerun)."""
+    from haulstar.streaming import scans
+    return scans.stream_dedupe_delivery_events(
+        spark, folder, work_folder(spark, "stream_dedupe_delivery_events", folder))
+
+
+def stream_facility_daily_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Running arrival, late-arrival and telematics-drop counts per facility and day."""
+    from haulstar.streaming import scans
+    return scans.stream_facility_daily_sla(
+        spark, folder, work_folder(spark, "stream_facility_daily_sla", folder))
+
+
+def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Running fuel spend, gallons and receipts per truck and day."""
+    from haulstar.streaming import scans
+    return scans.stream_fuel_spend_by_truck_day(
+        spark, folder, work_folder(spark, "stream_fuel_spend_by_truck_day", folder))
