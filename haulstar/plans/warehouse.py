@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from haulstar.plans import cleaning_jobs, dimensions, facts, staging
 from haulstar.sources.tables import Sources, write_table
 
+# Marts in build order: a mart is written before the marts built from it, which then read it back.
 MART_TABLES = ("dim_driver", "dim_truck", "dim_trailer", "dim_customer", "dim_facility",
-               "dim_route", "dim_incident_category", "dim_date", "fact_shipment",
-               "shipment_rows", "fact_fuel_purchase", "fact_maintenance_event",
-               "fact_safety_incident", "fact_truck_monthly_snapshot",
-               "fact_driver_monthly_snapshot")
+               "dim_route", "dim_incident_category", "dim_date", "shipment_rows", "fact_shipment",
+               "fact_fuel_purchase", "fact_maintenance_event", "fact_safety_incident",
+               "fact_truck_monthly_snapshot", "fact_driver_monthly_snapshot")
 
 
 class Warehouse:
@@ -29,13 +29,14 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.sources = Sources(spark, folder)
-        self._stored = stored
+        self._stored = stored.rstrip("/") if stored else None
+        self._written: set[str] = set(MART_TABLES) if stored else set()
 
     def _mart_or(self, name: str, build) -> DataFrame:
-        """The stored mart ``name`` when this warehouse reads stored marts, else ``build()``."""
-        if self._stored is None:
+        """The stored mart ``name`` when it has been stored, else ``build()``."""
+        if self._stored is None or name not in self._written:
             return build()
-        return self.spark.read.parquet(f"{self._stored.rstrip('/')}/{name}")
+        return self.spark.read.parquet(f"{self._stored}/{name}")
 
     # Cleaned tables -------------------------------------------------------
     @cached_property
@@ -191,8 +192,16 @@ class Warehouse:
 
     # Storing --------------------------------------------------------------
     def store(self, out_folder: str) -> "Warehouse":
-        """Write every mart with ``overwrite`` and return a warehouse reading them."""
+        """Write every mart with ``overwrite`` and return a warehouse reading them.
+
+        Marts are written in build order and each later mart is built from the
+        stored ones, so the shipment rows are computed once, not once per fact.
+        """
         out = out_folder.rstrip("/")
+        builder = Warehouse(self.spark, self.folder)
+        builder._stored = out
         for name in MART_TABLES:
-            write_table(getattr(self, name), f"{out}/{name}")
+            write_table(getattr(builder, name), f"{out}/{name}")
+            builder._written.add(name)
+            builder.__dict__.pop(name, None)
         return Warehouse(self.spark, self.folder, stored=out)

@@ -346,7 +346,13 @@ def check_driver_month_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_suite(Warehouse(spark, folder))
+    """Every declared check with its failure count.
+
+    The marts are stored first (each computed once) and the checks read them,
+    instead of recomputing the shipment fact for every check that uses it.
+    """
+    stored = Warehouse(spark, folder).store(work_folder(spark, "run_quality_suite", folder))
+    return quality.quality_suite(stored)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:

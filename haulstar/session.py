@@ -55,30 +55,34 @@ def _is_local(spark: SparkSession) -> bool:
     return str(master).startswith("local")
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    local session without one gets a new private folder; on a cluster the
+    Uses ``spark.checkpoint.dir`` (or a folder set with ``setCheckpointDir``).
+    A local session without one gets a new private folder; on a cluster the
     setting is required, because a machine-local folder would not survive the
     loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
+    if not root:
+        root = _LOCAL_ROOTS.get(id(sc))
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        current = sc.getCheckpointDir()
+        if current:
+            # setCheckpointDir adds a random subfolder; its parent is the chosen folder.
+            root = current.rsplit("/", 1)[0]
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="haulstar-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        _LOCAL_ROOTS[id(sc)] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 

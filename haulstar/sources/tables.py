@@ -33,20 +33,38 @@ def _same_shape(actual: T.StructType, declared: T.StructType) -> bool:
         (f.name, f.dataType) for f in declared.fields]
 
 
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Columns of a stored Parquet table, read from its footer.
+
+    A single local file is read with Arrow on the driver (no Spark job);
+    anything else uses Spark's own schema discovery.
+    """
+    if os.path.isfile(path):
+        try:
+            import pyarrow.parquet as pq
+            from pyspark.sql.pandas.types import from_arrow_schema
+            return from_arrow_schema(pq.read_schema(path))
+        except (ImportError, TypeError, ValueError, OSError):
+            pass
+    return spark.read.parquet(path).schema
+
+
 def read_source(spark: SparkSession, folder: str, name: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet source table and check it against its declared schema.
 
-    Only the file footers are read for the check; the scan itself stays lazy,
-    so filters and column pruning still reach the Parquet reader.
+    Only the file footer is read for the check; the scan itself uses the
+    declared schema and stays lazy, so filters and column pruning still reach
+    the Parquet reader.
     """
     declared = schema if schema is not None else RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(folder, name))
-    if not _same_shape(df.schema, declared):
+    path = table_path(folder, name)
+    stored = stored_schema(spark, path)
+    if not _same_shape(stored, declared):
         raise SchemaMismatch(
-            f"{name}: stored columns {df.schema.simpleString()} differ from "
+            f"{name}: stored columns {stored.simpleString()} differ from "
             f"declared {declared.simpleString()}")
-    return df
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

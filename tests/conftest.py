@@ -12,11 +12,10 @@ from haulstar.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="haulstar-tests", master="local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="haulstar-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # Tests run locally with a fresh private checkpoint folder.
+    folder = tempfile.mkdtemp(prefix="haulstar-test-checkpoints-")
+    session = build_session(app_name="haulstar-tests", master="local[8]", shuffle_partitions=8,
+                            extra_conf={"spark.checkpoint.dir": folder})
     yield session
     session.stop()
 
