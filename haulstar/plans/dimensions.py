@@ -140,17 +140,23 @@ def dim_incident_category(clean_incidents: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, start: dt.date = RULES.calendar_start,
-             end: dt.date = RULES.calendar_end) -> DataFrame:
+             end: dt.date = RULES.calendar_end, pad_names: bool = False) -> DataFrame:
     """One row per calendar day from ``start`` to ``end`` (both included).
 
-    The spine's size is set by the two dates, not by the data.
+    The spine's size is set by the two dates, not by the data. With
+    ``pad_names`` the day and month names are padded with spaces to nine
+    characters, as some reporting databases print them.
     """
+    def name(fmt: str) -> Column:
+        text = F.date_format("full_date", fmt)
+        return F.rpad(text, 9, " ") if pad_names else text
+
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
     return days.select(
         F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_sk"),
         "full_date",
-        F.date_format("full_date", "EEEE").alias("day_of_week"),
-        F.date_format("full_date", "MMMM").alias("month_name"),
+        name("EEEE").alias("day_of_week"),
+        name("MMMM").alias("month_name"),
         F.month("full_date").alias("month_number"),
         F.quarter("full_date").alias("quarter"),
         F.year("full_date").alias("year"),

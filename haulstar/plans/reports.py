@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from haulstar.functions.arithmetic import minus0, plus0, share
 from haulstar.operators.keys import numbered
-from haulstar.plans.measures import core_aggregates, sla_compliance, with_ratios
+from haulstar.plans.measures import sla_compliance, with_ratios
 from haulstar.rules import RULES, UNKNOWN_DRIVER, UNKNOWN_TRUCK
 
 
@@ -39,24 +39,97 @@ def route_sla_ranking(shipment_rows: DataFrame, route_dim: DataFrame) -> DataFra
 
 def measures_by_customer_type(shipment_rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Core measures by customer type and load type, as a dashboard filter
-    on the customer dimension would slice them."""
-    typed = shipment_rows.join(customers.select("customer_id", "customer_type"),
-                               "customer_id", "left")
-    return with_ratios(typed.groupBy("customer_type", "load_type").agg(*core_aggregates())).select(
+    on the customer dimension would slice them.
+
+    Shipments are first summed per (customer, load type), so a customer
+    booking a large share of all loads reaches the customer join as one row.
+    """
+    return slice_measures(shipment_rows, {"customer": customers},
+                          ["customer_type", "load_type"]).select(
         "customer_type", "load_type", "total_revenue", "total_profit", "total_trips",
         "sla_compliance")
 
 
-def volume_vs_sla_by_quarter(shipment_rows: DataFrame) -> DataFrame:
-    """Shipment volume against SLA compliance per calendar quarter."""
+# Dimension tables a slice can draw attributes from, with the key they share with shipments.
+SLICE_KEYS = {"customer": "customer_id", "route": "route_id", "driver": "driver_id",
+              "truck": "truck_id", "facility": "facility_id", "date": "load_date"}
+
+
+def _additive_parts() -> list:
+    delayed = F.col("delay_duration_minutes") > 0
+    return [
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("total_trip_cost").alias("total_cost"),
+        F.sum("net_trip_margin").alias("total_profit"),
+        F.sum("actual_distance_miles").alias("total_miles"),
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("is_sla_breached").cast("long").alias("late_trips"),
+        F.count_if(delayed).alias("delay_incident_count"),
+        F.sum(F.when(delayed, F.col("delay_duration_minutes"))).alias("__delay_sum"),
+    ]
+
+
+def _combine_parts() -> list:
+    return [
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("total_cost").alias("total_cost"),
+        F.sum("total_profit").alias("total_profit"),
+        F.sum("total_miles").alias("total_miles"),
+        F.sum("total_trips").cast("long").alias("total_trips"),
+        F.sum("late_trips").cast("long").alias("late_trips"),
+        F.sum("delay_incident_count").cast("long").alias("delay_incident_count"),
+        F.sum("__delay_sum").alias("__delay_sum"),
+    ]
+
+
+def slice_measures(shipment_rows: DataFrame, dimensions: dict[str, DataFrame],
+                   by: Sequence[str], where=None) -> DataFrame:
+    """Core measures by any shipment columns and dimension attributes.
+
+    ``dimensions`` maps a dimension name of ``SLICE_KEYS`` to its table;
+    ``by`` names shipment columns or attributes of those tables, and
+    ``where`` optionally filters on them, as a dashboard slicer would.
+    Shipments are summed per natural key first (every measure is built from
+    additive parts), so hot keys are pre-aggregated before any join.
+    """
+    by = list(by)
+    ship_columns = set(shipment_rows.columns)
+    keys = [SLICE_KEYS[name] for name in dimensions]
+    group = sorted({c for c in by if c in ship_columns} | set(keys))
+    parts = shipment_rows.groupBy(*group).agg(*_additive_parts())
+    for name, table in dimensions.items():
+        key = SLICE_KEYS[name]
+        wanted = [c for c in table.columns if c != key and c not in parts.columns]
+        dim_key = "full_date" if name == "date" else key
+        dim = table.select(F.col(dim_key).alias(key), *wanted)
+        parts = parts.join(dim, key, "left")
+    if where is not None:
+        parts = parts.filter(where)
+    combined = parts.groupBy(*by).agg(*_combine_parts())
+    return with_ratios(combined).withColumn(
+        "avg_delay_minutes", F.try_divide(F.col("__delay_sum"), F.col("delay_incident_count"))
+    ).drop("__delay_sum")
+
+
+def volume_vs_sla(shipment_rows: DataFrame, grain: str = "quarter") -> DataFrame:
+    """Shipment volume against SLA compliance per calendar month, quarter or year."""
+    periods = {"month": [F.month("load_date").alias("month")],
+               "quarter": [F.quarter("load_date").alias("quarter")],
+               "year": []}
+    if grain not in periods:
+        raise ValueError(f"grain must be one of {sorted(periods)}")
     dated = shipment_rows.filter(F.col("load_date").isNotNull())
-    parts = _sla_parts(dated, F.year("load_date").alias("year"),
-                       F.quarter("load_date").alias("quarter"))
-    return parts.select("year", "quarter", "total_trips", "late_trips",
+    parts = _sla_parts(dated, F.year("load_date").alias("year"), *periods[grain])
+    return parts.select("year", *[grain] if grain != "year" else [], "total_trips", "late_trips",
                         sla_compliance(F.col("total_trips"), F.col("late_trips"))
                         .alias("sla_compliance"))
 
 
+def volume_vs_sla_by_quarter(shipment_rows: DataFrame) -> DataFrame:
+    """Shipment volume against SLA compliance per calendar quarter."""
+    return volume_vs_sla(shipment_rows, "quarter")
+
+
 def facility_performance(shipment_rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """Volume and profit per arrival facility, with coordinates for the map."""
     per_facility = (shipment_rows.filter(F.col("facility_id").isNotNull())
@@ -192,7 +265,8 @@ def restrict_to_facilities(shipment_rows: DataFrame, facilities: DataFrame,
     A semi join keeps each shipment row at most once, however many facility
     rows match.
     """
-    allowed = facilities.filter(F.col("state").isin(list(states))).select("facility_id")
+    # Facilities are a fixed-size master list: broadcasting it keeps the shipments in place.
+    allowed = F.broadcast(facilities.filter(F.col("state").isin(list(states))).select("facility_id"))
     return (shipment_rows.join(allowed, "facility_id", "left_semi")
             .select("load_id", "trip_id", "facility_id", "net_trip_margin"))
 
@@ -278,10 +352,18 @@ def approx_delay_quantiles_by_route(shipment_rows: DataFrame, accuracy: int = 10
 
 
 def approx_distinct_trips_by_facility_month(clean_events: DataFrame,
-                                            relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct trips scanned per facility and month (HyperLogLog++)."""
+                                            lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct trips scanned per facility and month.
+
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): each task builds
+    a sketch per group and the sketches are unioned, so a busy hub is never
+    gathered in one place. Small groups are counted exactly (the sketch keeps
+    a list of hashes until it fills); with ``lg_config_k = 14`` the relative
+    standard error of large groups is about 0.8%.
+    """
     scans = clean_events.filter(F.col("facility_id").isNotNull() & F.col("trip_id").isNotNull()
                                 & F.col("scheduled_datetime").isNotNull())
     return scans.groupBy("facility_id", F.year("scheduled_datetime").alias("year"),
                          F.month("scheduled_datetime").alias("month")).agg(
-        F.approx_count_distinct("trip_id", relative_error).cast("double").alias("distinct_trips"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", lg_config_k)).cast("double")
+        .alias("distinct_trips"))

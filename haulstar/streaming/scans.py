@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from haulstar.functions.timestamps import minutes_between
 from haulstar.plans.cleaning_jobs import clean_delivery_events, clean_fuel_purchases
@@ -85,8 +86,14 @@ def _partials_writer(stream: DataFrame, out: str, keys: list[str], aggregates: l
             .option("checkpointLocation", f"{out}/_checkpoint"))
 
 
-def _combined(spark: SparkSession, out: str, keys: list[str], combine: list) -> DataFrame:
-    return spark.read.parquet(f"{out}/partials").groupBy(*keys).agg(*combine)
+def _combined(spark: SparkSession, out: str, keys: list[str], combine: list,
+              partial_schema: str) -> DataFrame:
+    try:
+        partials = spark.read.parquet(f"{out}/partials")
+    except AnalysisException:
+        # Nothing has streamed in yet.
+        partials = spark.createDataFrame([], partial_schema)
+    return partials.groupBy(*keys).agg(*combine)
 
 
 def stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
@@ -111,7 +118,8 @@ def stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
     return _combined(spark, out, keys, [
         F.sum("arrivals").cast("long").alias("arrivals"),
         F.sum("late_arrivals").cast("long").alias("late_arrivals"),
-        F.sum("telematics_drops").cast("long").alias("telematics_drops")])
+        F.sum("telematics_drops").cast("long").alias("telematics_drops")],
+        "facility_id string, day date, arrivals bigint, late_arrivals bigint, telematics_drops bigint")
 
 
 def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out: str,
@@ -127,4 +135,5 @@ def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out: str,
     _run(writer, available_now)
     return _combined(spark, out, keys, [
         F.sum("purchases").cast("long").alias("purchases"), F.sum("gallons").alias("gallons"),
-        F.sum("spend").alias("spend")])
+        F.sum("spend").alias("spend")],
+        "truck_id string, day date, purchases bigint, gallons double, spend double")
