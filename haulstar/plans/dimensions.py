@@ -29,9 +29,9 @@ def billed_revenue(loads: DataFrame) -> Column:
     return F.col("revenue") + F.col("fuel_surcharge") + F.col("accessorial_charges")
 
 
-def dim_driver(staged_drivers: DataFrame, clean_trips: DataFrame,
-               clean_incidents: DataFrame) -> DataFrame:
-    """Drivers with tenure in days and at-fault incidents per year of tenure."""
+def driver_rows(staged_drivers: DataFrame, clean_trips: DataFrame,
+                clean_incidents: DataFrame) -> DataFrame:
+    """Drivers with tenure in days and at-fault incidents per year of tenure (no key)."""
     as_of = last_dispatch_day(clean_trips)
     at_fault = (clean_incidents.filter(F.col("at_fault_flag"))
                 .groupBy("driver_id").agg(F.count(F.lit(1)).alias("__at_fault")))
@@ -45,14 +45,22 @@ def dim_driver(staged_drivers: DataFrame, clean_trips: DataFrame,
                            F.round(per_year, 4).cast("double"))
                .select(*staged_drivers.columns, "driver_tenure_days",
                        "driver_safety_risk_index"))
-    return dense_keys(drivers, ["driver_id"], "driver_sk")
+    return drivers
+
 
+def dim_driver(staged_drivers: DataFrame, clean_trips: DataFrame,
+               clean_incidents: DataFrame) -> DataFrame:
+    """Driver dimension: driver rows with a dense key by driver ID."""
+    return dense_keys(driver_rows(staged_drivers, clean_trips, clean_incidents),
+                      ["driver_id"], "driver_sk")
 
-def dim_truck(staged_trucks: DataFrame, clean_trips: DataFrame,
-              ready_status: str = RULES.ready_status,
-              min_days_owned: int = RULES.underutilized_min_days_owned,
-              max_miles: float = RULES.underutilized_max_miles) -> DataFrame:
-    """Trucks with age in years and a flag for ready trucks that have barely been driven."""
+
+def truck_rows(staged_trucks: DataFrame, clean_trips: DataFrame,
+               ready_status: str = RULES.ready_status,
+               min_days_owned: int = RULES.underutilized_min_days_owned,
+               max_miles: float = RULES.underutilized_max_miles) -> DataFrame:
+    """Trucks with age in years and a flag for ready trucks that have barely
+    been driven (no key)."""
     as_of = last_dispatch_day(clean_trips)
     miles = clean_trips.groupBy("truck_id").agg(F.sum("actual_distance_miles").alias("__miles"))
     lifetime_miles = F.coalesce(F.col("__miles"), F.lit(0.0))
@@ -64,7 +72,12 @@ def dim_truck(staged_trucks: DataFrame, clean_trips: DataFrame,
               .withColumn("is_underutilized_asset",
                           F.when(F.coalesce(underused, F.lit(False)), 1).otherwise(0))
               .select(*staged_trucks.columns, "truck_age_years", "is_underutilized_asset"))
-    return dense_keys(trucks, ["truck_id"], "truck_sk")
+    return trucks
+
+
+def dim_truck(staged_trucks: DataFrame, clean_trips: DataFrame, **rules) -> DataFrame:
+    """Truck dimension: truck rows with a dense key by truck ID."""
+    return dense_keys(truck_rows(staged_trucks, clean_trips, **rules), ["truck_id"], "truck_sk")
 
 
 def customer_billing(customers: DataFrame, loads: DataFrame,
@@ -86,12 +99,18 @@ def customer_billing(customers: DataFrame, loads: DataFrame,
                                F.lit(HIGH_RISK_TIER)).otherwise(F.lit(NORMAL_TIER))))
 
 
+def customer_rows(staged_customers: DataFrame, loads: DataFrame,
+                  share_limit: float = RULES.concentration_share) -> DataFrame:
+    """Customers with a concentration tier for those billing over the share limit (no key)."""
+    return customer_billing(staged_customers, loads, share_limit).select(
+        *staged_customers.columns, "concentration_risk_tier")
+
+
 def dim_customer(staged_customers: DataFrame, loads: DataFrame,
                  share_limit: float = RULES.concentration_share) -> DataFrame:
-    """Customers with a concentration tier for those billing over the share limit."""
-    customers = customer_billing(staged_customers, loads, share_limit).select(
-        *staged_customers.columns, "concentration_risk_tier")
-    return dense_keys(customers, ["customer_id"], "customer_sk")
+    """Customer dimension: customer rows with a dense key by customer ID."""
+    return dense_keys(customer_rows(staged_customers, loads, share_limit),
+                      ["customer_id"], "customer_sk")
 
 
 def dim_facility(staged_facilities: DataFrame) -> DataFrame:
@@ -104,17 +123,21 @@ def route_name() -> Column:
                     F.col("destination_city"), F.lit(", "), F.col("destination_state"))
 
 
+def route_rows(staged_routes: DataFrame) -> DataFrame:
+    """Routes with their readable lane name (no key)."""
+    return staged_routes.withColumn("route_name", route_name())
+
+
 def dim_route(staged_routes: DataFrame) -> DataFrame:
-    return dense_keys(staged_routes.withColumn("route_name", route_name()),
-                      ["route_id"], "route_sk")
+    return dense_keys(route_rows(staged_routes), ["route_id"], "route_sk")
 
 
 def dim_trailer(staged_trailers: DataFrame) -> DataFrame:
     return dense_keys(staged_trailers, ["trailer_id"], "trailer_sk")
 
 
-def dim_incident_category(clean_incidents: DataFrame) -> DataFrame:
-    """Delay causes: each (category, type) seen on incidents, plus the two defaults.
+def incident_category_rows(clean_incidents: DataFrame) -> DataFrame:
+    """Delay causes: each (category, type) seen on incidents, plus the two defaults (no key).
 
     Flags are 1 when any incident of the pair has them. The pairs are few
     (categories times types), so the grouped result is small.
@@ -135,8 +158,13 @@ def dim_incident_category(clean_incidents: DataFrame) -> DataFrame:
                            T.StructField("is_preventable", T.IntegerType())])
     defaults = spark.createDataFrame([(NO_DELAY, "None", 0, 0, 0),
                                       (UNKNOWN_DELAY, "Unknown", 0, 0, 0)], schema)
-    causes = seen.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(defaults)
-    return dense_keys(causes, ["incident_category", "incident_type"], "incident_category_sk")
+    return seen.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(defaults)
+
+
+def dim_incident_category(clean_incidents: DataFrame) -> DataFrame:
+    """Delay-cause dimension keyed by category, then type (NULL type last)."""
+    return dense_keys(incident_category_rows(clean_incidents),
+                      ["incident_category", "incident_type"], "incident_category_sk")
 
 
 def dim_date(spark: SparkSession, start: dt.date = RULES.calendar_start,

@@ -69,12 +69,12 @@ def check_source_not_null(wh: Warehouse) -> DataFrame:
 
 def _accepted_sets(wh: Warehouse) -> list[tuple[str, DataFrame, str, list]]:
     return [
-        ("dim_truck.is_underutilized_asset", wh.dim_truck, "is_underutilized_asset", [0, 1]),
-        ("dim_customer.concentration_risk_tier", wh.dim_customer, "concentration_risk_tier",
+        ("dim_truck.is_underutilized_asset", wh.truck_rows, "is_underutilized_asset", [0, 1]),
+        ("dim_customer.concentration_risk_tier", wh.customer_rows, "concentration_risk_tier",
          [HIGH_RISK_TIER, NORMAL_TIER]),
-        ("dim_incident_category.at_fault_flag", wh.dim_incident_category, "at_fault_flag", [0, 1]),
-        ("dim_incident_category.injury_flag", wh.dim_incident_category, "injury_flag", [0, 1]),
-        ("dim_incident_category.is_preventable", wh.dim_incident_category, "is_preventable", [0, 1]),
+        ("dim_incident_category.at_fault_flag", wh.incident_category_rows, "at_fault_flag", [0, 1]),
+        ("dim_incident_category.injury_flag", wh.incident_category_rows, "injury_flag", [0, 1]),
+        ("dim_incident_category.is_preventable", wh.incident_category_rows, "is_preventable", [0, 1]),
         ("dim_date.is_weekend", wh.dim_date, "is_weekend", [0, 1]),
         ("fact_shipment.is_sla_breached", wh.shipment_sla_attribution, "is_sla_breached", [0, 1]),
     ]
@@ -93,22 +93,22 @@ def _relationships(wh: Warehouse) -> list[tuple[str, DataFrame, str, DataFrame,
     ship = wh.shipment_rows
     fuel = wh.fact_fuel_purchase
     return [
-        ("fact_shipment.driver_id", ship, "driver_id", wh.dim_driver, "driver_id"),
-        ("fact_shipment.truck_id", ship, "truck_id", wh.dim_truck, "truck_id"),
-        ("fact_shipment.customer_id", ship, "customer_id", wh.dim_customer, "customer_id"),
-        ("fact_shipment.route_id", ship, "route_id", wh.dim_route, "route_id"),
+        ("fact_shipment.driver_id", ship, "driver_id", wh.driver_rows, "driver_id"),
+        ("fact_shipment.truck_id", ship, "truck_id", wh.truck_rows, "truck_id"),
+        ("fact_shipment.customer_id", ship, "customer_id", wh.customer_rows, "customer_id"),
+        ("fact_shipment.route_id", ship, "route_id", wh.route_rows, "route_id"),
         ("fact_shipment.load_date", ship, "load_date", wh.dim_date, "full_date"),
-        ("fact_shipment.delay_cause", ship, "delay_cause", wh.dim_incident_category,
+        ("fact_shipment.delay_cause", ship, "delay_cause", wh.incident_category_rows,
          "incident_category"),
         ("fact_fuel_purchase.purchase_day", fuel, "purchase_day", wh.dim_date, "full_date"),
-        ("fact_fuel_purchase.truck_id", fuel, "truck_id", wh.dim_truck, "truck_id"),
-        ("fact_fuel_purchase.driver_id", fuel, "driver_id", wh.dim_driver, "driver_id"),
-        ("fact_fuel_purchase.facility_id", fuel, "facility_id", wh.dim_facility, "facility_id"),
-        ("fact_maintenance_event.truck_id", wh.fact_maintenance_event, "truck_id", wh.dim_truck,
+        ("fact_fuel_purchase.truck_id", fuel, "truck_id", wh.truck_rows, "truck_id"),
+        ("fact_fuel_purchase.driver_id", fuel, "driver_id", wh.driver_rows, "driver_id"),
+        ("fact_fuel_purchase.facility_id", fuel, "facility_id", wh.facility_rows, "facility_id"),
+        ("fact_maintenance_event.truck_id", wh.fact_maintenance_event, "truck_id", wh.truck_rows,
          "truck_id"),
-        ("fact_safety_incident.truck_id", wh.fact_safety_incident, "truck_id", wh.dim_truck,
+        ("fact_safety_incident.truck_id", wh.fact_safety_incident, "truck_id", wh.truck_rows,
          "truck_id"),
-        ("fact_safety_incident.driver_id", wh.fact_safety_incident, "driver_id", wh.dim_driver,
+        ("fact_safety_incident.driver_id", wh.fact_safety_incident, "driver_id", wh.driver_rows,
          "driver_id"),
         ("fact_truck_monthly_snapshot.truck_sk", wh.fact_truck_monthly_snapshot, "truck_sk",
          wh.dim_truck, "truck_sk"),
@@ -126,7 +126,7 @@ def check_relationships(wh: Warehouse) -> DataFrame:
 
 def check_driver_tenure(wh: Warehouse) -> DataFrame:
     """Drivers with negative tenure (hired after the last dispatch or after leaving)."""
-    return wh.dim_driver.filter(F.col("driver_tenure_days") < 0).select(
+    return wh.driver_rows.filter(F.col("driver_tenure_days") < 0).select(
         "driver_id", "driver_tenure_days")
 
 
@@ -140,8 +140,8 @@ def check_fuel_math(wh: Warehouse, tolerance: float = RULES.money_tolerance) ->
 def check_ghost_members(wh: Warehouse) -> DataFrame:
     """The placeholder driver and truck members missing from their dimensions."""
     spark = wh.spark
-    has_driver = wh.dim_driver.filter(F.col("driver_id") == UNKNOWN_DRIVER).exists()
-    has_truck = wh.dim_truck.filter(F.col("truck_id") == UNKNOWN_TRUCK).exists()
+    has_driver = wh.driver_rows.filter(F.col("driver_id") == UNKNOWN_DRIVER).exists()
+    has_truck = wh.truck_rows.filter(F.col("truck_id") == UNKNOWN_TRUCK).exists()
     driver = spark.range(1).filter(~has_driver).select(F.lit(UNKNOWN_DRIVER).alias("missing_member"))
     truck = spark.range(1).filter(~has_truck).select(F.lit(UNKNOWN_TRUCK).alias("missing_member"))
     return driver.unionByName(truck)
@@ -162,7 +162,7 @@ def check_positive_gallons(wh: Warehouse) -> DataFrame:
 
 def check_risk_index(wh: Warehouse) -> DataFrame:
     """Drivers with a negative safety risk index."""
-    return wh.dim_driver.filter(F.col("driver_safety_risk_index") < 0).select(
+    return wh.driver_rows.filter(F.col("driver_safety_risk_index") < 0).select(
         "driver_id", "driver_safety_risk_index")
 
 
@@ -177,7 +177,7 @@ def check_sla_flag(wh: Warehouse, limit: float = RULES.sla_limit_minutes) -> Dat
 def check_underutilized_trucks(wh: Warehouse, ready_status: str = RULES.ready_status) -> DataFrame:
     """Trucks flagged underutilized whose status is not the ready status."""
     not_ready = F.coalesce(F.col("status") != ready_status, F.lit(True))
-    return wh.dim_truck.filter((F.col("is_underutilized_asset") == 1) & not_ready).select(
+    return wh.truck_rows.filter((F.col("is_underutilized_asset") == 1) & not_ready).select(
         "truck_id", "status")
 
 

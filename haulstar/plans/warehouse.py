@@ -108,6 +108,44 @@ class Warehouse:
     def staged_events(self) -> DataFrame:
         return staging.stage_delivery_events(self.clean_events)
 
+    # Dimension rows without surrogate keys --------------------------------
+    # Reports and checks that need attributes or natural keys only read these,
+    # so no surrogate keys are numbered for them.
+    def _rows_or(self, dim: str, key: str, build) -> DataFrame:
+        if self._stored is not None and dim in self._written:
+            return getattr(self, dim).drop(key)
+        return build()
+
+    @cached_property
+    def driver_rows(self) -> DataFrame:
+        return self._rows_or("dim_driver", "driver_sk", lambda: dimensions.driver_rows(
+            self.staged_drivers, self.clean_trips, self.clean_incidents))
+
+    @cached_property
+    def truck_rows(self) -> DataFrame:
+        return self._rows_or("dim_truck", "truck_sk", lambda: dimensions.truck_rows(
+            self.staged_trucks, self.clean_trips))
+
+    @cached_property
+    def customer_rows(self) -> DataFrame:
+        return self._rows_or("dim_customer", "customer_sk", lambda: dimensions.customer_rows(
+            staging.stage_customers(self.customers), self.loads))
+
+    @cached_property
+    def route_rows(self) -> DataFrame:
+        return self._rows_or("dim_route", "route_sk", lambda: dimensions.route_rows(
+            staging.stage_routes(self.routes)))
+
+    @cached_property
+    def facility_rows(self) -> DataFrame:
+        return self._rows_or("dim_facility", "facility_sk",
+                             lambda: staging.stage_facilities(self.facilities))
+
+    @cached_property
+    def incident_category_rows(self) -> DataFrame:
+        return self._rows_or("dim_incident_category", "incident_category_sk",
+                             lambda: dimensions.incident_category_rows(self.clean_incidents))
+
     # Dimensions -----------------------------------------------------------
     @cached_property
     def dim_driver(self) -> DataFrame:

@@ -206,7 +206,7 @@ def asset_cost_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_sla_ranking(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return reports.route_sla_ranking(wh.shipment_rows, wh.dim_route)
+    return reports.route_sla_ranking(wh.shipment_rows, wh.route_rows)
 
 
 def measures_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,12 +233,12 @@ def delay_pareto(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_ranking(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return reports.driver_ranking(wh.shipment_rows, wh.dim_driver)
+    return reports.driver_ranking(wh.shipment_rows, wh.driver_rows)
 
 
 def truck_age_vs_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return reports.truck_age_vs_maintenance(wh.dim_truck, wh.fact_maintenance_event)
+    return reports.truck_age_vs_maintenance(wh.truck_rows, wh.fact_maintenance_event)
 
 
 def cost_decomposition(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +252,7 @@ def damage_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return reports.asset_watchlist(wh.dim_truck, wh.fact_maintenance_event)
+    return reports.asset_watchlist(wh.truck_rows, wh.fact_maintenance_event)
 
 
 def restrict_to_facilities(spark: SparkSession, folder: str) -> DataFrame:
