@@ -133,3 +133,46 @@ def stage_truck_utilization(metrics: DataFrame) -> DataFrame:
         "total_miles", "total_revenue", "average_mpg",
         F.col("maintenance_events").cast("int").alias("maintenance_events"),
         "maintenance_cost", "downtime_hours", "utilization_rate")
+
+
+def stage_fuel_purchases(fuel: DataFrame) -> DataFrame:
+    """Typed fuel receipts; the purchase time is cut to its day."""
+    return fuel.select(
+        "fuel_purchase_id", "trip_id", "truck_id", "driver_id",
+        F.to_date("purchase_date").alias("purchase_date"), "location_city", "location_state",
+        "gallons", "price_per_gallon", "total_cost", "fuel_card_number")
+
+
+def stage_loads(loads: DataFrame) -> DataFrame:
+    return loads.select(
+        "load_id", "customer_id", "route_id", F.col("load_date").cast("date").alias("load_date"),
+        "load_type", "weight_lbs", F.col("pieces").cast("int").alias("pieces"), "revenue",
+        "fuel_surcharge", "accessorial_charges", "load_status", "booking_type")
+
+
+def stage_maintenance_records(records: DataFrame) -> DataFrame:
+    """Typed clean repairs with their delay reason."""
+    return records.select(
+        "maintenance_id", "truck_id", F.col("maintenance_date").cast("date").alias("maintenance_date"),
+        "maintenance_type", "odometer_reading", "labor_hours", "labor_cost", "parts_cost",
+        "total_cost", "facility_location", "downtime_hours", "service_description", "delay_reason")
+
+
+def stage_safety_incidents(incidents: DataFrame) -> DataFrame:
+    """Typed incidents: three flags as 0/1 and the incident time cut to its day."""
+    return incidents.select(
+        "incident_id", "trip_id", "truck_id", "driver_id",
+        F.to_date("incident_date").alias("incident_date"), "incident_type", "location_city",
+        "location_state", flag01(F.col("at_fault_flag")).alias("at_fault_flag"),
+        flag01(F.col("injury_flag")).alias("injury_flag"), "vehicle_damage_cost",
+        "cargo_damage_cost", "claim_amount", flag01(F.col("preventable_flag")).alias("preventable_flag"),
+        "description", "incident_category")
+
+
+def stage_trips(trips: DataFrame) -> DataFrame:
+    """Typed trips; the dispatch time is cut to its day."""
+    return trips.select(
+        "trip_id", "load_id", "driver_id", "truck_id", "trailer_id",
+        F.to_date("dispatch_date").alias("dispatch_date"), "actual_distance_miles",
+        "actual_duration_hours", "fuel_gallons_used", "average_mpg", "idle_time_hours",
+        "trip_status")

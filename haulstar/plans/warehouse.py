@@ -228,6 +228,12 @@ class Warehouse:
         return self._mart_or("fact_driver_monthly_snapshot", lambda: facts.fact_driver_monthly_snapshot(
             facts.driver_monthly_metrics(self.shipment_rows), self.dim_driver))
 
+    # SQL access -----------------------------------------------------------
+    def register_views(self, names: tuple[str, ...] = MART_TABLES) -> None:
+        """Publish the marts as temporary views, for ``spark.sql`` queries by name."""
+        for name in names:
+            getattr(self, name).createOrReplaceTempView(name)
+
     # Storing --------------------------------------------------------------
     def store(self, out_folder: str) -> "Warehouse":
         """Write every mart with ``overwrite`` and return a warehouse reading them.

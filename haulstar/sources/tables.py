@@ -21,11 +21,14 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` in ``folder``: ``<name>.parquet`` if present, else ``<name>``."""
-    parquet = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" in folder or os.path.exists(parquet):
-        return parquet
-    return f"{folder.rstrip('/')}/{name}"
+    """Path of table ``name`` in ``folder``: ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
+    base = f"{folder.rstrip('/')}/{name}"
+    if "://" in folder:
+        return f"{base}.parquet"
+    for candidate in (f"{base}.parquet", f"{base}.csv"):
+        if os.path.exists(candidate):
+            return candidate
+    return base
 
 
 def _same_shape(actual: T.StructType, declared: T.StructType) -> bool:
@@ -59,6 +62,8 @@ def read_source(spark: SparkSession, folder: str, name: str,
     """
     declared = schema if schema is not None else RAW_SCHEMAS[name]
     path = table_path(folder, name)
+    if path.endswith(".csv"):
+        return read_csv_source(spark, path, declared)
     stored = stored_schema(spark, path)
     if not _same_shape(stored, declared):
         raise SchemaMismatch(
@@ -80,8 +85,13 @@ def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Store a table; ``overwrite`` replaces earlier output as one unit."""
+    """Store a table; ``overwrite`` replaces earlier output as one unit.
+
+    ``fmt="csv"`` writes a header line, as the operational system's exports have.
+    """
     writer = df.write.mode(mode).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

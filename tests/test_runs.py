@@ -71,3 +71,24 @@ def test_shipment_plan_is_distributed_and_pruned(spark, sf001):
     events_scan = [line for line in plan.splitlines() if "delivery_events" in line and "ReadSchema" in line]
     assert events_scan and all("location_city" not in line for line in events_scan)
     assert all("EqualTo(event_type,Arrival)" in line for line in events_scan)
+
+
+def test_csv_sources_clean_like_parquet(spark, odd, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name in RAW_SCHEMAS:
+        pq.read_table(os.path.join(odd, f"{name}.parquet")).to_pandas().to_csv(
+            folder / f"{name}.csv", index=False)
+    from_csv = {r.table_name: tuple(r) for r in
+                cleaning_jobs.clean_raw_folder(spark, str(folder), str(tmp_path / "a")).collect()}
+    from_parquet = {r.table_name: tuple(r) for r in
+                    cleaning_jobs.clean_raw_folder(spark, odd, str(tmp_path / "b")).collect()}
+    assert from_csv == from_parquet
+
+
+def test_marts_are_queryable_by_name(spark, sf001):
+    from haulstar.plans.warehouse import Warehouse
+    Warehouse(spark, sf001).register_views(("dim_route", "fact_shipment"))
+    row = spark.sql("SELECT count(*) AS n, count(DISTINCT r.route_sk) AS routes FROM fact_shipment f "
+                    "JOIN dim_route r USING (route_id)").first()
+    assert row.n > 0 and row.routes > 0
