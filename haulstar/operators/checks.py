@@ -45,6 +45,30 @@ def orphan_keys(child: DataFrame, child_column: str, parent: DataFrame,
     return keys.join(parents, keys[child_column] == parents["__parent"], "left_anti")
 
 
+def stacked_orphan_keys(child: DataFrame, relationships: list[tuple[str, str, DataFrame, str]]
+                        ) -> DataFrame:
+    """Orphan keys of several relationships of one child table in one pass.
+
+    ``relationships`` holds ``(name, child_column, parent, parent_column)``.
+    The child's key columns are stacked into (relationship, key) pairs and
+    counted with one partial aggregation; the parents' keys are stacked the
+    same way and one anti join finds the pairs without a parent. Keys are
+    compared as text.
+    """
+    pairs = child.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("relationship"), F.col(column).cast("string").alias("key_value"))
+        for name, column, _, _ in relationships])).alias("__pair")).select("__pair.*")
+    counts = (pairs.filter(F.col("key_value").isNotNull())
+              .groupBy("relationship", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows")))
+    parent_keys = None
+    for name, _, parent, parent_column in relationships:
+        keys = parent.select(F.lit(name).alias("relationship"),
+                             F.col(parent_column).cast("string").alias("key_value"))
+        parent_keys = keys if parent_keys is None else parent_keys.unionByName(keys)
+    parent_keys = parent_keys.filter(F.col("key_value").isNotNull()).distinct()
+    return counts.join(parent_keys, ["relationship", "key_value"], "left_anti")
+
+
 def count_failures(failing: DataFrame, check_name: str, table: str, column: str | None,
                    kind: str, weight_column: str | None = None) -> DataFrame:
     """One row summarising a check: its name and number of failing rows."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulstar.operators.checks import (count_failures, null_rows, orphan_keys, repeated_values,
+from haulstar.operators.checks import (count_failures, orphan_keys, stacked_orphan_keys,
                                        unexpected_values)
 from haulstar.plans.warehouse import Warehouse
 from haulstar.rules import (HIGH_RISK_TIER, NORMAL_TIER, RULES, UNKNOWN_DRIVER, UNKNOWN_TRUCK)
@@ -116,11 +116,17 @@ def _relationships(wh: Warehouse) -> list[tuple[str, DataFrame, str, DataFrame,
 
 
 def check_relationships(wh: Warehouse) -> DataFrame:
-    """Fact keys that point to no dimension member, with their row counts."""
-    parts = [orphan_keys(child, column, parent, parent_column).select(
-        F.lit(name).alias("relationship"), F.col(column).cast("string").alias("key_value"),
-        F.col("orphan_rows").cast("long"))
-        for name, child, column, parent, parent_column in _relationships(wh)]
+    """Fact keys that point to no dimension member, with their row counts.
+
+    The relationships of each fact are checked together: one pass stacks its
+    key columns, one aggregation counts them and one anti join finds orphans.
+    """
+    by_child: dict[int, tuple[DataFrame, list]] = {}
+    for name, child, column, parent, parent_column in _relationships(wh):
+        by_child.setdefault(id(child), (child, []))[1].append((name, column, parent, parent_column))
+    parts = [stacked_orphan_keys(child, rels).select(
+        "relationship", "key_value", F.col("orphan_rows").cast("long"))
+        for child, rels in by_child.values()]
     return _union(parts)
 
 
@@ -196,26 +202,61 @@ def check_driver_month_grain(wh: Warehouse) -> DataFrame:
     return _grain_duplicates(wh.fact_driver_monthly_snapshot, ["month_sk", "driver_sk"])
 
 
+def table_checks(table: str, df: DataFrame, keys: list[str], required: list[str],
+                 prefix: str = "") -> DataFrame:
+    """Uniqueness of each key and presence of keys and required columns.
+
+    Two passes over ``df`` whatever the number of columns: one aggregate
+    counts the NULLs of every checked column, and one grouping-sets
+    aggregation counts the rows of every key value for all keys at once
+    (partially aggregated per task). Failures of a uniqueness check are the
+    rows holding a repeated non-NULL value.
+    """
+    present = keys + [c for c in required if c not in keys]
+    parts = []
+    if present:
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
+        parts.append(nulls.select(F.explode(F.array(*[
+            F.struct(F.lit(f"{prefix}not_null_{table}_{c}").alias("check_name"),
+                     F.lit("not_null").alias("check_type"), F.lit(table).alias("table_name"),
+                     F.lit(c).alias("column_name"), F.col(c).cast("long").alias("failures"))
+            for c in present])).alias("r")).select("r.*"))
+    if keys:
+        full = (1 << len(keys)) - 1
+        masks = {k: full ^ (1 << (len(keys) - 1 - i)) for i, k in enumerate(keys)}
+        counted = (df.groupingSets([[k] for k in keys], *keys)
+                   .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")))
+        key_name = F.lit(None).cast("string")
+        value_present = F.lit(False)
+        for k, mask in masks.items():
+            key_name = F.when(F.col("__gid") == mask, F.lit(k)).otherwise(key_name)
+            value_present = F.when(F.col("__gid") == mask, F.col(k).isNotNull()).otherwise(value_present)
+        repeated = (counted.filter(value_present & (F.col("__n") > 1))
+                    .groupBy(key_name.alias("column_name")).agg(F.sum("__n").alias("__failures")))
+        names = df.sparkSession.createDataFrame([(k,) for k in keys], "column_name string")
+        parts.append(names.join(repeated, "column_name", "left").select(
+            F.concat(F.lit(f"{prefix}unique_{table}_"), F.col("column_name")).alias("check_name"),
+            F.lit("unique").alias("check_type"), F.lit(table).alias("table_name"), "column_name",
+            F.coalesce(F.col("__failures"), F.lit(0)).cast("long").alias("failures")))
+    return _union(parts)
+
+
 def quality_suite(wh: Warehouse) -> DataFrame:
     """Every declared check with its failure count (0 is a pass).
 
     Columns: check_name, check_type, table_name, column_name, failures.
+    Each table is scanned a fixed number of times, however many of its
+    columns are checked.
     """
     parts: list[DataFrame] = []
-    # Keys of the sources: unique and present.
-    for table, key in SOURCE_KEYS.items():
-        df = wh.sources.table(table)
-        parts.append(count_failures(repeated_values(df, key), f"source_unique_{table}_{key}",
-                                    table, key, "unique", "occurrences"))
-        parts.append(count_failures(null_rows(df, key), f"source_not_null_{table}_{key}",
-                                    table, key, "not_null"))
+    required = dict(REQUIRED_COLUMNS)
     tables = _required_tables(wh)
-    for table, columns in REQUIRED_COLUMNS:
-        for column in columns:
-            parts.append(count_failures(null_rows(tables[table], column),
-                                        f"source_not_null_{table}_{column}", table, column,
-                                        "not_null"))
-    # Keys of the marts.
+    # Keys of the sources (unique and present) and their required columns.
+    for table, key in SOURCE_KEYS.items():
+        parts.append(table_checks(table, wh.sources.table(table), [key], [], "source_"))
+    for table, columns in required.items():
+        parts.append(table_checks(table, tables[table], [], list(columns), "source_"))
+    # Keys and required columns of the marts.
     mart_keys = [
         ("dim_driver", wh.dim_driver, ["driver_sk", "driver_id"], ["driver_tenure_days"]),
         ("dim_truck", wh.dim_truck, ["truck_sk", "truck_id"],
@@ -236,25 +277,22 @@ def quality_suite(wh: Warehouse) -> DataFrame:
         ("fact_truck_monthly_snapshot", wh.fact_truck_monthly_snapshot, [],
          ["month_sk", "truck_sk"]),
     ]
-    for table, df, keys, required in mart_keys:
-        for key in keys:
-            parts.append(count_failures(repeated_values(df, key), f"unique_{table}_{key}",
-                                        table, key, "unique", "occurrences"))
-            parts.append(count_failures(null_rows(df, key), f"not_null_{table}_{key}", table, key,
-                                        "not_null"))
-        for column in required:
-            parts.append(count_failures(null_rows(df, column), f"not_null_{table}_{column}",
-                                        table, column, "not_null"))
+    for table, df, keys, columns in mart_keys:
+        parts.append(table_checks(table, df, keys, columns))
     for name, df, column, allowed in _accepted_sets(wh):
         table = name.split(".")[0]
         parts.append(count_failures(unexpected_values(df, column, allowed),
                                     f"accepted_values_{name}", table, column, "accepted_values",
                                     "rows"))
-    for name, child, column, parent, parent_column in _relationships(wh):
-        table = name.split(".")[0]
-        parts.append(count_failures(orphan_keys(child, column, parent, parent_column),
-                                    f"relationships_{name}", table, column, "relationships",
-                                    "orphan_rows"))
+    orphans = check_relationships(wh).groupBy("relationship").agg(
+        F.sum("orphan_rows").alias("__orphans"))
+    names = wh.spark.createDataFrame(
+        [(name, name.split(".")[0], column) for name, _, column, _, _ in _relationships(wh)],
+        "relationship string, table_name string, column_name string")
+    parts.append(names.join(orphans, "relationship", "left").select(
+        F.concat(F.lit("relationships_"), F.col("relationship")).alias("check_name"),
+        F.lit("relationships").alias("check_type"), "table_name", "column_name",
+        F.coalesce(F.col("__orphans"), F.lit(0)).cast("long").alias("failures")))
     rules = [
         ("driver_tenure_is_positive", "dim_driver", check_driver_tenure(wh)),
         ("fuel_purchase_math_is_correct", "fact_fuel_purchase", check_fuel_math(wh)),
