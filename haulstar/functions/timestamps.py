@@ -20,6 +20,11 @@ ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 EPOCH_PLACEHOLDER = dt.datetime(1970, 1, 1, 0, 0, 0)
 
 
+def _ntz(moment: dt.datetime) -> Column:
+    # Built from text, so the literal does not depend on the session or machine time zone.
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_time_text(text: Column, placeholder: dt.datetime | None = EPOCH_PLACEHOLDER) -> Column:
     """Parse raw time text to ``timestamp_ntz`` (NULL when it does not parse).
 
@@ -32,7 +37,7 @@ def parse_time_text(text: Column, placeholder: dt.datetime | None = EPOCH_PLACEH
                     F.regexp_replace(trimmed, "T", " ").try_cast("timestamp_ntz"))
     if placeholder is None:
         return parsed
-    return F.when(parsed != F.lit(placeholder).cast("timestamp_ntz"), parsed)
+    return F.when(parsed != _ntz(placeholder), parsed)
 
 
 def parse_epoch_seconds(seconds: Column, placeholder: dt.datetime | None = EPOCH_PLACEHOLDER) -> Column:
@@ -42,10 +47,11 @@ def parse_epoch_seconds(seconds: Column, placeholder: dt.datetime | None = EPOCH
     is the placeholder (0 seconds).
     """
     in_range = seconds.between(-9223372036, 9223372036)
-    parsed = F.when(in_range, F.timestamp_seconds(seconds)).cast("timestamp_ntz")
+    micros = F.when(in_range, (seconds * 1_000_000).cast("long"))
+    parsed = F.timestamp_add("MICROSECOND", micros, _ntz(dt.datetime(1970, 1, 1)))
     if placeholder is None:
         return parsed
-    return F.when(parsed != F.lit(placeholder).cast("timestamp_ntz"), parsed)
+    return F.when(parsed != _ntz(placeholder), parsed)
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -69,3 +69,17 @@ def test_events_flag_after_parsing(spark):
     out = cleaning_jobs.clean_delivery_events(spark.createDataFrame(rows, RAW_SCHEMAS["delivery_events"]))
     got = {r.event_id: r.is_telematics_drop for r in out.collect()}
     assert got == {"E1": True, "E2": True, "E3": False}
+
+
+def test_time_rules_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        text = spark.createDataFrame([("1970-01-01 00:00:00",), ("2022-01-01 18:00:00",)], "t string")
+        assert [r[0] for r in standardize_timestamps(text, ["t"]).collect()] == [
+            None, dt.datetime(2022, 1, 1, 18)]
+        seconds = spark.createDataFrame([(0,), (1641060000,)], "t bigint")
+        assert [r[0] for r in standardize_timestamps(seconds, ["t"]).collect()] == [
+            None, dt.datetime(2022, 1, 1, 18)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
