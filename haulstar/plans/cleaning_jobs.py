@@ -111,18 +111,19 @@ def clean_raw_folder(spark: SparkSession, raw_folder: str, out_folder: str) -> D
     out = out_folder.rstrip("/")
     for name in names + (QUARANTINE_TABLE,):
         write_table(cleaned[name], f"{out}/{name}")
+
+    def count(df: DataFrame):
+        return df.agg(F.count(F.lit(1))).scalar()
+
     summaries = []
     for name in names:
-        written = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
-        read = raw[name].agg(F.count(F.lit(1)).alias("rows_read"))
-        if name == "maintenance_records":
-            quarantined = spark.read.parquet(f"{out}/{QUARANTINE_TABLE}").agg(
-                F.count(F.lit(1)).alias("rows_quarantined"))
-        else:
-            quarantined = spark.range(1).select(F.lit(0).cast("long").alias("rows_quarantined"))
-        summaries.append(read.crossJoin(written).crossJoin(quarantined).select(
-            F.lit(name).alias("table_name"), F.col("rows_read").cast("long"),
-            F.col("rows_written").cast("long"), F.col("rows_quarantined").cast("long")))
+        written = spark.read.parquet(f"{out}/{name}")
+        quarantined = (count(spark.read.parquet(f"{out}/{QUARANTINE_TABLE}"))
+                       if name == "maintenance_records" else F.lit(0))
+        summaries.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), count(raw[name]).cast("long").alias("rows_read"),
+            count(written).cast("long").alias("rows_written"),
+            quarantined.cast("long").alias("rows_quarantined")))
     result = summaries[0]
     for part in summaries[1:]:
         result = result.unionByName(part)

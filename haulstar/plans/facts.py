@@ -4,9 +4,10 @@ The shipment fact is the center of the warehouse. Its plan joins everything
 keyed by trip first (trip, arrival scan, per-trip fuel and incident totals),
 so those joins share one hash partitioning on ``trip_id``; per-trip totals
 are aggregated before the join, so a trip's receipts never fan out its row.
-Only then does the result meet the loads on ``load_id``. Routes and
-facilities are fixed-size masters and are broadcast; every other lookup is
-left to adaptive execution, which broadcasts a side only after measuring it.
+Only then does the result meet the loads on ``load_id``. Lookups carry no
+broadcast hints: Spark broadcasts a side only when its size, estimated from
+the files or measured at runtime by adaptive execution, is under the
+broadcast threshold, and falls back to a sort-merge join beyond it.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def shipments(loads: DataFrame, clean_trips: DataFrame, clean_events: DataFrame,
              .join(arrival_scans(clean_events, rules.arrival_event_type), "trip_id", "left")
              .join(trip_fuel_cost(clean_fuel), "trip_id", "left")
              .join(trip_safety_cost(clean_incidents), "trip_id", "left"))
-    rates = F.broadcast(routes.select("route_id", "base_rate_per_mile"))
+    rates = routes.select("route_id", "base_rate_per_mile")
     df = (loads.join(trips, "load_id", "inner")
           .join(rates, "route_id", "left"))
     if truck_utilization is not None:
@@ -131,7 +132,7 @@ def facility_of_place(facilities: DataFrame) -> DataFrame:
 
 def fact_fuel_purchase(clean_fuel: DataFrame, facilities: DataFrame) -> DataFrame:
     """Fuel receipts with their purchase day and the facility in the same place."""
-    places = F.broadcast(facility_of_place(facilities))
+    places = facility_of_place(facilities)
     joined = clean_fuel.join(
         places, (clean_fuel["location_city"] == places["city"])
         & (clean_fuel["location_state"] == places["state"]), "left")

@@ -223,21 +223,19 @@ def table_checks(table: str, df: DataFrame, keys: list[str], required: list[str]
             for c in present])).alias("r")).select("r.*"))
     if keys:
         full = (1 << len(keys)) - 1
-        masks = {k: full ^ (1 << (len(keys) - 1 - i)) for i, k in enumerate(keys)}
         counted = (df.groupingSets([[k] for k in keys], *keys)
                    .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")))
-        key_name = F.lit(None).cast("string")
-        value_present = F.lit(False)
-        for k, mask in masks.items():
-            key_name = F.when(F.col("__gid") == mask, F.lit(k)).otherwise(key_name)
-            value_present = F.when(F.col("__gid") == mask, F.col(k).isNotNull()).otherwise(value_present)
-        repeated = (counted.filter(value_present & (F.col("__n") > 1))
-                    .groupBy(key_name.alias("column_name")).agg(F.sum("__n").alias("__failures")))
-        names = df.sparkSession.createDataFrame([(k,) for k in keys], "column_name string")
-        parts.append(names.join(repeated, "column_name", "left").select(
-            F.concat(F.lit(f"{prefix}unique_{table}_"), F.col("column_name")).alias("check_name"),
-            F.lit("unique").alias("check_type"), F.lit(table).alias("table_name"), "column_name",
-            F.coalesce(F.col("__failures"), F.lit(0)).cast("long").alias("failures")))
+        # Rows holding a repeated non-NULL value, for every key in one aggregate.
+        repeated = counted.agg(*[
+            F.coalesce(F.sum(F.when((F.col("__gid") == full ^ (1 << (len(keys) - 1 - i)))
+                                    & F.col(k).isNotNull() & (F.col("__n") > 1), F.col("__n"))),
+                       F.lit(0)).alias(k)
+            for i, k in enumerate(keys)])
+        parts.append(repeated.select(F.explode(F.array(*[
+            F.struct(F.lit(f"{prefix}unique_{table}_{k}").alias("check_name"),
+                     F.lit("unique").alias("check_type"), F.lit(table).alias("table_name"),
+                     F.lit(k).alias("column_name"), F.col(k).cast("long").alias("failures"))
+            for k in keys])).alias("r")).select("r.*"))
     return _union(parts)
 
 

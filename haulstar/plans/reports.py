@@ -265,8 +265,7 @@ def restrict_to_facilities(shipment_rows: DataFrame, facilities: DataFrame,
     A semi join keeps each shipment row at most once, however many facility
     rows match.
     """
-    # Facilities are a fixed-size master list: broadcasting it keeps the shipments in place.
-    allowed = F.broadcast(facilities.filter(F.col("state").isin(list(states))).select("facility_id"))
+    allowed = facilities.filter(F.col("state").isin(list(states))).select("facility_id")
     return (shipment_rows.join(allowed, "facility_id", "left_semi")
             .select("load_id", "trip_id", "facility_id", "net_trip_margin"))
 
@@ -285,7 +284,7 @@ def restrict_to_entitlements(shipment_rows: DataFrame, entitlements: DataFrame,
 def trip_details(shipment_rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """Drill-through shipment list with arrival times, cost, margin and delay."""
     names = facilities.select("facility_id", "facility_name")
-    return shipment_rows.join(F.broadcast(names), "facility_id", "left").select(
+    return shipment_rows.join(names, "facility_id", "left").select(
         "load_id", "trip_id", "truck_id", "facility_name", "scheduled_datetime",
         "actual_datetime", "total_trip_cost", "net_trip_margin", "delay_duration_minutes")
 

@@ -92,3 +92,29 @@ def test_marts_are_queryable_by_name(spark, sf001):
     row = spark.sql("SELECT count(*) AS n, count(DISTINCT r.route_sk) AS routes FROM fact_shipment f "
                     "JOIN dim_route r USING (route_id)").first()
     assert row.n > 0 and row.routes > 0
+
+
+def test_build_warehouse_stores_marts_and_checks_them(spark, sf001):
+    suite = {r.check_name: r.failures for r in runs.build_warehouse(spark, sf001).collect()}
+    assert len(suite) == 113
+    assert suite["ghost_dimensions_exist"] == 0 and suite["sla_breach_logic_is_correct"] == 0
+    assert suite["unique_dim_driver_driver_sk"] == 0 and suite["not_null_dim_date_full_date"] == 0
+
+
+def test_driver_month_snapshot_rolls_up_every_dated_shipment(spark, sf001):
+    from pyspark.sql import functions as F
+    from haulstar.plans.warehouse import Warehouse
+    wh = Warehouse(spark, sf001)
+    snapshot = runs.fact_driver_monthly_snapshot(spark, sf001)
+    dated = wh.shipment_rows.filter(F.col("load_date").isNotNull()).count()
+    assert snapshot.agg(F.sum("trips_completed")).first()[0] == dated
+    rates = [r[0] for r in snapshot.select("on_time_delivery_rate").collect()]
+    assert all(0.0 <= r <= 1.0 for r in rates)
+    assert snapshot.filter(F.col("driver_sk").isNull()).count() == 0
+
+
+def test_trailer_dimension_is_dense_and_holds_the_placeholder(spark, sf001):
+    rows = runs.dim_trailer(spark, sf001).collect()
+    assert sorted(r.trailer_sk for r in rows) == list(range(1, len(rows) + 1))
+    assert "UNKNOWN_TRAILER" in {r.trailer_id for r in rows}
+    assert len({r.trailer_id for r in rows}) == len(rows)
