@@ -16,7 +16,7 @@ from haulstar.operators.cleaning import (add_text_category, fill_missing_ids, fl
                                          standardize_timestamps)
 from haulstar.rules import UNKNOWN_DRIVER, UNKNOWN_TRAILER, UNKNOWN_TRUCK
 from haulstar.sources.schemas import RAW_SCHEMAS
-from haulstar.sources.tables import read_source, write_table
+from haulstar.sources.tables import read_source, write_tables
 
 CLEANED_TABLES = ("drivers", "trips", "fuel_purchases", "delivery_events",
                   "maintenance_records", "safety_incidents")
@@ -109,8 +109,7 @@ def clean_raw_folder(spark: SparkSession, raw_folder: str, out_folder: str) -> D
     raw = {name: read_source(spark, raw_folder, name) for name in names}
     cleaned = clean_all(raw)
     out = out_folder.rstrip("/")
-    for name in names + (QUARANTINE_TABLE,):
-        write_table(cleaned[name], f"{out}/{name}")
+    write_tables({f"{out}/{name}": cleaned[name] for name in names + (QUARANTINE_TABLE,)})
 
     def count(df: DataFrame):
         return df.agg(F.count(F.lit(1))).scalar()

@@ -15,13 +15,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstar.plans import cleaning_jobs, dimensions, facts, staging
-from haulstar.sources.tables import Sources, write_table
+from haulstar.sources.tables import Sources, write_tables
 
-# Marts in build order: a mart is written before the marts built from it, which then read it back.
-MART_TABLES = ("dim_driver", "dim_truck", "dim_trailer", "dim_customer", "dim_facility",
-               "dim_route", "dim_incident_category", "dim_date", "shipment_rows", "fact_shipment",
-               "fact_fuel_purchase", "fact_maintenance_event", "fact_safety_incident",
-               "fact_truck_monthly_snapshot", "fact_driver_monthly_snapshot")
+# Marts in build levels: each level is written (its tables concurrently) before the next, whose
+# tables are built from the stored ones. The shipment fact is a projection of the stored shipment rows.
+MART_LEVELS = (
+    ("dim_driver", "dim_truck", "dim_trailer", "dim_customer", "dim_facility", "dim_route",
+     "dim_incident_category", "dim_date", "shipment_rows"),
+    ("fact_fuel_purchase", "fact_maintenance_event", "fact_safety_incident",
+     "fact_truck_monthly_snapshot", "fact_driver_monthly_snapshot"),
+)
+MART_TABLES = tuple(name for level in MART_LEVELS for name in level)
+# How many independent tables are written at once.
+CONCURRENT_WRITES = 4
 
 
 class Warehouse:
@@ -197,7 +203,7 @@ class Warehouse:
 
     @cached_property
     def fact_shipment(self) -> DataFrame:
-        return self._mart_or("fact_shipment", lambda: facts.fact_shipment(self.shipment_rows))
+        return facts.fact_shipment(self.shipment_rows)
 
     @cached_property
     def shipment_sla_attribution(self) -> DataFrame:
@@ -238,14 +244,19 @@ class Warehouse:
     def store(self, out_folder: str) -> "Warehouse":
         """Write every mart with ``overwrite`` and return a warehouse reading them.
 
-        Marts are written in build order and each later mart is built from the
-        stored ones, so the shipment rows are computed once, not once per fact.
+        Marts are written level by level, and each later level is built from
+        the stored tables, so the shipment rows are computed once, not once
+        per fact. The tables of a level do not depend on each other and are
+        submitted as concurrent Spark jobs.
         """
         out = out_folder.rstrip("/")
         builder = Warehouse(self.spark, self.folder)
         builder._stored = out
-        for name in MART_TABLES:
-            write_table(getattr(builder, name), f"{out}/{name}")
-            builder._written.add(name)
-            builder.__dict__.pop(name, None)
+        for level in MART_LEVELS:
+            frames = {name: getattr(builder, name) for name in level}
+            write_tables({f"{out}/{name}": df for name, df in frames.items()},
+                         concurrency=CONCURRENT_WRITES)
+            for name in level:
+                builder._written.add(name)
+                builder.__dict__.pop(name, None)
         return Warehouse(self.spark, self.folder, stored=out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,7 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_ROOT_LOCK = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -66,6 +68,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is required, because a machine-local folder would not survive the
     loss of that machine.
     """
+    with _ROOT_LOCK:
+        return _checkpoint_root(spark)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)

@@ -9,6 +9,7 @@ after a stop replaces partial output rather than adding to it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -97,6 +98,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
+def write_tables(tables: dict[str, DataFrame], mode: str = "overwrite",
+                 concurrency: int = 4) -> None:
+    """Store several independent tables, submitting up to ``concurrency``
+    Spark jobs at once so small tables do not wait on each other."""
+    if concurrency <= 1 or len(tables) <= 1:
+        for path, df in tables.items():
+            write_table(df, path, mode)
+        return
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        for done in [pool.submit(write_table, df, path, mode) for path, df in tables.items()]:
+            done.result()
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                properties: dict[str, str] | None = None, batch_size: int = 10000) -> None:
     """Load a table into a relational database over JDBC, in parallel batches."""
