@@ -28,11 +28,6 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-def _plain(order: Sequence[Column | str]) -> list[Column]:
-    # Range partitioning needs the sort expressions themselves.
-    return _order_columns(order)
-
-
 def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
              partitions: int | None = None, method: str = "row_number") -> DataFrame:
     """Add ``name``: 1..n in ``order`` (strings sort by bytes, NULLs last).
@@ -44,7 +39,7 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = (df.repartitionByRange(n, *_plain(order))
+    ordered = (df.repartitionByRange(n, *_order_columns(order))
                .sortWithinPartitions(*_order_columns(order))
                .withColumn(_PID, F.spark_partition_id())
                .withColumn(_MONO, F.monotonically_increasing_id())
@@ -62,12 +57,48 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
         keys = [c if isinstance(c, str) else None for c in order]
         if any(k is None for k in keys):
             raise ValueError("rank needs column names as its order")
-        result = result.withColumn(_ROW, F.min(_ROW).over(Window.partitionBy(*keys)))
+        # Equal keys share a range partition and sit next to each other in it, so
+        # each row's rank is the number of the first row of its tie group. One
+        # pass over each partition in its order finds it, without gathering a
+        # tie group by key, however large it is.
+        result = result.drop("__offset").mapInPandas(
+            lambda batches: _first_of_ties(batches, keys), result.drop("__offset").schema)
     elif method != "row_number":
         raise ValueError(f"unknown numbering method {method!r}")
     return result.withColumn(name, F.col(_ROW).cast("long")).drop(_PID, _MONO, _ROW, "__offset")
 
 
+def _first_of_ties(batches, keys: list[str]):
+    """Replace each row number by that of the first row with equal keys.
+
+    Batches arrive in partition order; the last tie group of a batch may go on
+    in the next one, so its key and first number carry over.
+    """
+    import pandas as pd
+
+    last_key: tuple | None = None
+    last_first = None
+    for pdf in batches:
+        if pdf.empty:
+            yield pdf
+            continue
+        current = pdf[keys]
+        previous = current.shift(1)
+        same = ((current == previous) | (current.isna() & previous.isna())).all(axis=1)
+        if last_key is not None:
+            head = current.iloc[0]
+            same.iloc[0] = all((pd.isna(a) and pd.isna(b)) or a == b for a, b in zip(head, last_key))
+        else:
+            same.iloc[0] = False
+        firsts = pdf[_ROW].where(~same)
+        if last_first is not None and same.iloc[0]:
+            firsts.iloc[0] = last_first
+        pdf[_ROW] = firsts.ffill().astype("int64")
+        last_key = tuple(current.iloc[-1])
+        last_first = int(pdf[_ROW].iloc[-1])
+        yield pdf
+
+
 def dense_keys(df: DataFrame, natural_key: Sequence[Column | str], key_name: str) -> DataFrame:
     """Surrogate key ``key_name`` numbering rows 1..n by ``natural_key``,
     placed as the first column."""

@@ -30,3 +30,29 @@ def test_competition_rank(spark):
     df = spark.createDataFrame(rows, "d string, neg double, risk double").withColumn("neg", -F.col("neg"))
     got = {r.d: r.rank for r in numbered(df, ["neg", "risk"], "rank", partitions=3, method="rank").collect()}
     assert got == {"d4": 1, "d1": 2, "d2": 2, "d3": 4, "d5": 5}
+
+
+def test_competition_rank_matches_brute_force_across_batches(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(f"d{i}", rng.choice([0.5, 0.75, 1.0, None]), rng.choice([0.0, 1.5, None]))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "d string, a double, b double").repartition(4)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = {r.d: r.rank for r in numbered(df, ["a", "b"], "rank", partitions=5, method="rank").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+    def key(row):
+        # Ascending, NULLs last, as the numbering orders them.
+        return tuple((v is None, v if v is not None else 0.0) for v in row[1:])
+
+    ordered = sorted(rows, key=key)
+    expected, rank = {}, 0
+    for position, row in enumerate(ordered, start=1):
+        if position == 1 or key(row) != key(ordered[position - 2]):
+            rank = position
+        expected[row[0]] = rank
+    assert got == expected
