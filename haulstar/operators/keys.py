@@ -38,8 +38,11 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = (df.repartitionByRange(n, *_order_columns(order))
+    # Without a fixed count, adaptive execution merges adjacent small range
+    # partitions; merging contiguous ranges keeps the order the numbering needs.
+    ranged = (df.repartitionByRange(partitions, *_order_columns(order)) if partitions
+              else df.repartitionByRange(*_order_columns(order)))
+    ordered = (ranged
                .sortWithinPartitions(*_order_columns(order))
                .withColumn(_PID, F.spark_partition_id())
                .withColumn(_MONO, F.monotonically_increasing_id())

@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from haulstar.plans import cleaning_jobs, facts
 from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.tables import write_tables
 
 SHIPMENT_SOURCES = ("loads", "trips", "delivery_events", "fuel_purchases", "safety_incidents",
                     "routes")
@@ -53,9 +54,9 @@ def _landed(spark: SparkSession, store: str, table: str, up_to: int) -> DataFram
     return rows.filter(F.col("batch_id") <= up_to).drop("batch_id")
 
 
-def stored_fact(spark: SparkSession, store: str) -> DataFrame:
+def stored_fact(spark: SparkSession, store: str, batches: list[int] | None = None) -> DataFrame:
     """The current stored shipment fact (empty before the first merge)."""
-    batches = committed_batches(spark, store)
+    batches = committed_batches(spark, store) if batches is None else batches
     if not batches:
         return spark.createDataFrame([], ", ".join(
             f"{c} {'string' if c.endswith('_id') else 'double'}" for c in STORED_COLUMNS))
@@ -73,16 +74,17 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
     store = store.rstrip("/")
     done = committed_batches(spark, store)
     if batch_id in done:
-        return stored_fact(spark, store)
+        return stored_fact(spark, store, done)
     if done and batch_id < done[-1]:
         raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was merged")
-    previous = stored_fact(spark, store)
+    previous = stored_fact(spark, store, done)
+    landing = {}
     for table in SHIPMENT_SOURCES:
         rows = batch.get(table)
         if rows is None:
             rows = spark.createDataFrame([], RAW_SCHEMAS[table])
-        rows.select(*RAW_SCHEMAS[table].names).write.mode("overwrite").parquet(
-            f"{store}/sources/{table}/batch_id={batch_id}")
+        landing[f"{store}/sources/{table}/batch_id={batch_id}"] = rows.select(*RAW_SCHEMAS[table].names)
+    write_tables(landing)
     landed = {t: _landed(spark, store, t, batch_id) for t in SHIPMENT_SOURCES}
 
     def new_rows(table: str) -> DataFrame:
@@ -113,4 +115,4 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
         f"{store}/fact/version={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(
         f"{store}/_commits/batch={batch_id}")
-    return stored_fact(spark, store)
+    return stored_fact(spark, store, sorted({*done, batch_id}))

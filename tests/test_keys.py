@@ -56,3 +56,15 @@ def test_competition_rank_matches_brute_force_across_batches(spark):
             rank = position
         expected[row[0]] = rank
     assert got == expected
+
+
+def test_keys_stay_ordered_when_adaptive_execution_merges_partitions(spark):
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        df = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("id"))
+        keyed = dense_keys(df.repartition(7), ["id"], "sk")
+        got = sorted((r.sk, r.id) for r in keyed.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert got == [(i + 1, f"K{i:05d}") for i in range(5000)]
