@@ -64,42 +64,49 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
         # each row's rank is the number of the first row of its tie group. One
         # pass over each partition in its order finds it, without gathering a
         # tie group by key, however large it is.
-        result = result.drop("__offset").mapInPandas(
-            lambda batches: _first_of_ties(batches, keys), result.drop("__offset").schema)
+        result = result.drop("__offset")
+        result = result.mapInPandas(_first_of_ties(keys, _ROW), result.schema)
     elif method != "row_number":
         raise ValueError(f"unknown numbering method {method!r}")
     return result.withColumn(name, F.col(_ROW).cast("long")).drop(_PID, _MONO, _ROW, "__offset")
 
 
-def _first_of_ties(batches, keys: list[str]):
-    """Replace each row number by that of the first row with equal keys.
+def _first_of_ties(keys: list[str], row: str):
+    """A per-partition function replacing each row number by that of the first
+    row with equal keys.
 
     Batches arrive in partition order; the last tie group of a batch may go on
-    in the next one, so its key and first number carry over.
+    in the next one, so its key and first number carry over. The function is
+    self-contained (it is shipped to the workers by value), so the workers
+    need pandas but not this package.
     """
-    import pandas as pd
-
-    last_key: tuple | None = None
-    last_first = None
-    for pdf in batches:
-        if pdf.empty:
+    def first_of_ties(batches):
+        import pandas as pd
+
+        last_key = None
+        last_first = None
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf
+                continue
+            current = pdf[keys]
+            previous = current.shift(1)
+            same = ((current == previous) | (current.isna() & previous.isna())).all(axis=1)
+            if last_key is not None:
+                head = current.iloc[0]
+                same.iloc[0] = all((pd.isna(a) and pd.isna(b)) or a == b
+                                   for a, b in zip(head, last_key))
+            else:
+                same.iloc[0] = False
+            firsts = pdf[row].where(~same)
+            if last_first is not None and same.iloc[0]:
+                firsts.iloc[0] = last_first
+            pdf[row] = firsts.ffill().astype("int64")
+            last_key = tuple(current.iloc[-1])
+            last_first = int(pdf[row].iloc[-1])
             yield pdf
-            continue
-        current = pdf[keys]
-        previous = current.shift(1)
-        same = ((current == previous) | (current.isna() & previous.isna())).all(axis=1)
-        if last_key is not None:
-            head = current.iloc[0]
-            same.iloc[0] = all((pd.isna(a) and pd.isna(b)) or a == b for a, b in zip(head, last_key))
-        else:
-            same.iloc[0] = False
-        firsts = pdf[_ROW].where(~same)
-        if last_first is not None and same.iloc[0]:
-            firsts.iloc[0] = last_first
-        pdf[_ROW] = firsts.ffill().astype("int64")
-        last_key = tuple(current.iloc[-1])
-        last_first = int(pdf[_ROW].iloc[-1])
-        yield pdf
+
+    return first_of_ties
 
 
 def dense_keys(df: DataFrame, natural_key: Sequence[Column | str], key_name: str) -> DataFrame:
