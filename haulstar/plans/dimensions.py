@@ -175,11 +175,27 @@ def dim_date(spark: SparkSession, start: dt.date = RULES.calendar_start,
     ``pad_names`` the day and month names are padded with spaces to nine
     characters, as some reporting databases print them.
     """
+    return _calendar_days(spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date")), pad_names)
+
+
+def dim_date_covering(dated: DataFrame, column: str, start: dt.date = RULES.calendar_start,
+                      end: dt.date = RULES.calendar_end, pad_names: bool = False) -> DataFrame:
+    """The date dimension over the calendar span widened to cover every date of
+    ``column`` in ``dated``, so no fact date lacks a day. The bounds are one-row
+    aggregates of the data, computed when the dimension is."""
+    span = dated.agg(F.min(column), F.max(column))
+    first = F.least(F.lit(start), span.select(F.col(f"min({column})")).scalar())
+    last = F.greatest(F.lit(end), span.select(F.col(f"max({column})")).scalar())
+    return _calendar_days(dated.sparkSession.range(1).select(
+        F.explode(F.sequence(first, last)).alias("full_date")), pad_names)
+
+
+def _calendar_days(days: DataFrame, pad_names: bool) -> DataFrame:
     def name(fmt: str) -> Column:
         text = F.date_format("full_date", fmt)
         return F.rpad(text, 9, " ") if pad_names else text
 
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
     return days.select(
         F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_sk"),
         "full_date",

@@ -131,7 +131,9 @@ def dim_incident_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).dim_date
+    """The calendar dimension, widened where load dates fall outside the calendar span."""
+    from haulstar.plans.dimensions import dim_date_covering
+    return dim_date_covering(Warehouse(spark, folder).loads, "load_date")
 
 
 # Facts ----------------------------------------------------------------------
