@@ -15,7 +15,6 @@ from haulstar.operators.cleaning import (add_text_category, fill_missing_ids, fl
                                          flag_structural_missing, split_quarantine,
                                          standardize_timestamps)
 from haulstar.rules import UNKNOWN_DRIVER, UNKNOWN_TRAILER, UNKNOWN_TRUCK
-from haulstar.sources.schemas import RAW_SCHEMAS
 from haulstar.sources.tables import read_source, write_tables
 
 CLEANED_TABLES = ("drivers", "trips", "fuel_purchases", "delivery_events",
@@ -128,7 +127,3 @@ def clean_raw_folder(spark: SparkSession, raw_folder: str, out_folder: str) -> D
         result = result.unionByName(part)
     return result
 
-
-def declared_tables() -> tuple[str, ...]:
-    """Names of the raw tables a cleaning run reads."""
-    return tuple(RAW_SCHEMAS)

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulstar.operators.checks import (count_failures, orphan_keys, stacked_orphan_keys,
-                                       unexpected_values)
+from haulstar.operators.checks import count_failures, stacked_orphan_keys, unexpected_values
 from haulstar.plans.warehouse import Warehouse
 from haulstar.rules import (HIGH_RISK_TIER, NORMAL_TIER, RULES, UNKNOWN_DRIVER, UNKNOWN_TRUCK)
 from haulstar.sources.schemas import SOURCE_KEYS

@@ -235,10 +235,32 @@ class Warehouse:
             facts.driver_monthly_metrics(self.shipment_rows), self.dim_driver))
 
     # SQL access -----------------------------------------------------------
-    def register_views(self, names: tuple[str, ...] = MART_TABLES) -> None:
-        """Publish the marts as temporary views, for ``spark.sql`` queries by name."""
+    def staged_views(self) -> dict[str, DataFrame]:
+        """Typed staging views of every source, named ``stg_<table>``."""
+        return {
+            "stg_customers": staging.stage_customers(self.customers),
+            "stg_delivery_events": self.staged_events,
+            "stg_drivers": self.staged_drivers,
+            "stg_facilities": staging.stage_facilities(self.facilities),
+            "stg_fuel_purchases": staging.stage_fuel_purchases(self.clean_fuel),
+            "stg_loads": staging.stage_loads(self.loads),
+            "stg_maintenance_records": staging.stage_maintenance_records(self.clean_maintenance),
+            "stg_routes": staging.stage_routes(self.routes),
+            "stg_safety_incidents": staging.stage_safety_incidents(self.clean_incidents),
+            "stg_trailers": staging.stage_trailers(self.clean_trips),
+            "stg_trips": staging.stage_trips(self.clean_trips),
+            "stg_truck_utilization_metrics": staging.stage_truck_utilization(self.truck_utilization),
+            "stg_trucks": self.staged_trucks,
+        }
+
+    def register_views(self, names: tuple[str, ...] = MART_TABLES, staging_views: bool = True) -> None:
+        """Publish the marts (and the staging views) as temporary views, for
+        ``spark.sql`` queries by name. Views are lazy: nothing runs until queried."""
         for name in names:
             getattr(self, name).createOrReplaceTempView(name)
+        if staging_views:
+            for name, df in self.staged_views().items():
+                df.createOrReplaceTempView(name)
 
     # Storing --------------------------------------------------------------
     def store(self, out_folder: str) -> "Warehouse":

@@ -83,3 +83,10 @@ def test_time_rules_do_not_depend_on_the_session_time_zone(spark):
             None, dt.datetime(2022, 1, 1, 18)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_casts_each_value_on_its_own(spark):
+    from haulstar.operators.cleaning import cast_columns
+    df = spark.createDataFrame([("1.5", "7"), ("oops", None), (None, "x")], "a string, b string")
+    got = [tuple(r) for r in cast_columns(df, {"a": "double", "b": "int", "missing": "int"}).collect()]
+    assert got == [(1.5, 7), (None, None), (None, None)]

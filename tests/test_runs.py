@@ -92,6 +92,10 @@ def test_marts_are_queryable_by_name(spark, sf001):
     row = spark.sql("SELECT count(*) AS n, count(DISTINCT r.route_sk) AS routes FROM fact_shipment f "
                     "JOIN dim_route r USING (route_id)").first()
     assert row.n > 0 and row.routes > 0
+    staged = spark.sql("SELECT count(*) AS n, max(at_fault_flag) AS flag, "
+                       "max(typeof(incident_date)) AS day FROM stg_safety_incidents").first()
+    assert staged.n > 0 and staged.flag == 1 and staged.day == "date"
+    assert spark.sql("SELECT count(*) FROM stg_trailers WHERE trailer_id = 'UNKNOWN_TRAILER'").first()[0] == 1
 
 
 def test_build_warehouse_stores_marts_and_checks_them(spark, sf001):
