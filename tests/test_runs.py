@@ -126,3 +126,15 @@ def test_trailer_dimension_is_dense_and_holds_the_placeholder(spark, sf001):
     assert sorted(r.trailer_sk for r in rows) == list(range(1, len(rows) + 1))
     assert "UNKNOWN_TRAILER" in {r.trailer_id for r in rows}
     assert len({r.trailer_id for r in rows}) == len(rows)
+
+
+def test_flags_take_both_values(spark, data_dir):
+    from pyspark.sql import functions as F
+    from haulstar.plans.warehouse import Warehouse
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.1"))
+    ships = wh.shipment_rows.agg(*[F.collect_set(c).alias(c) for c in
+                                   ("is_sla_breached", "is_telematics_drop")]).first()
+    assert sorted(ships.is_sla_breached) == [0, 1] and sorted(ships.is_telematics_drop) == [0, 1]
+    trucks = {r[0] for r in wh.truck_rows.select("is_underutilized_asset").distinct().collect()}
+    drivers = {r[0] for r in wh.staged_drivers.select("is_active_driver").distinct().collect()}
+    assert trucks == {0, 1} and drivers == {0, 1}
