@@ -14,13 +14,16 @@ neither loses nor repeats rows:
   the result sums those partial aggregates. A row arriving however late still
   updates its day, and nothing is dropped for lateness.
 
-Run a job with ``available_now=True`` to process everything present and stop,
-or without it to keep processing new files.
+Each job has two forms: ``start_<job>`` starts the streaming query and returns
+its handle (``available_now=False`` keeps it running for new files), and
+``<job>`` processes everything present, stops, and returns the stored result.
+``files_per_batch`` bounds how many new files one micro-batch takes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -44,36 +47,53 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool):
+def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
+        return writer.trigger(availableNow=True).start()
     return writer.start()
 
 
-def stream_clean_delivery_events(spark: SparkSession, folder: str, out: str,
-                                 available_now: bool = True) -> DataFrame:
-    """Clean scans as they arrive and append them to a stored table."""
-    cleaned = clean_delivery_events(read_stream(spark, folder, "delivery_events")).select(
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+
+
+def start_stream_clean_delivery_events(spark: SparkSession, folder: str, out: str,
+                                       available_now: bool = True,
+                                       files_per_batch: int | None = None) -> StreamingQuery:
+    """Start cleaning scans as they arrive, appending them to ``out/table``."""
+    cleaned = clean_delivery_events(
+        read_stream(spark, folder, "delivery_events", files_per_batch)).select(
         "event_id", "trip_id", "event_type", "facility_id", "scheduled_datetime",
         "actual_datetime", "is_telematics_drop")
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table"))
-    _run(writer, available_now)
+    return _start(writer, available_now)
+
+
+def stream_clean_delivery_events(spark: SparkSession, folder: str, out: str,
+                                 files_per_batch: int | None = None) -> DataFrame:
+    """Clean every scan present, then return the stored cleaned scans."""
+    _finish(start_stream_clean_delivery_events(spark, folder, out, True, files_per_batch))
     return spark.read.parquet(f"{out}/table")
 
 
-def stream_dedupe_delivery_events(spark: SparkSession, folder: str, out: str,
-                                  available_now: bool = True) -> DataFrame:
-    """Drop scans delivered twice: one row per non-NULL event ID, ever."""
-    scans = (read_stream(spark, folder, "delivery_events")
+def start_stream_dedupe_delivery_events(spark: SparkSession, folder: str, out: str,
+                                        available_now: bool = True,
+                                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Start dropping scans delivered twice: one row per non-NULL event ID, ever."""
+    scans = (read_stream(spark, folder, "delivery_events", files_per_batch)
              .filter(F.col("event_id").isNotNull())
              .select("event_id", "trip_id", "event_type", "scheduled_datetime", "actual_datetime")
              .dropDuplicates(["event_id"]))
     writer = (scans.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table"))
-    _run(writer, available_now)
+    return _start(writer, available_now)
+
+
+def stream_dedupe_delivery_events(spark: SparkSession, folder: str, out: str,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """Deduplicate every scan present, then return the stored distinct scans."""
+    _finish(start_stream_dedupe_delivery_events(spark, folder, out, True, files_per_batch))
     return spark.read.parquet(f"{out}/table")
 
 
@@ -96,12 +116,17 @@ def _combined(spark: SparkSession, out: str, keys: list[str], combine: list,
     return partials.groupBy(*keys).agg(*combine)
 
 
-def stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
-                              available_now: bool = True,
-                              arrival_event_type: str = RULES.arrival_event_type,
-                              limit_minutes: float = RULES.sla_limit_minutes) -> DataFrame:
-    """Running arrivals, late arrivals and telematics drops per facility and day."""
-    scans = clean_delivery_events(read_stream(spark, folder, "delivery_events"))
+FACILITY_DAY_KEYS = ["facility_id", "day"]
+TRUCK_DAY_KEYS = ["truck_id", "day"]
+
+
+def start_stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
+                                    available_now: bool = True,
+                                    files_per_batch: int | None = None,
+                                    arrival_event_type: str = RULES.arrival_event_type,
+                                    limit_minutes: float = RULES.sla_limit_minutes) -> StreamingQuery:
+    """Start counting arrivals, late arrivals and telematics drops per facility and day."""
+    scans = clean_delivery_events(read_stream(spark, folder, "delivery_events", files_per_batch))
     arrivals = (scans.filter((F.col("event_type") == arrival_event_type)
                              & F.col("facility_id").isNotNull()
                              & F.col("scheduled_datetime").isNotNull())
@@ -109,31 +134,52 @@ def stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
                         (minutes_between(F.col("scheduled_datetime"), F.col("actual_datetime"))
                          > limit_minutes).alias("late"),
                         F.col("is_telematics_drop").alias("drop")))
-    keys = ["facility_id", "day"]
-    writer = _partials_writer(arrivals, out, keys, [
+    writer = _partials_writer(arrivals, out, FACILITY_DAY_KEYS, [
         F.count(F.lit(1)).alias("arrivals"),
         F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late_arrivals"),
         F.count_if(F.col("drop")).alias("telematics_drops")])
-    _run(writer, available_now)
-    return _combined(spark, out, keys, [
+    return _start(writer, available_now)
+
+
+def facility_daily_sla(spark: SparkSession, out: str) -> DataFrame:
+    """The running per-facility-day counts stored so far under ``out``."""
+    return _combined(spark, out, FACILITY_DAY_KEYS, [
         F.sum("arrivals").cast("long").alias("arrivals"),
         F.sum("late_arrivals").cast("long").alias("late_arrivals"),
         F.sum("telematics_drops").cast("long").alias("telematics_drops")],
         "facility_id string, day date, arrivals bigint, late_arrivals bigint, telematics_drops bigint")
 
 
-def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out: str,
-                                   available_now: bool = True) -> DataFrame:
-    """Running fuel spend, gallons and purchase count per truck and day."""
-    receipts = clean_fuel_purchases(read_stream(spark, folder, "fuel_purchases"))
+def stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Count every scan present, then return the per-facility-day counts."""
+    _finish(start_stream_facility_daily_sla(spark, folder, out, True, files_per_batch))
+    return facility_daily_sla(spark, out)
+
+
+def start_stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out: str,
+                                         available_now: bool = True,
+                                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Start totalling fuel spend, gallons and receipts per truck and day."""
+    receipts = clean_fuel_purchases(read_stream(spark, folder, "fuel_purchases", files_per_batch))
     dated = (receipts.withColumn("day", F.to_date("purchase_date"))
              .filter(F.col("day").isNotNull()))
-    keys = ["truck_id", "day"]
-    writer = _partials_writer(dated, out, keys, [
+    writer = _partials_writer(dated, out, TRUCK_DAY_KEYS, [
         F.count(F.lit(1)).alias("purchases"), F.sum("gallons").alias("gallons"),
         F.sum("total_cost").alias("spend")])
-    _run(writer, available_now)
-    return _combined(spark, out, keys, [
+    return _start(writer, available_now)
+
+
+def fuel_spend_by_truck_day(spark: SparkSession, out: str) -> DataFrame:
+    """The running per-truck-day fuel totals stored so far under ``out``."""
+    return _combined(spark, out, TRUCK_DAY_KEYS, [
         F.sum("purchases").cast("long").alias("purchases"), F.sum("gallons").alias("gallons"),
         F.sum("spend").alias("spend")],
         "truck_id string, day date, purchases bigint, gallons double, spend double")
+
+
+def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out: str,
+                                   files_per_batch: int | None = None) -> DataFrame:
+    """Total every receipt present, then return the per-truck-day totals."""
+    _finish(start_stream_fuel_spend_by_truck_day(spark, folder, out, True, files_per_batch))
+    return fuel_spend_by_truck_day(spark, out)

@@ -34,11 +34,11 @@ def test_clean_stream_survives_restarts(spark, sf001, tmp_path):
     held_back = str(tmp_path / "arrives-later.parquet")
     os.rename(paths[-1], held_back)
     out = str(tmp_path / "out")
-    scans.stream_clean_delivery_events(spark, str(source), out)
+    scans.stream_clean_delivery_events(spark, str(source), out, files_per_batch=1)
     # A restart with nothing new changes nothing.
-    scans.stream_clean_delivery_events(spark, str(source), out)
+    scans.stream_clean_delivery_events(spark, str(source), out, files_per_batch=1)
     os.rename(held_back, paths[-1])
-    result = scans.stream_clean_delivery_events(spark, str(source), out)
+    result = scans.stream_clean_delivery_events(spark, str(source), out, files_per_batch=1)
     batch = cleaning_jobs.clean_delivery_events(read_source(spark, sf001, "delivery_events")).select(
         *result.columns)
     assert not diff_rows(result.collect(), batch.collect())
@@ -63,17 +63,37 @@ def test_dedupe_keeps_one_row_per_event(spark, sf001, tmp_path):
 def test_running_counts_survive_restarts(spark, sf001, tmp_path):
     source = tmp_path / "source"
     paths = _split_table(os.path.join(sf001, "fuel_purchases.parquet"), "fuel_purchases",
-                         str(source / "fuel_purchases"), 2)
+                         str(source / "fuel_purchases"), 4)
     held_back = str(tmp_path / "arrives-later.parquet")
     os.rename(paths[-1], held_back)
     out = str(tmp_path / "out")
-    scans.stream_fuel_spend_by_truck_day(spark, str(source), out)
+    # One file per micro-batch: the totals are summed over several batches' partial aggregates.
+    scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1)
     os.rename(held_back, paths[-1])
-    scans.stream_fuel_spend_by_truck_day(spark, str(source), out)
-    result = scans.stream_fuel_spend_by_truck_day(spark, str(source), out)
+    scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1)
+    result = scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1)
+    assert spark.read.parquet(f"{out}/partials").select("batch_id").distinct().count() == 4
     batch = (cleaning_jobs.clean_fuel_purchases(read_source(spark, sf001, "fuel_purchases"))
              .withColumn("day", F.to_date("purchase_date")).filter(F.col("day").isNotNull())
              .groupBy("truck_id", "day").agg(F.count(F.lit(1)).alias("purchases"),
                                              F.sum("gallons").alias("gallons"),
                                              F.sum("total_cost").alias("spend")))
     assert not diff_rows(result.collect(), batch.select(*result.columns).collect())
+
+
+def test_continuous_facility_counts(spark, sf001, tmp_path):
+    source = tmp_path / "source"
+    _split_table(os.path.join(sf001, "delivery_events.parquet"), "delivery_events",
+                 str(source / "delivery_events"), 2)
+    out = str(tmp_path / "out")
+    query = scans.start_stream_facility_daily_sla(spark, str(source), out, available_now=False,
+                                                  files_per_batch=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = scans.facility_daily_sla(spark, out)
+    events = cleaning_jobs.clean_delivery_events(read_source(spark, sf001, "delivery_events"))
+    arrivals = events.filter((F.col("event_type") == "Arrival") & F.col("facility_id").isNotNull()
+                             & F.col("scheduled_datetime").isNotNull())
+    assert result.agg(F.sum("arrivals")).first()[0] == arrivals.count()
