@@ -12,7 +12,9 @@ neither loses nor repeats rows:
   streaming state: each micro-batch is pre-aggregated and written under its
   batch ID with ``overwrite`` (a replayed batch replaces its own output), and
   the result sums those partial aggregates. A row arriving however late still
-  updates its day, and nothing is dropped for lateness.
+  updates its day, and nothing is dropped for lateness. Compactions fold the
+  partial aggregates into running totals now and then, so reading the totals
+  does not slow down as batches accumulate.
 
 Each job has two forms: ``start_<job>`` starts the streaming query and returns
 its handle (``available_now=False`` keeps it running for new files), and
@@ -106,14 +108,39 @@ def _partials_writer(stream: DataFrame, out: str, keys: list[str], aggregates: l
             .option("checkpointLocation", f"{out}/_checkpoint"))
 
 
-def _combined(spark: SparkSession, out: str, keys: list[str], combine: list,
-              partial_schema: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        partials = spark.read.parquet(f"{out}/partials")
+        return spark.read.parquet(path)
     except AnalysisException:
-        # Nothing has streamed in yet.
-        partials = spark.createDataFrame([], partial_schema)
-    return partials.groupBy(*keys).agg(*combine)
+        # Nothing has been written there yet.
+        return spark.createDataFrame([], schema)
+
+
+def _combined(spark: SparkSession, out: str, keys: list[str], combine: list,
+              partial_schema: str) -> DataFrame:
+    """Running totals: the latest compaction plus the partial aggregates of
+    the micro-batches after it."""
+    compactions = _read_or_empty(spark, f"{out}/compacted", f"{partial_schema}, upto long")
+    partials = _read_or_empty(spark, f"{out}/partials", f"{partial_schema}, batch_id long")
+    upto = F.coalesce(compactions.agg(F.max("upto")).scalar(), F.lit(-1))
+    latest = compactions.filter(F.col("upto") == upto).drop("upto")
+    newer = partials.filter(F.col("batch_id") > upto).drop("batch_id")
+    return latest.unionByName(newer).groupBy(*keys).agg(*combine)
+
+
+def _compact(spark: SparkSession, out: str, keys: list[str], combine: list,
+             partial_schema: str, every: int) -> None:
+    """Fold the partial aggregates into a new compaction once more than
+    ``every`` batches are uncompacted, so reading the totals stays bounded.
+    Earlier compactions and partials are left in place and no longer read."""
+    compactions = _read_or_empty(spark, f"{out}/compacted", f"{partial_schema}, upto long")
+    partials = _read_or_empty(spark, f"{out}/partials", f"{partial_schema}, batch_id long")
+    done = compactions.agg(F.max("upto")).first()[0]
+    newest = partials.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - (done if done is not None else -1) <= every:
+        return
+    (_combined(spark, out, keys, combine, partial_schema)
+     .write.mode("overwrite").parquet(f"{out}/compacted/upto={newest}"))
 
 
 FACILITY_DAY_KEYS = ["facility_id", "day"]
@@ -141,19 +168,32 @@ def start_stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
     return _start(writer, available_now)
 
 
+FACILITY_DAY_TOTALS = ("facility_id string, day date, arrivals bigint, late_arrivals bigint, "
+                       "telematics_drops bigint")
+
+
+def _facility_day_combine() -> list:
+    return [F.sum("arrivals").cast("long").alias("arrivals"),
+            F.sum("late_arrivals").cast("long").alias("late_arrivals"),
+            F.sum("telematics_drops").cast("long").alias("telematics_drops")]
+
+
 def facility_daily_sla(spark: SparkSession, out: str) -> DataFrame:
     """The running per-facility-day counts stored so far under ``out``."""
-    return _combined(spark, out, FACILITY_DAY_KEYS, [
-        F.sum("arrivals").cast("long").alias("arrivals"),
-        F.sum("late_arrivals").cast("long").alias("late_arrivals"),
-        F.sum("telematics_drops").cast("long").alias("telematics_drops")],
-        "facility_id string, day date, arrivals bigint, late_arrivals bigint, telematics_drops bigint")
+    return _combined(spark, out, FACILITY_DAY_KEYS, _facility_day_combine(), FACILITY_DAY_TOTALS)
+
+
+def compact_facility_daily_sla(spark: SparkSession, out: str, every: int = 100) -> None:
+    """Fold the per-batch counts into one compaction once more than ``every`` are new."""
+    _compact(spark, out, FACILITY_DAY_KEYS, _facility_day_combine(), FACILITY_DAY_TOTALS, every)
 
 
 def stream_facility_daily_sla(spark: SparkSession, folder: str, out: str,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None,
+                              compact_every: int = 100) -> DataFrame:
     """Count every scan present, then return the per-facility-day counts."""
     _finish(start_stream_facility_daily_sla(spark, folder, out, True, files_per_batch))
+    compact_facility_daily_sla(spark, out, compact_every)
     return facility_daily_sla(spark, out)
 
 
@@ -170,16 +210,28 @@ def start_stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out:
     return _start(writer, available_now)
 
 
+TRUCK_DAY_TOTALS = "truck_id string, day date, purchases bigint, gallons double, spend double"
+
+
+def _truck_day_combine() -> list:
+    return [F.sum("purchases").cast("long").alias("purchases"), F.sum("gallons").alias("gallons"),
+            F.sum("spend").alias("spend")]
+
+
 def fuel_spend_by_truck_day(spark: SparkSession, out: str) -> DataFrame:
     """The running per-truck-day fuel totals stored so far under ``out``."""
-    return _combined(spark, out, TRUCK_DAY_KEYS, [
-        F.sum("purchases").cast("long").alias("purchases"), F.sum("gallons").alias("gallons"),
-        F.sum("spend").alias("spend")],
-        "truck_id string, day date, purchases bigint, gallons double, spend double")
+    return _combined(spark, out, TRUCK_DAY_KEYS, _truck_day_combine(), TRUCK_DAY_TOTALS)
+
+
+def compact_fuel_spend_by_truck_day(spark: SparkSession, out: str, every: int = 100) -> None:
+    """Fold the per-batch totals into one compaction once more than ``every`` are new."""
+    _compact(spark, out, TRUCK_DAY_KEYS, _truck_day_combine(), TRUCK_DAY_TOTALS, every)
 
 
 def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str, out: str,
-                                   files_per_batch: int | None = None) -> DataFrame:
+                                   files_per_batch: int | None = None,
+                                   compact_every: int = 100) -> DataFrame:
     """Total every receipt present, then return the per-truck-day totals."""
     _finish(start_stream_fuel_spend_by_truck_day(spark, folder, out, True, files_per_batch))
+    compact_fuel_spend_by_truck_day(spark, out, compact_every)
     return fuel_spend_by_truck_day(spark, out)

@@ -68,11 +68,14 @@ def test_running_counts_survive_restarts(spark, sf001, tmp_path):
     os.rename(paths[-1], held_back)
     out = str(tmp_path / "out")
     # One file per micro-batch: the totals are summed over several batches' partial aggregates.
-    scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1)
+    # Compacting after every second batch: totals come from a compaction plus newer batches.
+    scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1, compact_every=1)
     os.rename(held_back, paths[-1])
-    scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1)
-    result = scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1)
+    scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1, compact_every=1)
+    result = scans.stream_fuel_spend_by_truck_day(spark, str(source), out, files_per_batch=1,
+                                                  compact_every=1)
     assert spark.read.parquet(f"{out}/partials").select("batch_id").distinct().count() == 4
+    assert spark.read.parquet(f"{out}/compacted").select("upto").distinct().count() >= 1
     batch = (cleaning_jobs.clean_fuel_purchases(read_source(spark, sf001, "fuel_purchases"))
              .withColumn("day", F.to_date("purchase_date")).filter(F.col("day").isNotNull())
              .groupBy("truck_id", "day").agg(F.count(F.lit(1)).alias("purchases"),
