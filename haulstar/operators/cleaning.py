@@ -89,9 +89,10 @@ def add_text_category(df: DataFrame, text_column: str, category_column: str,
                       context: str) -> DataFrame:
     """Add the category of a free-text column (``safety`` or ``maintenance`` rules).
 
-    An absent text column gives ``Uncategorized`` on every row.
+    An absent or non-text column gives ``Uncategorized`` on every row.
     """
-    if text_column not in df.columns:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if not isinstance(types.get(text_column), T.StringType):
         return df.withColumn(category_column, F.lit("Uncategorized"))
     return df.withColumn(category_column, categorize(F.col(text_column), context))
 

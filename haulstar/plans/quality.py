@@ -114,19 +114,37 @@ def _relationships(wh: Warehouse) -> list[tuple[str, DataFrame, str, DataFrame,
     ]
 
 
+def _suite_relationships(wh: Warehouse) -> list[tuple[str, DataFrame, str, DataFrame, str]]:
+    """The relationships of the whole suite: those of ``check_relationships``
+    plus the trailer of a shipment, the day and cause key of an incident and
+    the driver key of the driver-month snapshot."""
+    incidents = wh.fact_safety_incident
+    return _relationships(wh) + [
+        ("fact_shipment.trailer_id", wh.shipment_rows, "trailer_id", wh.dim_trailer, "trailer_id"),
+        ("fact_safety_incident.incident_day", incidents, "incident_day", wh.dim_date, "full_date"),
+        ("fact_safety_incident.incident_category_sk", incidents, "incident_category_sk",
+         wh.dim_incident_category, "incident_category_sk"),
+        ("fact_driver_monthly_snapshot.driver_sk", wh.fact_driver_monthly_snapshot, "driver_sk",
+         wh.dim_driver, "driver_sk"),
+    ]
+
+
+def _orphans(relationships: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    by_child: dict[int, tuple[DataFrame, list]] = {}
+    for name, child, column, parent, parent_column in relationships:
+        by_child.setdefault(id(child), (child, []))[1].append((name, column, parent, parent_column))
+    return _union([stacked_orphan_keys(child, rels).select(
+        "relationship", "key_value", F.col("orphan_rows").cast("long"))
+        for child, rels in by_child.values()])
+
+
 def check_relationships(wh: Warehouse) -> DataFrame:
     """Fact keys that point to no dimension member, with their row counts.
 
     The relationships of each fact are checked together: one pass stacks its
     key columns, one aggregation counts them and one anti join finds orphans.
     """
-    by_child: dict[int, tuple[DataFrame, list]] = {}
-    for name, child, column, parent, parent_column in _relationships(wh):
-        by_child.setdefault(id(child), (child, []))[1].append((name, column, parent, parent_column))
-    parts = [stacked_orphan_keys(child, rels).select(
-        "relationship", "key_value", F.col("orphan_rows").cast("long"))
-        for child, rels in by_child.values()]
-    return _union(parts)
+    return _orphans(_relationships(wh))
 
 
 def check_driver_tenure(wh: Warehouse) -> DataFrame:
@@ -281,10 +299,11 @@ def quality_suite(wh: Warehouse) -> DataFrame:
         parts.append(count_failures(unexpected_values(df, column, allowed),
                                     f"accepted_values_{name}", table, column, "accepted_values",
                                     "rows"))
-    orphans = check_relationships(wh).groupBy("relationship").agg(
+    relationships = _suite_relationships(wh)
+    orphans = _orphans(relationships).groupBy("relationship").agg(
         F.sum("orphan_rows").alias("__orphans"))
     names = wh.spark.createDataFrame(
-        [(name, name.split(".")[0], column) for name, _, column, _, _ in _relationships(wh)],
+        [(name, name.split(".")[0], column) for name, _, column, _, _ in relationships],
         "relationship string, table_name string, column_name string")
     parts.append(names.join(orphans, "relationship", "left").select(
         F.concat(F.lit("relationships_"), F.col("relationship")).alias("check_name"),

@@ -17,7 +17,7 @@ def suite(spark, odd):
 
 
 def test_every_check_reports_once(suite):
-    assert len(suite) == 113
+    assert len(suite) == 117
     assert all(r.failures >= 0 for r in suite.values())
 
 

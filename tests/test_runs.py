@@ -100,7 +100,7 @@ def test_marts_are_queryable_by_name(spark, sf001):
 
 def test_build_warehouse_stores_marts_and_checks_them(spark, sf001):
     suite = {r.check_name: r.failures for r in runs.build_warehouse(spark, sf001).collect()}
-    assert len(suite) == 113
+    assert len(suite) == 117
     assert suite["ghost_dimensions_exist"] == 0 and suite["sla_breach_logic_is_correct"] == 0
     assert suite["unique_dim_driver_driver_sk"] == 0 and suite["not_null_dim_date_full_date"] == 0
 
