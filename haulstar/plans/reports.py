@@ -281,10 +281,17 @@ def restrict_to_entitlements(shipment_rows: DataFrame, entitlements: DataFrame,
     return shipment_rows.join(allowed.select("facility_id"), "facility_id", "left_semi")
 
 
-def trip_details(shipment_rows: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Drill-through shipment list with arrival times, cost, margin and delay."""
+def trip_details(shipment_rows: DataFrame, facilities: DataFrame,
+                 facility_name: str | None = None, truck_id: str | None = None) -> DataFrame:
+    """Drill-through shipment list with arrival times, cost, margin and delay,
+    optionally for one arrival facility (by name) or one truck."""
     names = facilities.select("facility_id", "facility_name")
-    return shipment_rows.join(names, "facility_id", "left").select(
+    rows = shipment_rows.join(names, "facility_id", "left")
+    if facility_name is not None:
+        rows = rows.filter(F.col("facility_name") == facility_name)
+    if truck_id is not None:
+        rows = rows.filter(F.col("truck_id") == truck_id)
+    return rows.select(
         "load_id", "trip_id", "truck_id", "facility_name", "scheduled_datetime",
         "actual_datetime", "total_trip_cost", "net_trip_margin", "delay_duration_minutes")
 

@@ -51,3 +51,12 @@ def test_entitlements_keep_only_a_managers_facilities(spark, wh):
     assert {r.facility_id for r in kept.select("facility_id").distinct().collect()} <= {"FAC00001", "FAC00007"}
     expected = wh.shipment_rows.filter(F.col("facility_id").isin("FAC00001", "FAC00007")).count()
     assert kept.count() == expected > 0
+
+
+def test_drill_through_filters(wh):
+    everything = reports.trip_details(wh.shipment_rows, wh.facilities)
+    one_truck = reports.trip_details(wh.shipment_rows, wh.facilities, truck_id="TRK00000001")
+    assert one_truck.count() == everything.filter(F.col("truck_id") == "TRK00000001").count() > 0
+    name = wh.facilities.filter(F.col("facility_id") == "FAC00007").first().facility_name
+    at_hub = reports.trip_details(wh.shipment_rows, wh.facilities, facility_name=name)
+    assert at_hub.count() == everything.filter(F.col("facility_name") == name).count() > 0
