@@ -24,6 +24,8 @@ its handle (``available_now=False`` keeps it running for new files), and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -109,10 +111,12 @@ def _partials_writer(stream: DataFrame, out: str, keys: list[str], aggregates: l
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if "://" not in path and not os.path.exists(path):
+        # Nothing has been written there yet.
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        # Nothing has been written there yet.
         return spark.createDataFrame([], schema)
 
 
