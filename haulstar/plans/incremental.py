@@ -18,6 +18,8 @@ history. ``merge_shipment_batch`` instead:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +36,11 @@ STORED_COLUMNS = ("load_id", "trip_id", "total_billed_revenue", "total_trip_cost
 
 
 def _committed(spark: SparkSession, store: str) -> DataFrame | None:
+    path = f"{store}/_commits"
+    if "://" not in path and not os.path.exists(path):
+        return None
     try:
-        return spark.read.parquet(f"{store}/_commits")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
