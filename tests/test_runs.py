@@ -138,3 +138,15 @@ def test_flags_take_both_values(spark, data_dir):
     trucks = {r[0] for r in wh.truck_rows.select("is_underutilized_asset").distinct().collect()}
     drivers = {r[0] for r in wh.staged_drivers.select("is_active_driver").distinct().collect()}
     assert trucks == {0, 1} and drivers == {0, 1}
+
+
+def test_concurrent_writes_store_every_table_and_raise_on_failure(spark, tmp_path):
+    from haulstar.sources.tables import write_tables
+    tables = {str(tmp_path / f"t{i}"): spark.range(i + 1) for i in range(5)}
+    write_tables(tables, concurrency=3)
+    assert [spark.read.parquet(path).count() for path in tables] == [1, 2, 3, 4, 5]
+    blocker = tmp_path / "a-file"
+    blocker.write_text("made up for the test: a file where a folder is expected")
+    with pytest.raises(Exception):
+        write_tables({str(tmp_path / "ok"): spark.range(1),
+                      str(blocker / "table"): spark.range(1)}, mode="errorifexists", concurrency=2)
