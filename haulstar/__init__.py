@@ -14,6 +14,8 @@ Layout:
 * ``plans``      the warehouse itself: cleaning jobs, staging, dimensions, facts, measures, reports
 * ``streaming``  Structured Streaming versions of the scan and receipt jobs
 * ``runs``       one entry point per job, taking a session and a folder of source tables
+
+``python -m haulstar JOB FOLDER [--out PATH]`` runs any job from a shell or ``spark-submit``.
 """
 
 from haulstar.rules import RULES, BusinessRules
