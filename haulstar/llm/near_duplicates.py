@@ -110,8 +110,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _among_the_rest(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs to compare between texts that share a bucket but, so far, no component.
 
-    Take the shingles of both texts in one order, the rarest first. If the sets are similar enough, then a shingle
-    is among the first ``size - ceil(percent / 100 * size) + 1`` of both. Only texts outside their bucket's main
+    Take the shingles of both texts in one order, the rarest first. If the sets are similar enough, the first shingle
+    that they share stands near the start of both, as too few would be left after it otherwise. Only texts outside their bucket's main
     component are looked up, so a large group that hangs together already costs nothing here.
     """
     named = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -134,18 +134,20 @@ def _among_the_rest(members: DataFrame, sets: DataFrame, found: DataFrame, perce
     postings = (texts.join(sets, "id").select("id", "component", "outside", "shingles")
                 .mapInArrow(spread, "id long, component long, outside int, shingle long").checkpoint())
     rarity = postings.groupBy("shingle").agg(F.count("*").alias("texts"), F.max("outside").alias("asked"))
-    size = F.size("order")
+    least = F.expr(f"(size(order) * {percent} + 99) div 100").cast("int")
     first = (postings.join(rarity, "shingle")
              .groupBy("id", "component", "outside")
              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle", "asked"))).alias("order"))
-             .select("id", "component", "outside", F.explode(
-                 F.slice("order", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)).alias("s"))
+             .select("id", "component", "outside", F.size("order").alias("size"),
+                     F.posexplode(F.slice("order", F.lit(1), F.size("order") - least + 1)).alias("place", "s"))
              .where("s.texts > 1 AND s.asked = 1")
-             .select("id", "component", "outside", F.col("s.shingle").alias("shingle")))
-    asks = first.where("outside = 1").select("shingle", F.col("id").alias("x"), F.col("component").alias("x_in"))
-    return (asks.join(first.select("shingle", F.col("id").alias("y"), "component"), "shingle")
-            .where("x_in <> component")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+             .select("id", "component", "outside", "size", "place", F.col("s.shingle").alias("shingle")))
+    x = first.where("outside = 1").select("shingle", *(F.col(c).alias(f"x_{c}") for c in ("id", "component", "size", "place")))
+    # So many shingles must be shared by sets of these sizes; the first of them can't come later than this in either.
+    shared = f"(({percent} * (x_size + size) + {99 + percent}) div {100 + percent})"
+    return (x.join(first, "shingle")
+            .where(f"x_component <> component AND x_place <= x_size - {shared} AND place <= size - {shared}")
+            .select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
