@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: yyyy-MM-dd, optionally followed by [ T]HH:mm:ss[.f{1,6}].
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 # The value the source systems write when a time is unknown.
 EPOCH_PLACEHOLDER = dt.datetime(1970, 1, 1, 0, 0, 0)
 
@@ -43,10 +43,10 @@ def parse_time_text(text: Column, placeholder: dt.datetime | None = EPOCH_PLACEH
 def parse_epoch_seconds(seconds: Column, placeholder: dt.datetime | None = EPOCH_PLACEHOLDER) -> Column:
     """Read a numeric column as seconds since the epoch, as ``timestamp_ntz``.
 
-    Values outside the range a microsecond timestamp can hold are NULL, and so
-    is the placeholder (0 seconds).
+    Values outside the years 1 to 9999 are NULL, and so is the placeholder
+    (0 seconds).
     """
-    in_range = seconds.between(-9223372036, 9223372036)
+    in_range = seconds.between(-62_135_596_800, 253_402_300_799)
     micros = F.when(in_range, (seconds * 1_000_000).cast("long"))
     parsed = F.timestamp_add("MICROSECOND", micros, _ntz(dt.datetime(1970, 1, 1)))
     if placeholder is None:

@@ -61,7 +61,7 @@ def flag_structural_missing(df: DataFrame, target_column: str, flag_name: str) -
     if target_column not in df.columns:
         return df
     value = F.col(target_column)
-    return df.withColumn(flag_name, value.isNull() | (F.trim(value.cast("string")) == ""))
+    return df.withColumn(flag_name, value.isNull() | (value.cast("string") == ""))
 
 
 def fill_missing_ids(df: DataFrame, placeholders: Mapping[str, str]) -> DataFrame:

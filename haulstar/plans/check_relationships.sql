@@ -26,3 +26,7 @@ UNION ALL
 SELECT 'fact_safety_incident.driver_id' AS relationship, CAST(driver_id AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS orphan_rows FROM f_safety WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT driver_id FROM d_driver WHERE driver_id IS NOT NULL) GROUP BY driver_id
 UNION ALL
 SELECT 'fact_truck_monthly_snapshot.truck_sk' AS relationship, CAST(truck_sk AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS orphan_rows FROM f_truck_month WHERE truck_sk IS NOT NULL AND truck_sk NOT IN (SELECT truck_sk FROM d_truck WHERE truck_sk IS NOT NULL) GROUP BY truck_sk
+UNION ALL
+SELECT 'fact_shipment.trailer_id', trailer_id, count(*) FROM ship WHERE trailer_id <> 'UNKNOWN_TRAILER' AND trailer_id NOT IN (SELECT trailer_id FROM trailers) GROUP BY trailer_id
+UNION ALL
+SELECT 'fact_safety_incident.incident_day', CAST(incident_day AS VARCHAR), count(*) FROM f_safety WHERE incident_day NOT IN (SELECT full_date FROM d_date) GROUP BY incident_day

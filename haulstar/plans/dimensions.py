@@ -36,9 +36,9 @@ def driver_rows(staged_drivers: DataFrame, clean_trips: DataFrame,
     at_fault = (clean_incidents.filter(F.col("at_fault_flag"))
                 .groupBy("driver_id").agg(F.count(F.lit(1)).alias("__at_fault")))
     tenure = F.datediff(F.coalesce(F.col("termination_date"), as_of), F.col("hire_date"))
-    incidents = F.coalesce(F.col("__at_fault"), F.lit(0)).cast("decimal(20,0)")
-    per_year = F.try_divide(incidents * F.lit(365).cast("decimal(20,0)"),
-                            F.col("driver_tenure_days").cast("decimal(20,0)"))
+    # These widths leave the quotient enough places to be rounded only once.
+    incidents = (F.coalesce(F.col("__at_fault"), F.lit(0)) * 365).cast("decimal(16,0)")
+    per_year = F.try_divide(incidents, F.col("driver_tenure_days").cast("decimal(10,0)"))
     drivers = (staged_drivers.join(at_fault, "driver_id", "left")
                .withColumn("driver_tenure_days", tenure.cast("int"))
                .withColumn("driver_safety_risk_index",

@@ -192,26 +192,8 @@ def fact_truck_monthly_snapshot(truck_utilization: DataFrame, truck_dim: DataFra
         "maintenance_cost", "downtime_hours", "utilization_rate")
 
 
-def driver_monthly_metrics(shipment_rows: DataFrame) -> DataFrame:
-    """Driver-month metrics rolled up from the shipments.
-
-    The fleet delivers no driver-month table, so the snapshot is built here
-    from the shipment fact: trips, miles, revenue, mean MPG, fuel, on-time
-    rate and mean idle hours per driver and month of load date.
-    """
-    return (shipment_rows.filter(F.col("load_date").isNotNull())
-            .groupBy("driver_id", F.trunc("load_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).cast("int").alias("trips_completed"),
-                 F.sum("actual_distance_miles").alias("total_miles"),
-                 F.sum("revenue").alias("total_revenue"),
-                 F.avg("average_mpg").alias("average_mpg"),
-                 F.sum("fuel_gallons_used").alias("total_fuel_gallons"),
-                 (1 - F.avg("is_sla_breached")).alias("on_time_delivery_rate"),
-                 F.avg("idle_time_hours").alias("average_idle_hours")))
-
-
 def fact_driver_monthly_snapshot(driver_metrics: DataFrame, driver_dim: DataFrame) -> DataFrame:
-    """Driver-month metrics keyed by month and driver surrogate keys."""
+    """Supplied driver-month metrics keyed by month and driver surrogate keys."""
     keys = driver_dim.select("driver_id", "driver_sk")
     return driver_metrics.join(keys, "driver_id", "left").select(
         month_key(F.col("month")).alias("month_sk"), "driver_sk", "trips_completed",

@@ -10,47 +10,44 @@ history. ``merge_shipment_batch`` instead:
    (late rows change an earlier trip's cost), and loads on re-priced routes;
 3. recomputes the shipment rows of exactly those loads from all rows landed so
    far, with the same plan as the full build;
-4. writes the new version of the fact as the previous version minus the
-   affected loads plus their recomputed rows, then records the batch as
-   committed. A committed batch is never merged again, so repeating or
-   restarting a merge leaves the table unchanged.
+4. writes only the recomputed rows and the list of affected loads, then records
+   the batch as committed. A committed batch is never merged again, so repeating
+   or restarting a merge leaves the table unchanged.
+
+A load's current rows are those of the newest batch that affected it. Every
+``compact_every`` merges the current rows are written as one table, so a read
+never looks further back than that.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from haulstar.plans import cleaning_jobs, facts
 from haulstar.sources.schemas import RAW_SCHEMAS
-from haulstar.sources.tables import write_tables
-
-SHIPMENT_SOURCES = ("loads", "trips", "delivery_events", "fuel_purchases", "safety_incidents",
-                    "routes")
-STORED_COLUMNS = ("load_id", "trip_id", "total_billed_revenue", "total_trip_cost",
-                  "net_trip_margin")
+from haulstar.sources.tables import read_or_empty, write_table, write_tables
 
+# The shipment sources in the order that the fact takes them, with their cleaning.
+_CLEANING = {
+    "loads": lambda rows: rows,
+    "trips": cleaning_jobs.clean_trips,
+    "delivery_events": cleaning_jobs.clean_delivery_events,
+    "fuel_purchases": cleaning_jobs.clean_fuel_purchases,
+    "safety_incidents": cleaning_jobs.clean_safety_incidents,
+    "routes": lambda rows: rows,
+}
+SHIPMENT_SOURCES = tuple(_CLEANING)
 
-def _committed(spark: SparkSession, store: str) -> DataFrame | None:
-    path = f"{store}/_commits"
-    if "://" not in path and not os.path.exists(path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _commits(spark: SparkSession, store: str) -> list[tuple[int, bool]]:
+    rows = read_or_empty(spark, f"{store}/_commits", "batch_id int, compacted boolean")
+    return sorted((r.batch_id, r.compacted) for r in rows.distinct().collect())
 
 
 def committed_batches(spark: SparkSession, store: str) -> list[int]:
     """IDs of the batches already merged into the stored fact (a small list)."""
-    commits = _committed(spark, store)
-    if commits is None:
-        return []
-    return sorted(r["batch_id"] for r in commits.select("batch_id").distinct().collect())
+    return [batch for batch, _ in _commits(spark, store)]
 
 
 def _landed(spark: SparkSession, store: str, table: str, up_to: int) -> DataFrame:
@@ -59,17 +56,28 @@ def _landed(spark: SparkSession, store: str, table: str, up_to: int) -> DataFram
     return rows.filter(F.col("batch_id") <= up_to).drop("batch_id")
 
 
-def stored_fact(spark: SparkSession, store: str, batches: list[int] | None = None) -> DataFrame:
+def stored_fact(spark: SparkSession, store: str) -> DataFrame:
     """The current stored shipment fact (empty before the first merge)."""
-    batches = committed_batches(spark, store) if batches is None else batches
-    if not batches:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'string' if c.endswith('_id') else 'double'}" for c in STORED_COLUMNS))
-    return spark.read.parquet(f"{store}/fact/version={batches[-1]}")
+    return _current(spark, store.rstrip("/"), _commits(spark, store.rstrip("/")))
+
+
+def _current(spark: SparkSession, store: str, commits: list[tuple[int, bool]]) -> DataFrame:
+    base = max((batch for batch, compacted in commits if compacted), default=None)
+    newer = [batch for batch, _ in commits if base is None or batch > base]
+    empty = facts.fact_shipment(facts.shipments(*(
+        clean(spark.createDataFrame([], RAW_SCHEMAS[table])) for table, clean in _CLEANING.items())))
+    rows = empty if base is None else spark.read.schema(empty.schema).parquet(f"{store}/compacted/batch_id={base}")
+    if not newer:
+        return rows
+    changed = (spark.read.schema("load_id string, batch_id int").parquet(f"{store}/affected")
+               .where(F.col("batch_id").isin(newer)).groupBy("load_id").agg(F.max("batch_id").alias("batch_id")))
+    versions = spark.read.schema(T.StructType([*empty.schema.fields, T.StructField("batch_id", T.IntegerType())]))
+    latest = versions.parquet(f"{store}/fact").where(F.col("batch_id").isin(newer)).join(changed, ["load_id", "batch_id"], "left_semi")
+    return rows.join(changed, "load_id", "left_anti").select(*rows.columns).unionByName(latest.select(*rows.columns))
 
 
 def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
-                         batch: dict[str, DataFrame]) -> DataFrame:
+                         batch: dict[str, DataFrame], compact_every: int = 20) -> DataFrame:
     """Merge one batch of raw source rows into the stored shipment fact.
 
     ``batch`` maps each of the six shipment sources to its new rows (a table
@@ -79,10 +87,9 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
     store = store.rstrip("/")
     done = committed_batches(spark, store)
     if batch_id in done:
-        return stored_fact(spark, store, done)
+        return stored_fact(spark, store)
     if done and batch_id < done[-1]:
         raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was merged")
-    previous = stored_fact(spark, store, done)
     landing = {}
     for table in SHIPMENT_SOURCES:
         rows = batch.get(table)
@@ -109,15 +116,15 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
     loads = landed["loads"].join(affected, "load_id", "left_semi")
     trips = landed["trips"].join(affected, "load_id", "left_semi")
     trip_ids = trips.select("trip_id").distinct()
-    recomputed = facts.shipments(
-        loads, cleaning_jobs.clean_trips(trips),
-        cleaning_jobs.clean_delivery_events(landed["delivery_events"].join(trip_ids, "trip_id", "left_semi")),
-        cleaning_jobs.clean_fuel_purchases(landed["fuel_purchases"].join(trip_ids, "trip_id", "left_semi")),
-        cleaning_jobs.clean_safety_incidents(landed["safety_incidents"].join(trip_ids, "trip_id", "left_semi")),
-        landed["routes"]).select(*STORED_COLUMNS)
-    kept = previous.join(affected, "load_id", "left_anti").select(*STORED_COLUMNS)
-    kept.unionByName(recomputed).write.mode("overwrite").parquet(
-        f"{store}/fact/version={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(
-        f"{store}/_commits/batch={batch_id}")
-    return stored_fact(spark, store, sorted({*done, batch_id}))
+    needed = {table: landed[table].join(trip_ids, "trip_id", "left_semi")
+              for table in ("delivery_events", "fuel_purchases", "safety_incidents")}
+    needed |= {"loads": loads, "trips": trips, "routes": landed["routes"]}
+    recomputed = facts.fact_shipment(facts.shipments(*(clean(needed[table]) for table, clean in _CLEANING.items())))
+    write_tables({f"{store}/fact/batch_id={batch_id}": recomputed, f"{store}/affected/batch_id={batch_id}": affected})
+    commits = [*_commits(spark, store), (batch_id, False)]
+    compact = sum(not compacted for _, compacted in commits) % compact_every == 0
+    if compact:
+        write_table(_current(spark, store, commits), f"{store}/compacted/batch_id={batch_id}")
+    write_table(spark.createDataFrame([(batch_id, compact)], "batch_id int, compacted boolean").coalesce(1),
+                f"{store}/_commits/batch={batch_id}")
+    return stored_fact(spark, store)

@@ -111,18 +111,9 @@ def _relationships(wh: Warehouse) -> list[tuple[str, DataFrame, str, DataFrame,
          "driver_id"),
         ("fact_truck_monthly_snapshot.truck_sk", wh.fact_truck_monthly_snapshot, "truck_sk",
          wh.dim_truck, "truck_sk"),
-    ]
-
-
-def _suite_relationships(wh: Warehouse) -> list[tuple[str, DataFrame, str, DataFrame, str]]:
-    """The relationships of the whole suite: those of ``check_relationships``
-    plus the trailer of a shipment, the day and cause key of an incident and
-    the driver key of the driver-month snapshot."""
-    incidents = wh.fact_safety_incident
-    return _relationships(wh) + [
-        ("fact_shipment.trailer_id", wh.shipment_rows, "trailer_id", wh.dim_trailer, "trailer_id"),
-        ("fact_safety_incident.incident_day", incidents, "incident_day", wh.dim_date, "full_date"),
-        ("fact_safety_incident.incident_category_sk", incidents, "incident_category_sk",
+        ("fact_shipment.trailer_id", ship, "trailer_id", wh.staged_trailers, "trailer_id"),
+        ("fact_safety_incident.incident_day", wh.fact_safety_incident, "incident_day", wh.dim_date, "full_date"),
+        ("fact_safety_incident.incident_category_sk", wh.fact_safety_incident, "incident_category_sk",
          wh.dim_incident_category, "incident_category_sk"),
         ("fact_driver_monthly_snapshot.driver_sk", wh.fact_driver_monthly_snapshot, "driver_sk",
          wh.dim_driver, "driver_sk"),
@@ -299,7 +290,7 @@ def quality_suite(wh: Warehouse) -> DataFrame:
         parts.append(count_failures(unexpected_values(df, column, allowed),
                                     f"accepted_values_{name}", table, column, "accepted_values",
                                     "rows"))
-    relationships = _suite_relationships(wh)
+    relationships = _relationships(wh)
     orphans = _orphans(relationships).groupBy("relationship").agg(
         F.sum("orphan_rows").alias("__orphans"))
     names = wh.spark.createDataFrame(
@@ -309,20 +300,18 @@ def quality_suite(wh: Warehouse) -> DataFrame:
         F.concat(F.lit("relationships_"), F.col("relationship")).alias("check_name"),
         F.lit("relationships").alias("check_type"), "table_name", "column_name",
         F.coalesce(F.col("__orphans"), F.lit(0)).cast("long").alias("failures")))
-    rules = [
-        ("driver_tenure_is_positive", "dim_driver", check_driver_tenure(wh)),
-        ("fuel_purchase_math_is_correct", "fact_fuel_purchase", check_fuel_math(wh)),
-        ("ghost_dimensions_exist", "dim_driver", check_ghost_members(wh)),
-        ("net_trip_margin_is_accurate", "fact_shipment", check_margin_identity(wh)),
-        ("positive_gallons", "fact_fuel_purchase", check_positive_gallons(wh)),
-        ("positive_safety_risk_index", "dim_driver", check_risk_index(wh)),
-        ("sla_breach_logic_is_correct", "fact_shipment", check_sla_flag(wh)),
-        ("underutilized_truck_logic", "dim_truck", check_underutilized_trucks(wh)),
-        ("unique_driver_month_snapshot", "fact_driver_monthly_snapshot",
-         check_driver_month_grain(wh)),
-        ("unique_truck_month_snapshot", "fact_truck_monthly_snapshot",
-         check_truck_month_grain(wh)),
-    ]
-    for name, table, failing in rules:
-        parts.append(count_failures(failing, name, table, None, "business_rule"))
+    rules = {
+        check_driver_tenure: "dim_driver",
+        check_risk_index: "dim_driver",
+        check_ghost_members: "dim_driver",
+        check_underutilized_trucks: "dim_truck",
+        check_margin_identity: "fact_shipment",
+        check_sla_flag: "fact_shipment",
+        check_fuel_math: "fact_fuel_purchase",
+        check_positive_gallons: "fact_fuel_purchase",
+        check_driver_month_grain: "fact_driver_monthly_snapshot",
+        check_truck_month_grain: "fact_truck_monthly_snapshot",
+    }
+    for rule, table in rules.items():
+        parts.append(count_failures(rule(wh), rule.__name__, table, None, "business_rule"))
     return _union(parts)

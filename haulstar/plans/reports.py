@@ -204,7 +204,9 @@ def truck_age_vs_maintenance(truck_dim: DataFrame, maintenance_fact: DataFrame)
               .join(spend, "truck_id", "left"))
     both = trucks.filter(F.col("truck_age_years").isNotNull()
                          & F.col("maintenance_cost").isNotNull())
-    corr = both.agg(F.corr(F.col("truck_age_years").cast("double"), "maintenance_cost")).scalar()
+    age = F.col("truck_age_years").cast("double")
+    corr = both.agg(F.try_divide(F.covar_pop(age, "maintenance_cost"),
+                                 F.stddev_pop(age) * F.stddev_pop("maintenance_cost"))).scalar()
     return trucks.select("truck_id", "truck_age_years", "maintenance_cost",
                          F.when(~F.isnan(corr), corr).alias("age_cost_correlation"))
 

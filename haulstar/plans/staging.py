@@ -83,26 +83,11 @@ def stage_trucks(trucks: DataFrame) -> DataFrame:
         "status": "Unknown", "home_terminal": "UNKNOWN"})
 
 
-def stage_trailers(trips: DataFrame) -> DataFrame:
-    """Trailers seen on cleaned trips plus the placeholder trailer.
-
-    No trailer master table is delivered, so the trailer list is derived from
-    the distinct trailer IDs of the trips; attributes the trips do not carry
-    are NULL for those rows.
-    """
-    seen = (trips.select("trailer_id")
-            .filter(F.col("trailer_id").isNotNull() & (F.col("trailer_id") != UNKNOWN_TRAILER))
-            .distinct())
-    typed = seen.select(
-        "trailer_id",
-        F.lit(None).cast("string").alias("trailer_number"),
-        F.lit(None).cast("string").alias("trailer_type"),
-        F.lit(None).cast("int").alias("length_feet"),
-        F.lit(None).cast("int").alias("model_year"),
-        F.lit(None).cast("string").alias("vin"),
-        F.lit(None).cast("date").alias("acquisition_date"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("current_location"))
+def stage_trailers(trailers: DataFrame) -> DataFrame:
+    """Typed trailers plus the placeholder trailer."""
+    typed = trailers.select(
+        "trailer_id", "trailer_number", "trailer_type", F.col("length_feet").cast("int").alias("length_feet"),
+        F.col("model_year").cast("int").alias("model_year"), "vin", "acquisition_date", "status", "current_location")
     return _with_member(typed, {
         "trailer_id": UNKNOWN_TRAILER, "trailer_number": "UNKNOWN", "trailer_type": "Unknown",
         "length_feet": 0, "model_year": 1970, "vin": "UNKNOWN", "acquisition_date": EPOCH_DAY,
@@ -135,6 +120,12 @@ def stage_truck_utilization(metrics: DataFrame) -> DataFrame:
         "maintenance_cost", "downtime_hours", "utilization_rate")
 
 
+def stage_driver_monthly_metrics(metrics: DataFrame) -> DataFrame:
+    return metrics.select(
+        "driver_id", "month", F.col("trips_completed").cast("int").alias("trips_completed"), "total_miles",
+        "total_revenue", "average_mpg", "total_fuel_gallons", "on_time_delivery_rate", "average_idle_hours")
+
+
 def stage_fuel_purchases(fuel: DataFrame) -> DataFrame:
     """Typed fuel receipts; the purchase time is cut to its day."""
     return fuel.select(

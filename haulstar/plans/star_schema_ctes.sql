@@ -11,7 +11,7 @@ c_drivers AS (
         nullif(CASE WHEN regexp_full_match(trim(date_of_birth), '\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?')
              THEN try_cast(replace(trim(date_of_birth), 'T', ' ') AS TIMESTAMP) END, TIMESTAMP '1970-01-01 00:00:00') AS date_of_birth,
         home_terminal, employment_status, cdl_class, years_experience,
-        (termination_date IS NULL OR trim(termination_date) = '') AS is_active_driver
+        (termination_date IS NULL OR termination_date = '') AS is_active_driver
     FROM drivers
 ),
 c_trips AS (

@@ -18,11 +18,11 @@ from haulstar.plans import cleaning_jobs, dimensions, facts, staging
 from haulstar.sources.tables import Sources, write_tables
 
 # Marts in build levels: each level is written (its tables concurrently) before the next, whose
-# tables are built from the stored ones. The shipment fact is a projection of the stored shipment rows.
+# tables are built from the stored ones. The shipment rows hold what reports need beside the shipment fact.
 MART_LEVELS = (
     ("dim_driver", "dim_truck", "dim_trailer", "dim_customer", "dim_facility", "dim_route",
      "dim_incident_category", "dim_date", "shipment_rows"),
-    ("fact_fuel_purchase", "fact_maintenance_event", "fact_safety_incident",
+    ("fact_shipment", "fact_fuel_purchase", "fact_maintenance_event", "fact_safety_incident",
      "fact_truck_monthly_snapshot", "fact_driver_monthly_snapshot"),
 )
 MART_TABLES = tuple(name for level in MART_LEVELS for name in level)
@@ -114,6 +114,14 @@ class Warehouse:
     def staged_events(self) -> DataFrame:
         return staging.stage_delivery_events(self.clean_events)
 
+    @cached_property
+    def staged_trailers(self) -> DataFrame:
+        return staging.stage_trailers(self.sources.trailers)
+
+    @cached_property
+    def staged_driver_months(self) -> DataFrame:
+        return staging.stage_driver_monthly_metrics(self.sources.driver_monthly_metrics)
+
     # Dimension rows without surrogate keys --------------------------------
     # Reports and checks that need attributes or natural keys only read these,
     # so no surrogate keys are numbered for them.
@@ -165,7 +173,7 @@ class Warehouse:
     @cached_property
     def dim_trailer(self) -> DataFrame:
         return self._mart_or("dim_trailer", lambda: dimensions.dim_trailer(
-            staging.stage_trailers(self.clean_trips)))
+            self.staged_trailers))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -203,7 +211,7 @@ class Warehouse:
 
     @cached_property
     def fact_shipment(self) -> DataFrame:
-        return facts.fact_shipment(self.shipment_rows)
+        return self._mart_or("fact_shipment", lambda: facts.fact_shipment(self.shipment_rows))
 
     @cached_property
     def shipment_sla_attribution(self) -> DataFrame:
@@ -232,7 +240,7 @@ class Warehouse:
     @cached_property
     def fact_driver_monthly_snapshot(self) -> DataFrame:
         return self._mart_or("fact_driver_monthly_snapshot", lambda: facts.fact_driver_monthly_snapshot(
-            facts.driver_monthly_metrics(self.shipment_rows), self.dim_driver))
+            self.staged_driver_months, self.dim_driver))
 
     # SQL access -----------------------------------------------------------
     def staged_views(self) -> dict[str, DataFrame]:
@@ -247,7 +255,8 @@ class Warehouse:
             "stg_maintenance_records": staging.stage_maintenance_records(self.clean_maintenance),
             "stg_routes": staging.stage_routes(self.routes),
             "stg_safety_incidents": staging.stage_safety_incidents(self.clean_incidents),
-            "stg_trailers": staging.stage_trailers(self.clean_trips),
+            "stg_trailers": self.staged_trailers,
+            "stg_driver_monthly_metrics": self.staged_driver_months,
             "stg_trips": staging.stage_trips(self.clean_trips),
             "stg_truck_utilization_metrics": staging.stage_truck_utilization(self.truck_utilization),
             "stg_trucks": self.staged_trucks,
@@ -255,7 +264,8 @@ class Warehouse:
 
     def register_views(self, names: tuple[str, ...] = MART_TABLES, staging_views: bool = True) -> None:
         """Publish the marts (and the staging views) as temporary views, for
-        ``spark.sql`` queries by name. Views are lazy: nothing runs until queried."""
+        ``spark.sql`` queries by name. Over raw sources, numbering the dimensions' keys runs Spark jobs at once; over
+        a stored warehouse nothing runs until a view is queried."""
         for name in names:
             getattr(self, name).createOrReplaceTempView(name)
         if staging_views:

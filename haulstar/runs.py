@@ -21,7 +21,7 @@ from haulstar.sources.tables import Sources, write_table
 # Cleaning -----------------------------------------------------------------
 
 
-def _cleaned_output(spark: SparkSession, folder: str, job: str, df: DataFrame) -> DataFrame:
+def _stored_output(spark: SparkSession, folder: str, job: str, df: DataFrame) -> DataFrame:
     out = f"{work_folder(spark, job, folder)}/table"
     write_table(df, out)
     return spark.read.parquet(out)
@@ -29,25 +29,25 @@ def _cleaned_output(spark: SparkSession, folder: str, job: str, df: DataFrame) -
 
 def clean_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned driver roster (active flag, repaired dates), stored and read back."""
-    return _cleaned_output(spark, folder, "clean_drivers",
+    return _stored_output(spark, folder, "clean_drivers",
                            cleaning_jobs.clean_drivers(Sources(spark, folder).drivers))
 
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned trips (parsed dispatch date, placeholder IDs), stored and read back."""
-    return _cleaned_output(spark, folder, "clean_trips",
+    return _stored_output(spark, folder, "clean_trips",
                            cleaning_jobs.clean_trips(Sources(spark, folder).trips))
 
 
 def clean_fuel_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned fuel receipts, stored and read back."""
-    return _cleaned_output(spark, folder, "clean_fuel_purchases",
+    return _stored_output(spark, folder, "clean_fuel_purchases",
                            cleaning_jobs.clean_fuel_purchases(Sources(spark, folder).fuel_purchases))
 
 
 def clean_delivery_events(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned delivery scans with the telematics-drop flag, stored and read back."""
-    return _cleaned_output(spark, folder, "clean_delivery_events",
+    return _stored_output(spark, folder, "clean_delivery_events",
                            cleaning_jobs.clean_delivery_events(Sources(spark, folder).delivery_events))
 
 
@@ -63,7 +63,7 @@ def clean_maintenance_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_safety_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned safety incidents with their category, stored and read back."""
-    return _cleaned_output(spark, folder, "clean_safety_incidents",
+    return _stored_output(spark, folder, "clean_safety_incidents",
                            cleaning_jobs.clean_safety_incidents(Sources(spark, folder).safety_incidents))
 
 
@@ -140,7 +140,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_shipment(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact_shipment
+    return _stored_output(spark, folder, "fact_shipment", Warehouse(spark, folder).fact_shipment)
 
 
 def shipment_sla_attribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,23 +148,23 @@ def shipment_sla_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_fuel_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact_fuel_purchase
+    return _stored_output(spark, folder, "fact_fuel_purchase", Warehouse(spark, folder).fact_fuel_purchase)
 
 
 def fact_maintenance_event(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact_maintenance_event
+    return _stored_output(spark, folder, "fact_maintenance_event", Warehouse(spark, folder).fact_maintenance_event)
 
 
 def fact_safety_incident(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact_safety_incident
+    return _stored_output(spark, folder, "fact_safety_incident", Warehouse(spark, folder).fact_safety_incident)
 
 
 def fact_truck_monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact_truck_monthly_snapshot
+    return _stored_output(spark, folder, "fact_truck_monthly_snapshot", Warehouse(spark, folder).fact_truck_monthly_snapshot)
 
 
 def fact_driver_monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact_driver_monthly_snapshot
+    return _stored_output(spark, folder, "fact_driver_monthly_snapshot", Warehouse(spark, folder).fact_driver_monthly_snapshot)
 
 
 # Measures -------------------------------------------------------------------
@@ -363,8 +363,36 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_suite(stored)
 
 
-def staged_trailers(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_trailers(Warehouse(spark, folder).clean_trips)
+def stage_trailers(spark: SparkSession, folder: str) -> DataFrame:
+    return Warehouse(spark, folder).staged_trailers
+
+
+def stage_driver_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return Warehouse(spark, folder).staged_driver_months
+
+
+def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_trips(Warehouse(spark, folder).clean_trips)
+
+
+def stage_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_loads(Warehouse(spark, folder).loads)
+
+
+def stage_fuel_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_fuel_purchases(Warehouse(spark, folder).clean_fuel)
+
+
+def stage_maintenance_records(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_maintenance_records(Warehouse(spark, folder).clean_maintenance)
+
+
+def stage_safety_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_safety_incidents(Warehouse(spark, folder).clean_incidents)
+
+
+def stage_truck_utilization_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_truck_utilization(Warehouse(spark, folder).truck_utilization)
 
 
 # Streams --------------------------------------------------------------------

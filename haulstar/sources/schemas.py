@@ -68,6 +68,18 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("maintenance_cost", D), ("downtime_hours", D), ("utilization_rate", D)),
 }
 
+# Tables that the fleet supplies beside the twelve of the cleaning run.
+SUPPLIED_SCHEMAS: dict[str, T.StructType] = {
+    "trailers": _schema(
+        ("trailer_id", S), ("trailer_number", S), ("trailer_type", S), ("length_feet", L),
+        ("model_year", L), ("vin", S), ("acquisition_date", DT), ("status", S), ("current_location", S)),
+    "driver_monthly_metrics": _schema(
+        ("driver_id", S), ("month", DT), ("trips_completed", L), ("total_miles", D),
+        ("total_revenue", D), ("average_mpg", D), ("total_fuel_gallons", D),
+        ("on_time_delivery_rate", D), ("average_idle_hours", D)),
+}
+SOURCE_SCHEMAS = RAW_SCHEMAS | SUPPLIED_SCHEMAS
+
 # Natural key of each keyed source table.
 SOURCE_KEYS: dict[str, str] = {
     "trips": "trip_id",

@@ -8,49 +8,56 @@ after a stop replaces partial output rather than adding to it.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.schemas import SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
     """A stored table's columns differ from the declared schema."""
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` in ``folder``: ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
+def file_status(spark: SparkSession, path: str):
+    """What the file system that owns ``path`` says about it, or None if nothing is there.
+
+    The driver's own disk isn't asked: a path without a scheme belongs to the cluster's default file system.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(target) if system.exists(target) else None
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``: ``<name>.parquet``, ``<name>.csv`` or ``<name>``, a file or a folder."""
     base = f"{folder.rstrip('/')}/{name}"
-    if "://" in folder:
-        return f"{base}.parquet"
     for candidate in (f"{base}.parquet", f"{base}.csv"):
-        if os.path.exists(candidate):
+        if file_status(spark, candidate) is not None:
             return candidate
     return base
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The stored table at ``path``, or no rows if nothing has been written there yet. Any other failure is raised."""
+    if file_status(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _same_shape(actual: T.StructType, declared: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [
         (f.name, f.dataType) for f in declared.fields]
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Columns of a stored Parquet table, read from its footer.
+    """Columns of a stored Parquet table, from the footers of all of its files.
 
-    A single local file is read with Arrow on the driver (no Spark job);
-    anything else uses Spark's own schema discovery.
+    Files that disagree on a column's type make the read fail. A column that only some have shows up as an extra one.
     """
-    if os.path.isfile(path):
-        try:
-            import pyarrow.parquet as pq
-            from pyspark.sql.pandas.types import from_arrow_schema
-            return from_arrow_schema(pq.read_schema(path))
-        except (ImportError, TypeError, ValueError, OSError):
-            pass
-    return spark.read.parquet(path).schema
+    return spark.read.option("mergeSchema", True).parquet(path).schema
 
 
 def read_source(spark: SparkSession, folder: str, name: str,
@@ -61,8 +68,8 @@ def read_source(spark: SparkSession, folder: str, name: str,
     declared schema and stays lazy, so filters and column pruning still reach
     the Parquet reader.
     """
-    declared = schema if schema is not None else RAW_SCHEMAS[name]
-    path = table_path(folder, name)
+    declared = schema if schema is not None else SOURCE_SCHEMAS[name]
+    path = table_path(spark, folder, name)
     if path.endswith(".csv"):
         return read_csv_source(spark, path, declared)
     stored = stored_schema(spark, path)
@@ -137,6 +144,6 @@ class Sources:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
+        if name in SOURCE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

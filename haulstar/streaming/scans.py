@@ -24,18 +24,15 @@ its handle (``available_now=False`` keeps it running for new files), and
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from haulstar.functions.timestamps import minutes_between
 from haulstar.plans.cleaning_jobs import clean_delivery_events, clean_fuel_purchases
 from haulstar.rules import RULES
 from haulstar.sources.schemas import RAW_SCHEMAS
-from haulstar.sources.tables import table_path
+from haulstar.sources.tables import file_status, read_or_empty, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str,
@@ -44,11 +41,16 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, table)
-    if path.endswith(".parquet"):
+    path = table_path(spark, folder, table)
+    status = file_status(spark, path)
+    if path.endswith(".csv"):
+        reader = reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    source = reader.csv if path.endswith(".csv") else reader.parquet
+    if status is not None and status.isFile():
         # A table stored as one file: stream the folder, keeping only that file.
-        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
-    return reader.parquet(path)
+        reader.option("pathGlobFilter", path.rsplit("/", 1)[1])
+        return source(folder)
+    return source(path)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -110,22 +112,12 @@ def _partials_writer(stream: DataFrame, out: str, keys: list[str], aggregates: l
             .option("checkpointLocation", f"{out}/_checkpoint"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if "://" not in path and not os.path.exists(path):
-        # Nothing has been written there yet.
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _combined(spark: SparkSession, out: str, keys: list[str], combine: list,
               partial_schema: str) -> DataFrame:
     """Running totals: the latest compaction plus the partial aggregates of
     the micro-batches after it."""
-    compactions = _read_or_empty(spark, f"{out}/compacted", f"{partial_schema}, upto long")
-    partials = _read_or_empty(spark, f"{out}/partials", f"{partial_schema}, batch_id long")
+    compactions = read_or_empty(spark, f"{out}/compacted", f"{partial_schema}, upto long")
+    partials = read_or_empty(spark, f"{out}/partials", f"{partial_schema}, batch_id long")
     upto = F.coalesce(compactions.agg(F.max("upto")).scalar(), F.lit(-1))
     latest = compactions.filter(F.col("upto") == upto).drop("upto")
     newer = partials.filter(F.col("batch_id") > upto).drop("batch_id")
@@ -137,8 +129,8 @@ def _compact(spark: SparkSession, out: str, keys: list[str], combine: list,
     """Fold the partial aggregates into a new compaction once more than
     ``every`` batches are uncompacted, so reading the totals stays bounded.
     Earlier compactions and partials are left in place and no longer read."""
-    compactions = _read_or_empty(spark, f"{out}/compacted", f"{partial_schema}, upto long")
-    partials = _read_or_empty(spark, f"{out}/partials", f"{partial_schema}, batch_id long")
+    compactions = read_or_empty(spark, f"{out}/compacted", f"{partial_schema}, upto long")
+    partials = read_or_empty(spark, f"{out}/partials", f"{partial_schema}, batch_id long")
     done = compactions.agg(F.max("upto")).first()[0]
     newest = partials.agg(F.max("batch_id")).first()[0]
     if newest is None or newest - (done if done is not None else -1) <= every:

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.schemas import SOURCE_SCHEMAS
 
 
 def duckdb_with_sources(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_SCHEMAS:
+    for name in SOURCE_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

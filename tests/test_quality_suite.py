@@ -46,8 +46,8 @@ def test_relationships_match_duckdb(suite, odd):
 def test_planted_faults_are_found(suite):
     # The odd sample repeats rows, so the shipment fact repeats trip IDs.
     assert suite["unique_fact_shipment_trip_id"].failures > 0
-    assert suite["fuel_purchase_math_is_correct"].failures > 0
-    assert suite["positive_gallons"].failures > 0
-    assert suite["ghost_dimensions_exist"].failures == 0
-    assert suite["sla_breach_logic_is_correct"].failures == 0
+    assert suite["check_fuel_math"].failures > 0
+    assert suite["check_positive_gallons"].failures > 0
+    assert suite["check_ghost_members"].failures == 0
+    assert suite["check_sla_flag"].failures == 0
     assert suite["not_null_dim_date_full_date"].failures == 0

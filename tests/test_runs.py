@@ -65,7 +65,8 @@ def test_plans_stay_in_the_jvm(spark, sf001, job):
 
 
 def test_shipment_plan_is_distributed_and_pruned(spark, sf001):
-    df = runs.fact_shipment(spark, sf001)
+    from haulstar.plans.warehouse import Warehouse
+    df = Warehouse(spark, sf001).fact_shipment
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     events_scan = [line for line in plan.splitlines() if "delivery_events" in line and "ReadSchema" in line]
@@ -101,24 +102,18 @@ def test_marts_are_queryable_by_name(spark, sf001):
 def test_build_warehouse_stores_marts_and_checks_them(spark, sf001):
     suite = {r.check_name: r.failures for r in runs.build_warehouse(spark, sf001).collect()}
     assert len(suite) == 117
-    assert suite["ghost_dimensions_exist"] == 0 and suite["sla_breach_logic_is_correct"] == 0
+    assert suite["check_ghost_members"] == 0 and suite["check_sla_flag"] == 0
     assert suite["unique_dim_driver_driver_sk"] == 0 and suite["not_null_dim_date_full_date"] == 0
 
 
-def test_driver_month_snapshot_rolls_up_every_dated_shipment(spark, sf001):
-    from pyspark.sql import functions as F
-    from haulstar.plans.warehouse import Warehouse
-    wh = Warehouse(spark, sf001)
+def test_driver_month_snapshot_keys_every_supplied_row(spark, sf001):
+    supplied = spark.read.parquet(f"{sf001}/driver_monthly_metrics.parquet")
+    drivers = spark.read.parquet(f"{sf001}/drivers.parquet")
     snapshot = runs.fact_driver_monthly_snapshot(spark, sf001)
-    dated = wh.shipment_rows.filter(F.col("load_date").isNotNull()).count()
-    assert snapshot.agg(F.sum("trips_completed")).first()[0] == dated
-    rates = [r[0] for r in snapshot.select("on_time_delivery_rate").collect()]
-    assert all(0.0 <= r <= 1.0 for r in rates)
+    assert snapshot.count() == supplied.count()
     # Only driver IDs without a master row lack a key.
-    from haulstar.plans import facts
-    unknown = facts.driver_monthly_metrics(wh.shipment_rows).join(
-        wh.dim_driver.select("driver_id"), "driver_id", "left_anti").count()
-    assert snapshot.filter(F.col("driver_sk").isNull()).count() == unknown
+    unknown = supplied.join(drivers, "driver_id", "left_anti").count()
+    assert snapshot.where("driver_sk IS NULL").count() == unknown
 
 
 def test_trailer_dimension_is_dense_and_holds_the_placeholder(spark, sf001):
