@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulstar.llm.shared import held, share
 from haulstar.llm.words import LOWER_ALPHANUMERIC, places, slices, split_words, window_hashes
 
 #: A fingerprint's blocks of eight bits, and the bits that may differ within the one block that finds an item.
@@ -73,7 +74,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _search(shared, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index: ItemIndex = shared.value
+        index: ItemIndex = held(shared)
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"), LOWER_ALPHANUMERIC)
@@ -124,7 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     found = None
     for k in range(passes):
         block: pd.DataFrame = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).toPandas()
-        shared = spark.sparkContext.broadcast(ItemIndex(block["item"].to_numpy(object), block["text"].tolist(), width))
+        shared = share(spark, ItemIndex(block["item"].to_numpy(object), block["text"].tolist(), width))
         part = texts.mapInArrow(_search(shared, least), f"id {kind}, item string, first_word long, n_words long, similarity double")
         found = part if found is None else found.union(part)
     return found.select(F.col("id").alias(id_column), F.col("item").cast(item_kind).alias(item_column), "first_word", "n_words", "similarity")

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulstar.llm.shared import held, share
 from haulstar.llm.words import LOWER_LETTERS, Words, characters, mixed, places, slices, split_words, sums
 
 #: Lengths of the n-grams, within a word and one space on either side; and the number of features they are hashed to.
@@ -96,10 +97,10 @@ def name_languages(docs: DataFrame, model: LanguageModel, id_columns: list[str],
     A text that is null or has no letter gets ``und`` and 0, and so does every text if nothing was learned. Of
     equally likely languages the first by name is taken. Only the text is looked at.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, priors, features = shared.value
+        languages, priors, features = held(shared)
         names = np.array([*languages, UNKNOWN], object)
         for batch in batches:
             for part in slices(batch, "__text"):

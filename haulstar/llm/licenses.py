@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.llm.license_texts import PHRASES, TEMPLATES
+from haulstar.llm.shared import held, share
 from haulstar.llm.words import LOWER_ALPHANUMERIC, hash_strings, slices, split_words, window_hashes
 
 #: The shortest run of words that counts, and how many words may lie between the runs of a span.
@@ -135,12 +136,12 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     the share ``least`` of a template (``label, first_word, n_words, covered``). Words are runs of letters and digits in
     lower case (A-Z), counted from 0. A null text has none.
     """
-    index = docs.sparkSession.sparkContext.broadcast(LicenseIndex(phrases, templates))
+    index = share(docs.sparkSession, LicenseIndex(phrases, templates))
     phrase_type = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64())]))
     span_type = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("covered", pa.float64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.value
+        known = held(index)
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"), LOWER_ALPHANUMERIC)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulstar.llm.shared import held, share
 from haulstar.llm.tokens import Encoder
 from haulstar.llm.words import slices
 from haulstar.session import checkpoint_root
@@ -105,10 +106,10 @@ def pack(pieces: DataFrame, length_column: str, capacity: int) -> DataFrame:
         if length is None or not 0 < length <= capacity:
             raise ValueError(f"a piece of length {length} doesn't fit into sequences of {capacity}")
         histogram[length] = n
-    slots = pieces.sparkSession.sparkContext.broadcast(plan(histogram))
+    slots = share(pieces.sparkSession, plan(histogram))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, first, sequence, offset = slots.value
+        length, first, sequence, offset = held(slots)
         keys = (length << 48) + first
         for batch in batches:
             n, number = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (length_column, "__number"))
@@ -131,10 +132,12 @@ def cut_documents(docs: DataFrame, encoder: Encoder, end: int, capacity: int, id
     Only documents longer than ``capacity`` are cut, so that all pieces but the first have that length. A null text is
     empty. Ids are little-endian 32-bit numbers.
     """
+    shared = share(docs.sparkSession, encoder)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, sizes = encoder.encode(part.column("text"), end)
+                ids, sizes = held(shared).encode(part.column("text"), end)
                 pieces = -(-sizes // capacity)
                 owner = np.repeat(np.arange(len(sizes)), pieces)
                 number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulstar.llm.shared import held, share
 from haulstar.llm.words import Words, characters, mixed, places, slices, split_words, sums, window_hashes
 from haulstar.session import checkpoint_root
 
@@ -135,7 +136,7 @@ def _repeated_words(words: Words) -> np.ndarray:
 def score_texts(docs: DataFrame, models: dict[str, list], id_column: str = "doc_id", text_column: str = "text",
                 language_column: str = "lang") -> DataFrame:
     """The counts behind the rules, and the log perplexity (null without words), for every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = share(docs.sparkSession, models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +155,7 @@ def score_texts(docs: DataFrame, models: dict[str, list], id_column: str = "doc_
                     used = np.zeros(len(words.distinct), bool)
                     used[words.codes[own]] = True
                     asked = used[word]
-                    logs = np.bincount(word[asked], weights=log_probabilities(shared.value[label], grams[asked]),
+                    logs = np.bincount(word[asked], weights=log_probabilities(held(shared)[label], grams[asked]),
                                        minlength=len(words.distinct)) if asked.any() else np.zeros(len(words.distinct))
                     total[own] = logs[words.codes[own]]
                 perplexity = -sums(total, words.starts) / np.maximum(chars + n, 1)
@@ -188,8 +189,9 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 .agg(F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias("q")))
     reach = F.greatest(F.lit(LEAST), spread * (F.col("q")[2] - F.col("q")[0]))
     bands = quarters.select("lang", (F.col("q")[1] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
+    # A row for each language, of which the models hold more.
     inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
-    return (scored.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+    return (scored.join(F.broadcast(bands), "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
             .withColumnRenamed("id", id_column))
 
 

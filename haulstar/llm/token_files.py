@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulstar.llm.shared import held, share
 from haulstar.llm.tokens import Encoder
 from haulstar.llm.words import slices
 
@@ -105,6 +106,8 @@ def write_token_file(docs: DataFrame, path: str, encoder: Encoder, end: int, id_
     A null text is empty, and every document ends with the id ``end``. Rows that repeat an id are written each, one
     after the other; a row without an id comes first.
     """
+    shared, vocabulary = share(docs.sparkSession, encoder), encoder.vocabulary
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         names, ids, sizes = [], [], []
@@ -112,11 +115,11 @@ def write_token_file(docs: DataFrame, path: str, encoder: Encoder, end: int, id_
         def block() -> pa.RecordBatch:
             nonlocal before
             all_ids = np.concatenate(ids)
-            symbols, rules = pack(all_ids, end, encoder.vocabulary)
+            symbols, rules = pack(all_ids, end, vocabulary)
             row = {"part": part, "start": before, "ids": pa.scalar(names, pa.list_(pa.int64())).as_py(),
-                   "sizes": np.concatenate(sizes).tolist(), "vocabulary": encoder.vocabulary, "width": symbols.dtype.itemsize,
+                   "sizes": np.concatenate(sizes).tolist(), "vocabulary": vocabulary, "width": symbols.dtype.itemsize,
                    "symbols": symbols.tobytes(), "rules": rules.tobytes(),
-                   "rule_lengths": rule_lengths(rules, encoder.vocabulary).astype(np.uint32).tobytes()}
+                   "rule_lengths": rule_lengths(rules, vocabulary).astype(np.uint32).tobytes()}
             before += len(all_ids)
             for x in (names, ids, sizes):
                 x.clear()
@@ -124,7 +127,7 @@ def write_token_file(docs: DataFrame, path: str, encoder: Encoder, end: int, id_
 
         for batch in batches:
             for piece in slices(batch, "text"):
-                found, n = encoder.encode(piece.column("text"), end)
+                found, n = held(shared).encode(piece.column("text"), end)
                 names += piece.column("id").to_pylist()
                 ids.append(found.astype(np.uint32))
                 sizes.append(n)
