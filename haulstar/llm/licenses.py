@@ -153,7 +153,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 text = np.searchsorted(words.starts, marks, "right") - 1
                 marks, text = (x[marks + LEAST_RUN <= words.starts[text + 1]] for x in (marks, text))
                 breaks = np.flatnonzero((np.diff(marks, prepend=-2 * MOST_GAP - 9) > MOST_GAP + LEAST_RUN) | (np.diff(text, prepend=-1) > 0))
-                for a, b in zip(breaks, np.append(breaks[1:], len(marks)), strict=True):
+                for a, b in zip(breaks, np.append(breaks, len(marks))[1:], strict=True):
                     row, first = int(text[a]), int(marks[a])
                     stretch = words.distinct.take(pa.array(words.codes[first:int(marks[b - 1]) + LEAST_RUN])).to_pylist()
                     at = first - int(words.starts[row])

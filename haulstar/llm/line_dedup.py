@@ -1,8 +1,8 @@
 """Removing passages of lines that other documents have too.
 
-A text's lines are grouped into chunks whose borders depend only on the lines around them: a border is where a hash
-over two neighbouring lines' hashes has a certain remainder. So a passage falls into the same chunks wherever it
-stands. Chunks of several lines that occur more than once in the corpus are compared byte by byte, and all but the
+A text's lines are grouped into chunks whose borders depend only on the lines around them: a hash rolls over the
+hashes of two neighbouring lines at a time, and a chunk begins where it is smaller than just before and just after. So
+a passage falls into the same chunks wherever it stands, of two or more lines each. Chunks of several lines that occur more than once in the corpus are compared byte by byte, and all but the
 first are removed. A single line counts as a chunk of its own if it is a passage in itself.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from haulstar.session import checkpoint_root
 
-#: One line in this many begins a chunk, on average; and the words that make a single line a passage.
-SPACING, PASSAGE_WORDS = 4, 50
+#: The words that make a single line a passage.
+PASSAGE_WORDS = 50
 
 
-def chunks(text: Column, spacing: int = SPACING, passage_words: int = PASSAGE_WORDS) -> Column:
+def chunks(text: Column, passage_words: int = PASSAGE_WORDS) -> Column:
     """The chunks of a text in order: ``text``, and ``movable`` for those that can be removed if they are repeated.
 
     Joining the texts with line ends gives the whole text again.
@@ -26,13 +26,15 @@ def chunks(text: Column, spacing: int = SPACING, passage_words: int = PASSAGE_WO
         x.alias("text"), F.xxhash64(x).alias("hash"),
         (F.length(x) - F.length(F.replace(x, F.lit(" "))) >= passage_words - 1).alias("passage")))
 
-    def opens(line: Column, k: Column, all_lines: Column) -> Column:
-        before = F.get(all_lines, k - 1)
-        rolled = F.pmod(F.xxhash64(before["hash"], line["hash"]), F.lit(spacing)) == 0
-        return (k == 0) | line["passage"] | before["passage"] | rolled
+    def opens(k: Column, all_lines: Column) -> Column:
+        def rolled(at: Column) -> Column:  # null beyond the ends
+            return F.when((at > 0) & (at < F.size(all_lines)), F.xxhash64(F.get(all_lines, at - 1)["hash"], F.get(all_lines, at)["hash"]))
+
+        least = F.coalesce(rolled(k) < rolled(k - 1), F.lit(True)) & F.coalesce(rolled(k) < rolled(k + 1), F.lit(True))
+        return (k == 0) | F.get(all_lines, k)["passage"] | F.get(all_lines, k - 1)["passage"] | least
 
     def cut(all_lines: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(all_lines) - 1), lambda k: opens(F.get(all_lines, k), k, all_lines))
+        starts = F.filter(F.sequence(F.lit(0), F.size(all_lines) - 1), lambda k: opens(k, all_lines))
         return F.transform(starts, lambda start, n: F.slice(
             all_lines, start + 1, F.coalesce(F.get(starts, n + 1), F.size(all_lines)) - start))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from haulstar.llm.shared import held, share
 from haulstar.llm.tokens import Encoder
-from haulstar.llm.words import slices
+from haulstar.llm.words import places, slices
 
 #: Ids in a block, times that pairs are replaced, and how often a pair must occur to get a symbol.
 BLOCK, ROUNDS, LEAST = 4_000_000, 4, 64
@@ -89,14 +89,18 @@ def unpack(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, vocabula
     ends = np.cumsum(sizes[symbols])
     stop = (int(ends[-1]) if len(ends) else 0) if stop is None else stop
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
-    used = symbols[first:last + 1].astype(np.int64)
+    used = symbols[first:last + 1]
     skipped = int(ends[first - 1]) if first else 0
-    while len(rules) and (big := used >= vocabulary).any():
-        grown = np.repeat(used, np.where(big, 2, 1))
+    # All rules are expanded side by side, and then each symbol takes its stretch of ids.
+    grown = np.arange(vocabulary, vocabulary + len(rules))
+    while (big := grown >= vocabulary).any():
+        pairs = rules[grown[big] - vocabulary]
+        grown = np.repeat(grown, np.where(big, 2, 1))
         at = np.flatnonzero(big) + np.arange(int(big.sum()))
-        grown[at], grown[at + 1] = rules[used[big] - vocabulary].T
-        used = grown
-    return used[start - skipped:stop - skipped]
+        grown[at], grown[at + 1] = pairs.T
+    table = np.concatenate([np.arange(vocabulary), grown])
+    at, _ = places((np.cumsum(sizes) - sizes)[used], sizes[used])
+    return table[at][start - skipped:stop - skipped]
 
 
 def write_token_file(docs: DataFrame, path: str, encoder: Encoder, end: int, id_column: str = "doc_id",
