@@ -181,9 +181,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             .mapInArrow(_sets(width), "id long, shingles binary").checkpoint())
     links = _confirmed(star, sets, percent)
     found = connected_components(links, "a", "b")
-    rest = _among_the_rest(members, sets, found, percent)
-    links = links.union(_confirmed(rest, sets, percent))
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "first")
+    groups = found.withColumnRenamed("node", "first")
+    more = _confirmed(_among_the_rest(members, sets, found, percent), sets, percent)
+    if not more.isEmpty():
+        # The few links found last join whole components.
+        ends = [found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")) for end in "ab"]
+        joined = more.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
+            F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b"))
+        merged = connected_components(joined, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("top"))
+        known = groups.union(merged.select("component", "component")).groupBy("first").agg(F.min("component").alias("component"))
+        groups = known.join(merged, "component", "left").select("first", F.coalesce("top", "component").alias("component"))
     group = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
     return (signed.select("id", "n_shingles", "print").join(firsts, "print", "left").join(groups, "first", "left")
             .select(F.col("id").alias(id_column), "n_shingles", group.alias("component_id"),
