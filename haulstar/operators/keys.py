@@ -6,13 +6,15 @@ each partition (one shuffle); the sorted result is checkpointed to the shared
 checkpoint folder, so every later read sees the same partitions even after a
 lost executor; the per-partition row counts (one small row per partition) are
 turned into starting offsets; and each row's number is its offset plus its
-position inside the partition. Rows with equal sort keys land in the same
-partition, which makes competition ranks exact as well.
+position inside the partition. Running sums work the same way, and competition
+ranks are running sums over the counts of the distinct sort keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,13 +23,43 @@ from haulstar.session import checkpoint_root
 
 _PID = "__partition"
 _MONO = "__mono"
-_ROW = "__row"
 
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
+def _in_order(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    """``df`` sorted across its partitions and checkpointed, with each row's partition and place."""
+    checkpoint_root(df.sparkSession)
+    # Without a fixed count, adaptive execution merges adjacent small range
+    # partitions; merging contiguous ranges keeps the order the numbering needs.
+    ranged = (df.repartitionByRange(partitions, *_order_columns(order)) if partitions
+              else df.repartitionByRange(*_order_columns(order)))
+    return (ranged
+            .sortWithinPartitions(*_order_columns(order))
+            .withColumn(_PID, F.spark_partition_id())
+            .withColumn(_MONO, F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+
+
+def running_sums(df: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column],
+                 partitions: int | None = None) -> DataFrame:
+    """Add a column for each of ``sums``: the total of its expression over all rows up to this one in ``order``.
+
+    Each range partition is summed on its own; the totals of the partitions before it are added.
+    """
+    ordered = _in_order(df, order, partitions)
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    totals = ordered.groupBy(_PID).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"__before_{name}") for name in sums))
+    so_far = Window.partitionBy(_PID).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ordered.select("*", *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()))
+    return summed.join(F.broadcast(offsets), _PID).select(
+        *df.columns, *((F.col(name) + F.col(f"__before_{name}")).alias(name) for name in sums))
+
+
 def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
              partitions: int | None = None, method: str = "row_number") -> DataFrame:
     """Add ``name``: 1..n in ``order`` (strings sort by bytes, NULLs last).
@@ -36,17 +68,11 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
     ``method="rank"`` gives competition ranks (ties share the lowest number,
     and the next number skips).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # Without a fixed count, adaptive execution merges adjacent small range
-    # partitions; merging contiguous ranges keeps the order the numbering needs.
-    ranged = (df.repartitionByRange(partitions, *_order_columns(order)) if partitions
-              else df.repartitionByRange(*_order_columns(order)))
-    ordered = (ranged
-               .sortWithinPartitions(*_order_columns(order))
-               .withColumn(_PID, F.spark_partition_id())
-               .withColumn(_MONO, F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    if method == "rank":
+        return _ranked(df, order, name, partitions)
+    if method != "row_number":
+        raise ValueError(f"unknown numbering method {method!r}")
+    ordered = _in_order(df, order, partitions)
     # One row per partition: bounded by the partition count, safe to broadcast.
     counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
@@ -54,59 +80,22 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
         (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"))
     position = F.col(_MONO) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    result = (ordered.join(F.broadcast(offsets), _PID)
-              .withColumn(_ROW, F.coalesce(F.col("__offset"), F.lit(0)) + position + 1))
-    if method == "rank":
-        keys = [c if isinstance(c, str) else None for c in order]
-        if any(k is None for k in keys):
-            raise ValueError("rank needs column names as its order")
-        # Equal keys share a range partition and sit next to each other in it, so
-        # each row's rank is the number of the first row of its tie group. One
-        # pass over each partition in its order finds it, without gathering a
-        # tie group by key, however large it is.
-        result = result.drop("__offset")
-        result = result.mapInPandas(_first_of_ties(keys, _ROW), result.schema)
-    elif method != "row_number":
-        raise ValueError(f"unknown numbering method {method!r}")
-    return result.withColumn(name, F.col(_ROW).cast("long")).drop(_PID, _MONO, _ROW, "__offset")
-
-
-def _first_of_ties(keys: list[str], row: str):
-    """A per-partition function replacing each row number by that of the first
-    row with equal keys.
-
-    Batches arrive in partition order; the last tie group of a batch may go on
-    in the next one, so its key and first number carry over. The function is
-    self-contained (it is shipped to the workers by value), so the workers
-    need pandas but not this package.
-    """
-    def first_of_ties(batches):
-        import pandas as pd
-
-        last_key = None
-        last_first = None
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
-                continue
-            current = pdf[keys]
-            previous = current.shift(1)
-            same = ((current == previous) | (current.isna() & previous.isna())).all(axis=1)
-            if last_key is not None:
-                head = current.iloc[0]
-                same.iloc[0] = all((pd.isna(a) and pd.isna(b)) or a == b
-                                   for a, b in zip(head, last_key))
-            else:
-                same.iloc[0] = False
-            firsts = pdf[row].where(~same)
-            if last_first is not None and same.iloc[0]:
-                firsts.iloc[0] = last_first
-            pdf[row] = firsts.ffill().astype("int64")
-            last_key = tuple(current.iloc[-1])
-            last_first = int(pdf[row].iloc[-1])
-            yield pdf
-
-    return first_of_ties
+    return (ordered.join(F.broadcast(offsets), _PID)
+            .withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + position + 1)
+            .drop(_PID, _MONO, "__offset"))
+
+
+def _ranked(df: DataFrame, keys: Sequence[Column | str], name: str, partitions: int | None) -> DataFrame:
+    """Competition ranks: distinct keys are counted and put in order, so rows that tie never meet in one task."""
+    if not all(isinstance(k, str) for k in keys):
+        raise ValueError("rank needs column names as its order")
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
+    groups = running_sums(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")), keys, {"__upto": F.col("__n")}, partitions)
+    ranks = groups.select(*(F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)),
+                          (F.col("__upto") - F.col("__n") + 1).alias(name))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)))
+    return rows.join(ranks, same).select(*df.columns, name)
 
 
 def dense_keys(df: DataFrame, natural_key: Sequence[Column | str], key_name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstar.functions.arithmetic import minus0, plus0, share
-from haulstar.operators.keys import numbered
+from haulstar.operators.keys import numbered, running_sums
 from haulstar.plans.measures import sla_compliance, with_ratios
 from haulstar.rules import RULES, UNKNOWN_DRIVER, UNKNOWN_TRUCK
 
@@ -170,15 +170,11 @@ def delay_pareto(shipment_rows: DataFrame, min_delay: float = 0.0) -> DataFrame:
     """Delayed shipments by cause, largest first, with the cumulative share."""
     counts = (shipment_rows.filter(F.col("delay_duration_minutes") > min_delay)
               .groupBy("delay_cause").agg(F.count(F.lit(1)).alias("delayed_shipments")))
-    # One row per delay cause: the causes are a small, bounded set.
-    order = Window.orderBy(F.col("delayed_shipments").desc(), F.col("delay_cause").asc_nulls_last())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    return counts.select(
-        "delay_cause", F.row_number().over(order).cast("int").alias("rank"),
-        "delayed_shipments",
-        (F.sum("delayed_shipments").over(running).cast("double")
-         / F.sum("delayed_shipments").over(everything).cast("double")).alias("cumulative_share"))
+    ranked = running_sums(counts, [F.col("delayed_shipments").desc(), F.col("delay_cause").asc_nulls_last()],
+                          {"rank": F.lit(1), "__so_far": F.col("delayed_shipments")})
+    everything = ranked.agg(F.sum("delayed_shipments")).scalar()
+    return ranked.select("delay_cause", F.col("rank").cast("int").alias("rank"), "delayed_shipments",
+                         (F.col("__so_far").cast("double") / everything.cast("double")).alias("cumulative_share"))
 
 
 def driver_ranking(shipment_rows: DataFrame, driver_dim: DataFrame) -> DataFrame:

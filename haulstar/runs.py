@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.plans import cleaning_jobs, measures, quality, reports, staging
+from haulstar.plans import cleaning_jobs, dashboard, measures, quality, reports, staging, trips
 from haulstar.plans.warehouse import Warehouse
 from haulstar.session import work_folder
 from haulstar.sources.tables import Sources, write_table
@@ -288,6 +288,27 @@ def approx_distinct_trips_by_facility_month(spark: SparkSession, folder: str) ->
     return reports.approx_distinct_trips_by_facility_month(Warehouse(spark, folder).clean_events)
 
 
+def truck_empty_miles(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return trips.truck_empty_miles(wh.clean_trips, wh.clean_events, wh.facilities)
+
+
+def double_booked_assets(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return trips.double_booked_assets(wh.clean_trips, wh.clean_events)
+
+
+def reconcile_driver_months(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return trips.reconcile_driver_months(wh.clean_trips, wh.loads, wh.sources.driver_monthly_metrics)
+
+
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema once, then compute every dashboard number from the stored tables."""
+    stored = Warehouse(spark, folder).store(work_folder(spark, "refresh_dashboard", folder))
+    return dashboard.all_visuals(stored)
+
+
 # Quality --------------------------------------------------------------------
 
 
