@@ -79,7 +79,7 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
         labels = counts.where("feature = -1").select("lang", "n").limit(most_languages + 1).toPandas().sort_values("lang")
         if len(labels) > most_languages:
             raise ValueError(f"{language_column} has more than {most_languages} values; is it a language?")
-        table = counts.where("feature >= 0").toPandas()
+        table = counts.where("feature >= 0").toArrow().to_pandas()
     finally:
         counts.unpersist()
     languages = labels["lang"].tolist()

@@ -21,6 +21,9 @@ from haulstar.llm.tokens import Encoder
 from haulstar.llm.words import slices
 from haulstar.session import checkpoint_root
 
+#: Encoding needs about 70 times a slice's size in memory.
+SLICE_BYTES = 4 << 20
+
 
 class Slots(NamedTuple):
     """Where the pieces of each length go: those numbered from ``first`` on stand at ``offset`` in the sequences from
@@ -136,7 +139,7 @@ def cut_documents(docs: DataFrame, encoder: Encoder, end: int, capacity: int, id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, sizes = held(shared).encode(part.column("text"), end)
                 pieces = -(-sizes // capacity)
                 owner = np.repeat(np.arange(len(sizes)), pieces)

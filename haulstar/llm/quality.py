@@ -27,6 +27,9 @@ ORDER = 4
 #: The bands reach this many times the middle half's width beyond the median of log perplexity, at least ``LEAST``.
 SPREAD, LEAST = 6.0, 0.12
 
+#: Counting and scoring need about 80 times a slice's size in memory.
+SLICE_BYTES = 3 << 20
+
 _SYMBOLS = r"[#*$%&|<>]"
 _BITS = np.uint64(16)
 
@@ -49,7 +52,7 @@ def count_grams(docs: DataFrame, text_column: str = "text", language_column: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 words = split_words(part.column("text"))
                 grams, word = _grams(words.distinct)
                 labels = np.array(part.column("lang").to_pylist(), object)
@@ -115,7 +118,7 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
     counts = count_grams(docs, text_column, language_column).checkpoint()
     if (n := counts.count()) > most_grams:
         raise ValueError(f"{n} different n-grams; the limit is {most_grams}")
-    table = counts.toPandas()
+    table = counts.toArrow().to_pandas()  # without an object for each row on the way
     return {str(label): kneser_ney(rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64))
             for label, rows in table.groupby("lang")}
 
@@ -140,7 +143,7 @@ def score_texts(docs: DataFrame, models: dict[str, list], id_column: str = "doc_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 words = split_words(part.column("text"))
                 size = pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64)
                 signs = pc.count_substring_regex(words.distinct, _SYMBOLS).to_numpy(zero_copy_only=False).astype(np.int64)
