@@ -3,7 +3,8 @@
 Windows of an item's size are laid over a text and given a SimHash fingerprint of their shingles. An index over
 blocks of the items' fingerprints returns every item within a Hamming radius of a window, and the shingles of both,
 weighted by how often they occur, decide. A window that shares no shingle with an item can't pass, so windows are
-laid only where a shingle of some item stands, lined up with its place in the item.
+laid only where a shingle of some item stands, lined up with its place in the item. At a text's start and end they are
+clipped, so that an item that lacks words there is compared too.
 """
 
 from __future__ import annotations
@@ -84,10 +85,12 @@ def _search(shared, least: float):
                 place = np.minimum(np.searchsorted(index.shingles, runs), len(index.shingles) - 1)
                 hits = np.flatnonzero(index.shingles[place] == runs)
                 text = np.searchsorted(words.starts, hits, "right") - 1
+                whole = hits + index.width <= words.starts[text + 1]
+                hits, text = hits[whole], text[whole]
                 spot, owner = places(index.first[place[hits]], index.many[place[hits]])
                 start, size, text = hits[owner] - index.spots[spot, 0], index.spots[spot, 1], text[owner]
-                inside = (start >= words.starts[text]) & (start + size <= words.starts[text + 1])
-                windows = np.unique(np.stack([text, start, size], axis=1)[inside], axis=0)
+                first, end = np.maximum(start, words.starts[text]), np.minimum(start + size, words.starts[text + 1])
+                windows = np.unique(np.stack([text, first, end - first], axis=1), axis=0)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
                 prints = fingerprints(runs, windows[:, 1], windows[:, 2] - index.width + 1)
                 for (k, at, n), fingerprint in zip(windows.tolist(), prints, strict=True):

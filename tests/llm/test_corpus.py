@@ -123,6 +123,17 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, odd):
     assert [r.doc_id for r in decontamination.drop_leaks(docs, items).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
+def test_leaks_that_lack_a_word_are_found_at_the_edges_of_a_text(spark):
+    item = words(9, 60).split()
+    short = {"first": item[1:], "inner": item[:30] + item[31:], "last": item[:-1]}
+    around = {"alone": ("", ""), "start": ("", words(10, 50)), "end": (words(11, 50), "")}
+    rows = [(f"{lacks} {place}", f"{before} {' '.join(left)} {after}") for lacks, left in short.items() for place, (before, after) in around.items()]
+    docs = spark.createDataFrame([*rows, ("a part", " ".join(item[:12])), ("none", words(12, 59))], "doc_id string, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {name for name, _ in rows}
+    assert all(r.first_word >= 0 and r.n_words <= 60 for r in found)
+
+
 def test_repeated_passages_go_and_first_ones_stay(spark, odd):
     passage = words(20, 60)
     several = "\n".join(words(k, 9) for k in range(30, 60))
