@@ -141,12 +141,24 @@ def test_repeated_passages_go_and_first_ones_stay(spark, odd):
                                  "doc_id long, text string")
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert left[1] == f"a b\n{passage}\nc" and left[2] == "d\ne f" and left[3] == f"g\n{several}\nh" and left[5] == "a b\nz"
-    assert len(left[4]) < len(several) / 2 and left[4].startswith("i\nj")
+    assert left[4] == "i\nj"
     joined = odd.select("text", F.array_join(F.transform(line_dedup.chunks(F.col("text")), lambda c: c["text"]), "\n").alias("again"))
     assert joined.where("NOT text <=> again").count() == 0
     assert line_dedup.drop_repeated_lines(odd).count() == odd.count()
 
 
+def test_passages_of_a_few_short_lines_go_whole(spark):
+    passage = "\n".join([words(20, 3), words(21, 30), words(22, 21), "", words(23, 4)])
+    again = "\n".join([words(24, 12)] * 20)
+    rows = [(k, "\n".join([words(100 + k, 9), words(200 + k, 20), passage, words(300 + k, 20), words(400 + k, 9)])) for k in range(8)]
+    docs = spark.createDataFrame([*rows, (8, again), (9, words(21, 30) + "\nnot the same")], "doc_id long, text string")
+    left = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, removed_column="n").collect()}
+    assert left[0].text == rows[0][1] and left[0].n == 0
+    assert all(left[k].text == text.replace(passage + "\n", "") and left[k].n == 5 for k, text in rows[1:])
+    assert left[8].text == "\n".join([words(24, 12)] * 5)  # the first passage of 50 words stays whole
+    assert left[9].n == 0
+
+
 def test_quality_counts_and_bands(spark, data_dir, odd):
     found = {r.doc_id: r for r in quality.judge_texts(odd).collect()}
     assert [found[k].n_words for k in (1, 2, 3, 4, 6)] == [0, 0, 0, 1, 80] and found[1].base_failed and not found[1].kept
