@@ -46,9 +46,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame, id_column: str = "pa
     captures can be split over tasks. A capture without a host or a time is not blocked. Repeated rows count once.
     """
     rows = captures.select(F.col(id_column).alias("id"), F.col(time_column).alias("at"), host(F.col(url_column)).alias("host"))
-    last = F.greatest(F.year("valid_from"), F.coalesce(F.year("valid_to"), F.year(F.current_date())))
-    held = (validity_intervals(changes)
-            .withColumn("year", F.explode(F.sequence(F.year("valid_from"), last))))
+    # A row for each year that captures are from, whatever today's date is.
+    years = rows.where("at IS NOT NULL").select(F.year("at").alias("year")).distinct()
+    held = validity_intervals(changes).join(F.broadcast(years), F.col("year").between(
+        F.year("valid_from"), F.coalesce(F.year("valid_to"), F.col("year"))))
     asked = rows.where("host IS NOT NULL AND at IS NOT NULL").select(
         "id", "at", "host", F.year("at").alias("year"), F.explode(domains(F.col("host"))).alias("domain"))
     hits = (asked.join(held, ["domain", "year"])

@@ -226,3 +226,9 @@ def test_captures_meet_the_entries_of_their_day(spark):
     captures = spark.createDataFrame(seen, "page_id long, url string, fetched_at string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
     found = {r.page_id: r.lists for r in url_filters.judge_captures(captures, changes).collect()}
     assert found == {1: ["worse"], 2: ["bad", "worse"], 3: [], 4: ["bad"], 5: [], 6: [], 7: []}
+
+
+def test_entries_hold_for_captures_of_any_later_year(spark):
+    changes = spark.sql("SELECT 'bad' list_name, 'x.org' domain, TIMESTAMP'2022-03-01' changed_at, true listed")
+    captures = spark.sql("SELECT * FROM VALUES (1, 'http://x.org', TIMESTAMP'2999-01-01'), (2, 'http://x.org', TIMESTAMP'2021-01-01') AS t(page_id, url, fetched_at)")
+    assert {r.page_id: r.lists for r in url_filters.judge_captures(captures, changes).collect()} == {1: ["bad"], 2: []}
