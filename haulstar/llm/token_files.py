@@ -22,8 +22,8 @@ from haulstar.llm.shared import held, share
 from haulstar.llm.tokens import Encoder
 from haulstar.llm.words import places, slices
 
-#: Ids in a block, times that pairs are replaced, and how often a pair must occur to get a symbol.
-BLOCK, ROUNDS, LEAST = 4_000_000, 4, 64
+#: Ids in a block, and how often a pair must occur to get a symbol.
+BLOCK, LEAST = 4_000_000, 64
 _TABLE = 20  # bits of a slot's number in the table that counts pairs
 
 
@@ -31,7 +31,8 @@ def _frequent(pairs: np.ndarray, allowed: np.ndarray, room: int) -> tuple[np.nda
     """The most frequent pairs, where they stand, and the number of the pair at each of those places.
 
     Pairs are counted in a table with one pair for each slot: that which was written last, so most likely the most
-    frequent one. Its count is exact. A pair that loses its slot can win it in a later round.
+    frequent one. Its count is exact. A pair that loses its slot can win it in a later round; if no pair in the table is
+    frequent, all pairs are counted.
     """
     slot = (pairs * pairs.dtype.type(0x9E3779B1)) >> pairs.dtype.type(pairs.dtype.itemsize * 8 - _TABLE)
     held = np.zeros(1 << _TABLE, pairs.dtype)
@@ -40,25 +41,31 @@ def _frequent(pairs: np.ndarray, allowed: np.ndarray, room: int) -> tuple[np.nda
     slot = slot[at]
     times = np.bincount(slot, minlength=1 << _TABLE)
     best = np.flatnonzero(times >= LEAST)
+    if not len(best):
+        at = np.flatnonzero(allowed)
+        held, slot, times = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        best = np.flatnonzero(times >= LEAST)
     best = best[np.argsort(-times[best], kind="stable")[:room]]
-    number = np.full(1 << _TABLE, -1, np.int32)
+    number = np.full(len(held), -1, np.int32)
     number[best] = np.arange(len(best))
     found = number[slot]
     return held[best], at[found >= 0], found[found >= 0]
 
 
 def pack(ids: np.ndarray, end: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """``symbols, rules``: symbol ``vocabulary + k`` stands for the two symbols of rule k."""
+    """``symbols, rules``: symbol ``vocabulary + k`` stands for the two symbols of rule k.
+
+    Rounds go on until no pair is frequent or no symbol is left. Each takes up to a quarter of the symbols that are left,
+    so that some remain for pairs of new symbols.
+    """
     kind, wide = (np.uint16, np.uint32) if vocabulary <= 60_000 else (np.uint32, np.uint64)
     bits = wide(8 * np.dtype(kind).itemsize)
     symbols, rules, most = ids.astype(kind), [], min(np.iinfo(kind).max + 1 - vocabulary, 1 << 20)
     made = 0
-    for k in range(ROUNDS):
-        if len(symbols) < 2 or made == most:
-            break
+    while len(symbols) > 1 and made < most:
         pairs = (symbols[:-1].astype(wide) << bits) | symbols[1:]
         allowed = (symbols[:-1] != end) & (symbols[1:] != end)
-        found, hits, rule = _frequent(pairs, allowed, (most - made) // (ROUNDS - k))
+        found, hits, rule = _frequent(pairs, allowed, max((most - made) // 4, min(most - made, 256)))
         if not len(found):
             break
         # Of pairs that overlap, every second one is replaced, counted from the start of their run.
