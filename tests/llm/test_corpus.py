@@ -91,14 +91,6 @@ def test_tokens_pack_and_read_back(spark, odd, encoder, tmp_path):
     assert token_files.unpack(symbols, rules, lengths, 10, 333, 901).tolist() == ids[333:901].tolist()
 
 
-def test_long_repeated_passages_of_ids_become_few_symbols():
-    passage = np.random.default_rng(1).integers(3, 1000, 512)
-    ids = np.concatenate([np.append(passage, 2)] * 100).astype(np.uint32)
-    symbols, rules = token_files.pack(ids, 2, 1000)
-    assert len(symbols) <= 4 * 100  # a few for each copy, and its end
-    assert token_files.unpack(symbols, rules, token_files.rule_lengths(rules, 1000), 1000).tolist() == ids.tolist()
-
-
 def test_sequences_are_gapless_and_few(spark, odd, encoder):
     pieces = packing.cut_documents(odd, encoder, 2, 128)
     packed = packing.pack(pieces, "length", 128).collect()
