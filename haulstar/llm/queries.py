@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.llm import decontamination, language_id, licenses, line_dedup, near_duplicates, packing, quality, token_files
+from haulstar.llm import decontamination, language_id, licenses, line_dedup, near_duplicates, packing, quality, token_alignment, token_files
 from haulstar.llm.tokens import Encoder
 from haulstar.session import checkpoint_root
 
@@ -83,6 +83,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.name_languages(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in each document."""
+    files = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        _table(spark, folder, "documents"), token_alignment.ByteLevelTokens(os.path.join(files, "byte_bpe_50k.json")),
+        token_alignment.PieceTokens(os.path.join(files, "piece_bpe_32k.model")))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's pieces in training sequences, with a checksum of each piece's ids."""
     return pack_documents(_table(spark, folder, "documents"))

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 
 from haulstar.llm.words import places
 
-#: White space that byte-level tokenizers keep together: next to a space, it is no place to cut a text.
+#: White space that tokenizers keep together: next to a space, it is no place to cut a text.
 _SPACE = r"[\t\n\v\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_UNCUT = f"^ | $| {_SPACE}|{_SPACE} "
+UNCUT = f"^ | $| {_SPACE}|{_SPACE} "
 
 
 class Encoder:
@@ -86,7 +86,7 @@ class Encoder:
         """All ids, with ``end`` after each text, and the number of ids of each. A null text is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = (np.ones(len(texts), bool) if not self._cuts else
-                 pc.match_substring_regex(texts, _UNCUT).to_numpy(zero_copy_only=False).astype(bool))
+                 pc.match_substring_regex(texts, UNCUT).to_numpy(zero_copy_only=False).astype(bool))
         lists = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         n = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         values = lists.flatten()
