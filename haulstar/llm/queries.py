@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.llm import decontamination, language_id, licenses, line_dedup, near_duplicates, packing, quality, token_alignment, token_files
+from haulstar.llm import decontamination, language_id, licenses, line_dedup, near_duplicates, packing, quality, repeated_bytes, token_alignment, token_files
 from haulstar.llm.tokens import Encoder
 from haulstar.session import checkpoint_root
 
@@ -91,6 +91,12 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
         token_alignment.PieceTokens(os.path.join(files, "piece_bpe_32k.model")))
 
 
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a digest of what is left."""
+    left = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's pieces in training sequences, with a checksum of each piece's ids."""
     return pack_documents(_table(spark, folder, "documents"))
