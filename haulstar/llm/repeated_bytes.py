@@ -22,18 +22,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from haulstar.llm.words import mixed, places, slices, sums
 from haulstar.session import checkpoint_root
 
 #: Bytes of an anchor.
-GRAM = 48
+GRAM = 40
 
-#: Different snippets of one anchor in a shard, and the bytes of snippets that a task sorts at once.
-SNIPPETS, SHARD_BYTES = 20_000, 4 << 20
+#: Different snippets of one anchor in a shard, and the bytes of snippets sorted at once: more would not fit a core's cache.
+SNIPPETS, SHARD_BYTES = 20_000, 1 << 19
 
-#: Texts are hashed in slices of this many bytes; each byte takes about 100 in memory.
-SLICE_BYTES = 2 << 20
+#: Texts are hashed in slices of this many bytes, for the same reason.
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
 
@@ -230,16 +231,30 @@ def _merged(shards: pa.Table) -> pa.Table:
     return pa.table({"anchor": pa.array(np.full(len(at), shards.column("anchor")[0].as_py())), "print": pa.array(prints), "first": place, "last": place})
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, for their way to other tasks."""
+    pack = ZstdCompressor().compress
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            texts = [pack(t.as_buffer()) for t in part.column("text")]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "owner", "mark")), pa.array(texts, pa.binary())], ["id", "owner", "mark", "packed"])
+
+
+def _unpacked(column: pa.Array) -> list[bytes]:
+    unpack = ZstdDecompressor().decompress
+    return [unpack(t.as_buffer()) for t in column]
+
+
 def _cut_snippets(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            for part in slices(batch, "packed", SLICE_BYTES):
                 wanted = part.column("wanted")
                 text = pc.list_parent_indices(wanted).to_pylist()
                 fields = wanted.flatten()
                 names = [f.name for f in fields.type]
                 columns = dict(zip(names, fields.flatten(), strict=True))
-                data = [t.encode() for t in part.column("text").to_pylist()]
+                data = _unpacked(part.column("packed"))
                 cut = [data[t][s:s + n + length - 1] for t, s, n in zip(text, columns["start"].to_pylist(), columns["strings"].to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*(columns[c] for c in ("anchor", "part", "parts", "print", "n")), pa.array(cut, pa.binary())],
                                                  ["anchor", "part", "parts", "print", "n", "snippet"])
@@ -248,8 +263,8 @@ def _cut_snippets(length: int):
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", SLICE_BYTES):
-            data, starts = _bytes(pc.fill_null(part.column("text"), ""))
+        for part in slices(batch, "packed", SLICE_BYTES):
+            data, starts = _bytes(pa.array(_unpacked(part.column("packed")), pa.large_binary()))
             spans = part.column("spans")
             found = spans.flatten()
             offset = starts[pc.list_parent_indices(spans).to_numpy()]
@@ -278,19 +293,22 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    kind = docs.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     # Rows are known by the hashes of their id and text: rows that agree on both have the same result.
     key = ["owner", "mark"]
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column).alias("owner"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    found = texts.select(*key, "text").mapInArrow(
-        _snippets(length), "owner long, mark long, start long, strings long, anchors long, anchor long, print long").checkpoint()
-    kinds = found.groupBy("anchor", "print").agg(F.count("*").alias("n"), F.sum("anchors").alias("anchors"),
-                                                 *(F.first(c).alias(c) for c in (*key, "start", "strings")))
-    several = (kinds.groupBy("anchor").agg(F.sum("anchors").alias("times"), F.ceil(F.count("*") / snippets).cast("int").alias("parts"))
-               .where("times > 1").select("anchor", "parts"))
-    wanted = kinds.join(several, "anchor").select(*key, F.struct(
+    snippets_ = texts.select(*key, "text").mapInArrow(
+        _snippets(length), "owner long, mark long, start long, strings long, anchors long, anchor long, print long")
+    # Hashing the texts twice costs less than storing all of their snippets.
+    several = snippets_.groupBy("anchor").agg(F.sum("anchors").alias("times")).where("times > 1").select("anchor")
+    found = snippets_.drop("anchors").join(several, "anchor").checkpoint()
+    kinds = found.groupBy("anchor", "print").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in (*key, "start", "strings")))
+    parts = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / snippets).cast("int").alias("parts"))
+    wanted = kinds.join(parts, "anchor").select(*key, F.struct(
         "anchor", F.pmod("print", F.col("parts").cast("long")).cast("int").alias("part"), "parts", "print", "n", "start", "strings").alias("w"))
-    shards = (texts.select(*key, "text").join(wanted.groupBy(*key).agg(F.collect_list("w").alias("wanted")), key)
+    packed = texts.mapInArrow(_packed, f"id {kind}, owner long, mark long, packed binary")
+    shards = (packed.select(*key, "packed").join(wanted.groupBy(*key).agg(F.collect_list("w").alias("wanted")), key)
               .mapInArrow(_cut_snippets(length), "anchor long, part int, parts int, print long, n long, snippet binary")
               .repartition("anchor", "part").sortWithinPartitions("anchor", "part"))
     judged = shards.mapInArrow(_judged(length), _VERDICT).checkpoint()
@@ -298,6 +316,5 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     repeated = judged.where("range IS NULL").select("anchor", "print", "first", "last").union(merged)
     spans = (found.join(repeated, ["anchor", "print"]).groupBy(*key)
              .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))).alias("spans")))
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (texts.join(spans, key, "left").select("id", "text", F.coalesce("spans", F.array().cast("array<struct<begin: long, end: long>>")).alias("spans"))
+    return (packed.join(spans, key, "left").select("id", "packed", F.coalesce("spans", F.array().cast("array<struct<begin: long, end: long>>")).alias("spans"))
             .mapInArrow(_remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column))

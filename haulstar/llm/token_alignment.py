@@ -30,6 +30,9 @@ from haulstar.llm.tokens import UNCUT
 from haulstar.llm.words import places, slices, sums
 from haulstar.session import checkpoint_root
 
+#: Texts are aligned in slices of about this many bytes, which bounds the memory of a task.
+SLICE_BYTES = 1 << 20
+
 #: Id pairs whose counts every worker gets; the counts of all others are joined.
 KNOWN_PAIRS = 500_000
 
@@ -264,12 +267,12 @@ def align_tokenizers(docs: DataFrame, a: ByteLevelTokens, b: PieceTokens, id_col
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield _aligned_rows(shared, part)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "pairs"):
+            for part in slices(batch, "pairs", SLICE_BYTES):
                 pairs, n = np.unique(_numbers(part.column("pairs"), pair_kind)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -285,7 +288,7 @@ def align_tokenizers(docs: DataFrame, a: ByteLevelTokens, b: PieceTokens, id_col
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, best = held(known)
         for batch in batches:
-            for part in slices(batch, "pairs"):
+            for part in slices(batch, "pairs", SLICE_BYTES):
                 pairs, sizes = _numbers(part.column("pairs"), pair_kind)
                 times, _ = _numbers(part.column("times"), np.uint32)
                 starts = np.concatenate([[0], np.cumsum(sizes)])
