@@ -150,8 +150,8 @@ class Aligner:
     def _start(self) -> None:
         self._a_bytes, self._b_bytes = self.a.load(), self.b.load()
         self._a_sizes, self._b_sizes = (np.array([len(x) for x in t]) for t in (self._a_bytes, self._b_bytes))
-        # No piece with a space inside or at its end, or texts can't be cut at spaces.
-        self._cuts = not any(b" " in x.lstrip(b" ") for x in self._a_bytes + self._b_bytes)
+        # With a token that holds a space behind a letter, texts can't be cut at spaces.
+        self._cuts = not any(" " in x.decode(errors="replace").lstrip() for x in self._a_bytes + self._b_bytes)
         self._forget()
 
     def _forget(self) -> None:
