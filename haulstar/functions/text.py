@@ -50,11 +50,11 @@ def _whole_word(words: Sequence[str]) -> str:
     return f"(?<![a-z])(?:{_alternation(words)})(?![a-z])"
 
 
-def _capitalized(word: Column) -> Column:
+def capitalized(word: Column) -> Column:
     return F.concat(F.upper(F.substring(word, 1, 1)), F.substring(word, 2, 1 << 30))
 
 
-def _last(words: Column) -> Column:
+def last_word(words: Column) -> Column:
     return F.when(F.size(words) > 0, F.element_at(words, -1))
 
 
@@ -79,13 +79,13 @@ def safety_category(text: Column,
     has_trigger = lowered.rlike(f"(?s){_whole_word(triggers)}.*[a-z]")
     up_to_char = F.regexp_extract(after_trigger, f"(?s)^([^{stop_chars}]*)", 1)
     phrase = F.regexp_replace(up_to_char, f"(?s){_whole_word(stop_words)}.*$", "")
-    phrase_word = _last(F.regexp_extract_all(phrase, F.lit(WORD), 0))
-    fallback_word = _last(F.filter(F.regexp_extract_all(lowered, F.lit(WORD), 0),
+    phrase_word = last_word(F.regexp_extract_all(phrase, F.lit(WORD), 0))
+    fallback_word = last_word(F.filter(F.regexp_extract_all(lowered, F.lit(WORD), 0),
                                    lambda w: w != F.lit(generic_word)))
     word = F.coalesce(F.when(has_trigger, phrase_word), fallback_word)
     return (F.when(text.isNull(), F.lit(MISSING_TEXT))
             .when(word.isNull(), F.lit(SAFETY_NO_WORD))
-            .otherwise(F.concat(_capitalized(word), F.lit(SAFETY_SUFFIX))))
+            .otherwise(F.concat(capitalized(word), F.lit(SAFETY_SUFFIX))))
 
 
 def maintenance_category(text: Column,
@@ -102,10 +102,10 @@ def maintenance_category(text: Column,
     generic = F.array(*[F.lit(w) for w in generic_words])
     kept = F.filter(words, lambda w: ~F.array_contains(dropped, w))
     specific = F.filter(kept, lambda w: ~F.array_contains(generic, w))
-    word = F.coalesce(_last(specific), _last(kept))
+    word = F.coalesce(last_word(specific), last_word(kept))
     return (F.when(text.isNull(), F.lit(MISSING_TEXT))
             .when(word.isNull(), F.lit(MAINTENANCE_NO_WORD))
-            .otherwise(_capitalized(word)))
+            .otherwise(capitalized(word)))
 
 
 def categorize(text: Column, context: str) -> Column:

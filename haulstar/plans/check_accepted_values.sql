@@ -8,5 +8,5 @@ SELECT * FROM (
     UNION ALL SELECT 'dim_incident_category.injury_flag', CAST(injury_flag AS VARCHAR), count(*) FROM d_incident_category WHERE injury_flag NOT IN (0, 1) GROUP BY 2
     UNION ALL SELECT 'dim_incident_category.is_preventable', CAST(is_preventable AS VARCHAR), count(*) FROM d_incident_category WHERE is_preventable NOT IN (0, 1) GROUP BY 2
     UNION ALL SELECT 'dim_date.is_weekend', CAST(is_weekend AS VARCHAR), count(*) FROM d_date WHERE is_weekend NOT IN (0, 1) GROUP BY 2
-    UNION ALL SELECT 'fact_shipment.is_sla_breached', CAST(is_sla_breached AS VARCHAR), count(*) FROM ship WHERE is_sla_breached NOT IN (0, 1) GROUP BY 2
+    UNION ALL SELECT 'shipment_sla_attribution.is_sla_breached', CAST(is_sla_breached AS VARCHAR), count(*) FROM ship WHERE is_sla_breached NOT IN (0, 1) GROUP BY 2
 )

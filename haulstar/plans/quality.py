@@ -75,7 +75,7 @@ def _accepted_sets(wh: Warehouse) -> list[tuple[str, DataFrame, str, list]]:
         ("dim_incident_category.injury_flag", wh.incident_category_rows, "injury_flag", [0, 1]),
         ("dim_incident_category.is_preventable", wh.incident_category_rows, "is_preventable", [0, 1]),
         ("dim_date.is_weekend", wh.dim_date, "is_weekend", [0, 1]),
-        ("fact_shipment.is_sla_breached", wh.shipment_sla_attribution, "is_sla_breached", [0, 1]),
+        ("shipment_sla_attribution.is_sla_breached", wh.shipment_sla_attribution, "is_sla_breached", [0, 1]),
     ]
 
 

@@ -137,8 +137,8 @@ def stage_fuel_purchases(fuel: DataFrame) -> DataFrame:
 def stage_loads(loads: DataFrame) -> DataFrame:
     return loads.select(
         "load_id", "customer_id", "route_id", F.col("load_date").cast("date").alias("load_date"),
-        "load_type", "weight_lbs", F.col("pieces").cast("int").alias("pieces"), "revenue",
-        "fuel_surcharge", "accessorial_charges", "load_status", "booking_type")
+        "load_type", "booking_type", "load_status", "weight_lbs", F.col("pieces").cast("int").alias("pieces"),
+        "revenue", "fuel_surcharge", "accessorial_charges")
 
 
 def stage_maintenance_records(records: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def stage_maintenance_records(records: DataFrame) -> DataFrame:
     return records.select(
         "maintenance_id", "truck_id", F.col("maintenance_date").cast("date").alias("maintenance_date"),
         "maintenance_type", "odometer_reading", "labor_hours", "labor_cost", "parts_cost",
-        "total_cost", "facility_location", "downtime_hours", "service_description", "delay_reason")
+        "total_cost", "downtime_hours", "facility_location", "service_description", "delay_reason")
 
 
 def stage_safety_incidents(incidents: DataFrame) -> DataFrame:

@@ -87,6 +87,19 @@ def categorize_maintenance_text(spark: SparkSession, folder: str) -> DataFrame:
                         maintenance_category(F.col("service_description")).alias("delay_reason"))
 
 
+def categorize_text_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Category of each distinct incident and repair description, from its words' parts of speech and roles."""
+    from haulstar.functions.tagging import categorize_by_labels, read_model
+    sources = Sources(spark, folder)
+    model = read_model(sources.tagger_words, sources.tagger_pairs)
+    parts = []
+    for context, rows, column in (("safety", sources.safety_incidents, "description"),
+                                  ("maintenance", sources.maintenance_records, "service_description")):
+        texts = rows.select(F.lit(context).alias("context"), F.col(column).alias("text")).distinct()
+        parts.append(categorize_by_labels(texts, model, "text", context).select("context", "text", "category", "labelled_words"))
+    return parts[0].unionAll(parts[1])
+
+
 # Staging and dimensions ---------------------------------------------------
 
 

@@ -77,6 +77,8 @@ SUPPLIED_SCHEMAS: dict[str, T.StructType] = {
         ("driver_id", S), ("month", DT), ("trips_completed", L), ("total_miles", D),
         ("total_revenue", D), ("average_mpg", D), ("total_fuel_gallons", D),
         ("on_time_delivery_rate", D), ("average_idle_hours", D)),
+    "tagger_words": _schema(("word", S), ("label", S), ("lemma", S), ("weight", L)),
+    "tagger_pairs": _schema(("label", S), ("next_label", S), ("weight", L)),
 }
 SOURCE_SCHEMAS = RAW_SCHEMAS | SUPPLIED_SCHEMAS
 
