@@ -9,11 +9,13 @@ business rules of the marts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.operators.checks import count_failures, stacked_orphan_keys, unexpected_values
-from haulstar.plans.warehouse import Warehouse
+from haulstar.plans.warehouse import MART_TABLES, Warehouse
 from haulstar.rules import (HIGH_RISK_TIER, NORMAL_TIER, RULES, UNKNOWN_DRIVER, UNKNOWN_TRUCK)
 from haulstar.sources.schemas import SOURCE_KEYS
 
@@ -66,25 +68,25 @@ def check_source_not_null(wh: Warehouse) -> DataFrame:
     return _union(parts)
 
 
-def _accepted_sets(wh: Warehouse) -> list[tuple[str, DataFrame, str, list]]:
-    return [
-        ("dim_truck.is_underutilized_asset", wh.truck_rows, "is_underutilized_asset", [0, 1]),
-        ("dim_customer.concentration_risk_tier", wh.customer_rows, "concentration_risk_tier",
-         [HIGH_RISK_TIER, NORMAL_TIER]),
-        ("dim_incident_category.at_fault_flag", wh.incident_category_rows, "at_fault_flag", [0, 1]),
-        ("dim_incident_category.injury_flag", wh.incident_category_rows, "injury_flag", [0, 1]),
-        ("dim_incident_category.is_preventable", wh.incident_category_rows, "is_preventable", [0, 1]),
-        ("dim_date.is_weekend", wh.dim_date, "is_weekend", [0, 1]),
-        ("shipment_sla_attribution.is_sla_breached", wh.shipment_sla_attribution, "is_sla_breached", [0, 1]),
-    ]
+# Name, mart that holds the column, column, and the values that it may take.
+ACCEPTED_VALUES = (
+    ("dim_truck.is_underutilized_asset", "dim_truck", "is_underutilized_asset", [0, 1]),
+    ("dim_customer.concentration_risk_tier", "dim_customer", "concentration_risk_tier", [HIGH_RISK_TIER, NORMAL_TIER]),
+    ("dim_incident_category.at_fault_flag", "dim_incident_category", "at_fault_flag", [0, 1]),
+    ("dim_incident_category.injury_flag", "dim_incident_category", "injury_flag", [0, 1]),
+    ("dim_incident_category.is_preventable", "dim_incident_category", "is_preventable", [0, 1]),
+    ("dim_date.is_weekend", "dim_date", "is_weekend", [0, 1]),
+    ("shipment_sla_attribution.is_sla_breached", "shipment_rows", "is_sla_breached", [0, 1]),
+)
 
 
 def check_accepted_values(wh: Warehouse) -> DataFrame:
     """Flag and tier values outside their allowed sets, with their row counts."""
-    parts = [unexpected_values(df, column, allowed).select(
-        F.lit(name).alias("column_name"), F.col(column).cast("string").alias("value"),
-        F.col("rows").cast("long"))
-        for name, df, column, allowed in _accepted_sets(wh)]
+    # Rows without surrogate keys do, where they exist.
+    unkeyed = {"dim_truck": "truck_rows", "dim_customer": "customer_rows", "dim_incident_category": "incident_category_rows"}
+    parts = [unexpected_values(getattr(wh, unkeyed.get(mart, mart)), column, allowed).select(
+        F.lit(name).alias("column_name"), F.col(column).cast("string").alias("value"), F.col("rows").cast("long"))
+        for name, mart, column, allowed in ACCEPTED_VALUES]
     return _union(parts)
 
 
@@ -138,6 +140,43 @@ def check_relationships(wh: Warehouse) -> DataFrame:
     return _orphans(_relationships(wh))
 
 
+def _off(value: Column, expected: Column, tolerance: float) -> Column:
+    return F.abs(value - expected) > tolerance
+
+
+def wrong_total(tolerance: float = RULES.money_tolerance) -> Column:
+    return _off(F.col("total_cost"), F.col("gallons") * F.col("price_per_gallon"), tolerance)
+
+
+def wrong_margin(tolerance: float = RULES.money_tolerance) -> Column:
+    return _off(F.col("net_trip_margin"), F.col("total_billed_revenue") - F.col("total_trip_cost"), tolerance)
+
+
+def wrong_breach_flag(limit: float = RULES.sla_limit_minutes) -> Column:
+    late, flag = F.col("delay_duration_minutes") > limit, F.col("is_sla_breached")
+    return (late & (flag == 0)) | (~late & (flag == 1))
+
+
+def flagged_but_not_ready(ready_status: str = RULES.ready_status) -> Column:
+    return (F.col("is_underutilized_asset") == 1) & F.coalesce(F.col("status") != ready_status, F.lit(True))
+
+
+def no_gallons() -> Column:
+    return F.coalesce(F.col("gallons"), F.lit(0.0)) <= 0
+
+
+# Rules on single rows: the mart that is read, the table that the rule is about, and the condition of a failure.
+ROW_RULES: dict[str, tuple[str, str, Callable[[], Column]]] = {
+    "check_driver_tenure": ("dim_driver", "dim_driver", lambda: F.col("driver_tenure_days") < 0),
+    "check_risk_index": ("dim_driver", "dim_driver", lambda: F.col("driver_safety_risk_index") < 0),
+    "check_underutilized_trucks": ("dim_truck", "dim_truck", flagged_but_not_ready),
+    "check_margin_identity": ("fact_shipment", "fact_shipment", wrong_margin),
+    "check_sla_flag": ("shipment_rows", "fact_shipment", wrong_breach_flag),
+    "check_fuel_math": ("fact_fuel_purchase", "fact_fuel_purchase", wrong_total),
+    "check_positive_gallons": ("fact_fuel_purchase", "fact_fuel_purchase", no_gallons),
+}
+
+
 def check_driver_tenure(wh: Warehouse) -> DataFrame:
     """Drivers with negative tenure (hired after the last dispatch or after leaving)."""
     return wh.driver_rows.filter(F.col("driver_tenure_days") < 0).select(
@@ -146,8 +185,7 @@ def check_driver_tenure(wh: Warehouse) -> DataFrame:
 
 def check_fuel_math(wh: Warehouse, tolerance: float = RULES.money_tolerance) -> DataFrame:
     """Fuel receipts whose total differs from gallons times price by more than the tolerance."""
-    off = F.abs(F.col("total_cost") - F.col("gallons") * F.col("price_per_gallon")) > tolerance
-    return wh.fact_fuel_purchase.filter(off).select(
+    return wh.fact_fuel_purchase.filter(wrong_total(tolerance)).select(
         "fuel_purchase_id", "gallons", "price_per_gallon", "total_cost")
 
 
@@ -163,15 +201,12 @@ def check_ghost_members(wh: Warehouse) -> DataFrame:
 
 def check_margin_identity(wh: Warehouse, tolerance: float = RULES.money_tolerance) -> DataFrame:
     """Shipments whose margin is not billed revenue minus trip cost within the tolerance."""
-    off = F.abs(F.col("net_trip_margin")
-                - (F.col("total_billed_revenue") - F.col("total_trip_cost"))) > tolerance
-    return wh.fact_shipment.filter(off).select("load_id", "trip_id", "net_trip_margin")
+    return wh.fact_shipment.filter(wrong_margin(tolerance)).select("load_id", "trip_id", "net_trip_margin")
 
 
 def check_positive_gallons(wh: Warehouse) -> DataFrame:
     """Fuel receipts with zero, negative or missing gallons."""
-    return wh.fact_fuel_purchase.filter(F.coalesce(F.col("gallons"), F.lit(0.0)) <= 0).select(
-        "fuel_purchase_id", "gallons")
+    return wh.fact_fuel_purchase.filter(no_gallons()).select("fuel_purchase_id", "gallons")
 
 
 def check_risk_index(wh: Warehouse) -> DataFrame:
@@ -182,17 +217,13 @@ def check_risk_index(wh: Warehouse) -> DataFrame:
 
 def check_sla_flag(wh: Warehouse, limit: float = RULES.sla_limit_minutes) -> DataFrame:
     """Shipments whose breach flag disagrees with the delay and the limit."""
-    delay, flag = F.col("delay_duration_minutes"), F.col("is_sla_breached")
-    wrong = ((delay > limit) & (flag == 0)) | ((delay <= limit) & (flag == 1))
-    return wh.shipment_rows.filter(wrong).select("trip_id", "delay_duration_minutes",
-                                                 "is_sla_breached")
+    return wh.shipment_rows.filter(wrong_breach_flag(limit)).select("trip_id", "delay_duration_minutes",
+                                                                    "is_sla_breached")
 
 
 def check_underutilized_trucks(wh: Warehouse, ready_status: str = RULES.ready_status) -> DataFrame:
     """Trucks flagged underutilized whose status is not the ready status."""
-    not_ready = F.coalesce(F.col("status") != ready_status, F.lit(True))
-    return wh.truck_rows.filter((F.col("is_underutilized_asset") == 1) & not_ready).select(
-        "truck_id", "status")
+    return wh.truck_rows.filter(flagged_but_not_ready(ready_status)).select("truck_id", "status")
 
 
 def _grain_duplicates(snapshot: DataFrame, keys: list[str]) -> DataFrame:
@@ -210,86 +241,115 @@ def check_driver_month_grain(wh: Warehouse) -> DataFrame:
     return _grain_duplicates(wh.fact_driver_monthly_snapshot, ["month_sk", "driver_sk"])
 
 
-def table_checks(table: str, df: DataFrame, keys: list[str], required: list[str],
-                 prefix: str = "") -> DataFrame:
-    """Uniqueness of each key and presence of keys and required columns.
+def _count(failing: Column) -> Column:
+    return F.count_if(F.coalesce(failing, F.lit(False)))
+
 
-    Two passes over ``df`` whatever the number of columns: one aggregate
-    counts the NULLs of every checked column, and one grouping-sets
-    aggregation counts the rows of every key value for all keys at once
-    (partially aggregated per task). Failures of a uniqueness check are the
-    rows holding a repeated non-NULL value.
+# Keys of each mart that are unique, and all columns that hold a value in each row.
+MART_KEYS = {
+    "dim_driver": ("driver_sk", "driver_id"), "dim_truck": ("truck_sk", "truck_id"), "dim_trailer": ("trailer_sk", "trailer_id"),
+    "dim_customer": ("customer_sk", "customer_id"), "dim_facility": ("facility_sk", "facility_id"), "dim_route": ("route_sk", "route_id"),
+    "dim_incident_category": ("incident_category_sk",), "dim_date": ("date_sk", "full_date"), "fact_shipment": ("trip_id",),
+    "fact_fuel_purchase": ("fuel_purchase_id",), "fact_maintenance_event": ("maintenance_id",), "fact_safety_incident": ("incident_id",),
+}
+MART_REQUIRED = {
+    "dim_driver": ("driver_tenure_days",), "dim_truck": ("truck_age_years", "is_underutilized_asset"), "dim_route": ("route_name",),
+    "fact_shipment": ("load_id", "load_date", "total_billed_revenue"), "fact_fuel_purchase": ("total_cost",),
+    "fact_maintenance_event": ("total_cost",), "fact_driver_monthly_snapshot": ("month_sk", "driver_sk"),
+    "fact_truck_monthly_snapshot": ("month_sk", "truck_sk"),
+}
+
+
+def row_checks(mart: str) -> list[tuple[str, str, str, str | None, Column]]:
+    """``name, type, table, column, failures`` of every check that looks at single rows of a mart.
+
+    ``failures`` is an aggregate, so all of a mart's checks can be counted in one pass, or while the mart is written.
     """
-    present = keys + [c for c in required if c not in keys]
-    parts = []
-    if present:
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
-        parts.append(nulls.select(F.explode(F.array(*[
-            F.struct(F.lit(f"{prefix}not_null_{table}_{c}").alias("check_name"),
-                     F.lit("not_null").alias("check_type"), F.lit(table).alias("table_name"),
-                     F.lit(c).alias("column_name"), F.col(c).cast("long").alias("failures"))
-            for c in present])).alias("r")).select("r.*"))
-    if keys:
-        full = (1 << len(keys)) - 1
-        counted = (df.groupingSets([[k] for k in keys], *keys)
-                   .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")))
-        # Rows holding a repeated non-NULL value, for every key in one aggregate.
-        repeated = counted.agg(*[
-            F.coalesce(F.sum(F.when((F.col("__gid") == full ^ (1 << (len(keys) - 1 - i)))
-                                    & F.col(k).isNotNull() & (F.col("__n") > 1), F.col("__n"))),
-                       F.lit(0)).alias(k)
-            for i, k in enumerate(keys)])
-        parts.append(repeated.select(F.explode(F.array(*[
-            F.struct(F.lit(f"{prefix}unique_{table}_{k}").alias("check_name"),
-                     F.lit("unique").alias("check_type"), F.lit(table).alias("table_name"),
-                     F.lit(k).alias("column_name"), F.col(k).cast("long").alias("failures"))
-            for k in keys])).alias("r")).select("r.*"))
-    return _union(parts)
+    checks = [(f"not_null_{mart}_{c}", "not_null", mart, c, F.count_if(F.col(c).isNull()))
+              for c in (*MART_KEYS.get(mart, ()), *MART_REQUIRED.get(mart, ()))]
+    for name, stored_in, column, allowed in ACCEPTED_VALUES:
+        if stored_in == mart:
+            checks.append((f"accepted_values_{name}", "accepted_values", name.split(".")[0], column, _count(~F.col(column).isin(allowed))))
+    for name, (stored_in, table, failing) in ROW_RULES.items():
+        if stored_in == mart:
+            checks.append((name, "business_rule", table, None, _count(failing())))
+    for stored_in, column, member in (("dim_driver", "driver_id", UNKNOWN_DRIVER), ("dim_truck", "truck_id", UNKNOWN_TRUCK)):
+        if stored_in == mart:
+            absent = F.when(_count(F.col(column) == member) == 0, 1).otherwise(0)
+            checks.append(("check_ghost_members", "business_rule", "dim_driver", None, absent))
+    return checks
+
+
+def counts_while_written(mart: str) -> list[Column]:
+    """The aggregates of ``row_checks``, numbered, for ``Warehouse.store`` to observe."""
+    return [failures.alias(f"c{k}") for k, (*_, failures) in enumerate(row_checks(mart))]
+
+
+_RESULT = "check_name string, check_type string, table_name string, column_name string, failures long"
+
+
+def _single_rows(wh: Warehouse) -> DataFrame:
+    """Failure counts of all checks on single rows of the marts: those counted at writing, or else one pass per mart."""
+    known, parts = [], []
+    for mart in MART_TABLES:
+        checks = row_checks(mart)
+        if not checks:
+            continue
+        if mart in wh.observed:
+            known += [(*about, int(wh.observed[mart].get(f"c{k}") or 0)) for k, (*about, _) in enumerate(checks)]
+        else:
+            counts = getattr(wh, mart).agg(*counts_while_written(mart))
+            parts.append(counts.select(F.inline(F.array(*(
+                F.struct(*(F.lit(x).cast("string").alias(n) for x, n in zip(about, ("check_name", "check_type", "table_name", "column_name"), strict=True)),
+                         F.col(f"c{k}").cast("long").alias("failures")) for k, (*about, _) in enumerate(checks))))))
+    return (_union([wh.spark.createDataFrame(known, _RESULT), *parts])
+            .groupBy("check_name", "check_type", "table_name", "column_name").agg(F.sum("failures").alias("failures")))
+
+
+def table_checks(table: str, df: DataFrame, keys: Sequence[str], required: Sequence[str] = (), prefix: str = "",
+                 missing_keys: bool = True) -> DataFrame:
+    """Uniqueness of each key, and presence of the keys (unless ``missing_keys`` is off) and of the required columns.
+
+    One pass over ``df`` whatever the number of columns: a grouping-sets aggregation counts the rows of every key value
+    for all keys at once, and the NULLs of the required columns on the way (both partially aggregated per task).
+    Failures of a uniqueness check are the rows holding a repeated non-NULL value.
+    """
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in required]
+    counted = df.groupingSets([[k] for k in keys], *keys).agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid"), *nulls)
+    sets = {k: F.col("__gid") == ((1 << len(keys)) - 1) ^ (1 << (len(keys) - 1 - i)) for i, k in enumerate(keys)}
+
+    def rows(which: Column, value: str = "__n") -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col(value))), F.lit(0)).cast("long")
+
+    found = [("unique", k, rows(own & F.col(k).isNotNull() & (F.col("__n") > 1))) for k, own in sets.items()]
+    if missing_keys:
+        found += [("not_null", k, rows(own & F.col(k).isNull())) for k, own in sets.items()]
+    found += [("not_null", c, rows(sets[keys[0]], f"__null_{c}")) for c in required]
+    return counted.agg(*(n.alias(f"c{k}") for k, (*_, n) in enumerate(found))).select(F.inline(F.array(*(
+        F.struct(F.lit(f"{prefix}{kind}_{table}_{column}").alias("check_name"), F.lit(kind).alias("check_type"), F.lit(table).alias("table_name"),
+                 F.lit(column).alias("column_name"), F.col(f"c{k}").alias("failures")) for k, (kind, column, _) in enumerate(found)))))
 
 
 def quality_suite(wh: Warehouse) -> DataFrame:
     """Every declared check with its failure count (0 is a pass).
 
-    Columns: check_name, check_type, table_name, column_name, failures.
-    Each table is scanned a fixed number of times, however many of its
-    columns are checked.
+    Columns: check_name, check_type, table_name, column_name, failures. Checks on single rows were counted while the
+    marts were written, if ``wh`` was stored with ``counts_while_written``. Only keys and relationships, which compare
+    rows with each other, read the tables: each table once for its keys and each fact once for its relationships.
     """
-    parts: list[DataFrame] = []
-    required = dict(REQUIRED_COLUMNS)
-    tables = _required_tables(wh)
-    # Keys of the sources (unique and present) and their required columns.
-    for table, key in SOURCE_KEYS.items():
-        parts.append(table_checks(table, wh.sources.table(table), [key], [], "source_"))
-    for table, columns in required.items():
-        parts.append(table_checks(table, tables[table], [], list(columns), "source_"))
-    # Keys and required columns of the marts.
-    mart_keys = [
-        ("dim_driver", wh.dim_driver, ["driver_sk", "driver_id"], ["driver_tenure_days"]),
-        ("dim_truck", wh.dim_truck, ["truck_sk", "truck_id"],
-         ["truck_age_years", "is_underutilized_asset"]),
-        ("dim_trailer", wh.dim_trailer, ["trailer_sk", "trailer_id"], []),
-        ("dim_customer", wh.dim_customer, ["customer_sk", "customer_id"], []),
-        ("dim_facility", wh.dim_facility, ["facility_sk", "facility_id"], []),
-        ("dim_route", wh.dim_route, ["route_sk", "route_id"], ["route_name"]),
-        ("dim_incident_category", wh.dim_incident_category, ["incident_category_sk"], []),
-        ("dim_date", wh.dim_date, ["date_sk", "full_date"], []),
-        ("fact_shipment", wh.fact_shipment, ["trip_id"], ["load_id", "load_date",
-                                                          "total_billed_revenue"]),
-        ("fact_fuel_purchase", wh.fact_fuel_purchase, ["fuel_purchase_id"], ["total_cost"]),
-        ("fact_maintenance_event", wh.fact_maintenance_event, ["maintenance_id"], ["total_cost"]),
-        ("fact_safety_incident", wh.fact_safety_incident, ["incident_id"], []),
-        ("fact_driver_monthly_snapshot", wh.fact_driver_monthly_snapshot, [],
-         ["month_sk", "driver_sk"]),
-        ("fact_truck_monthly_snapshot", wh.fact_truck_monthly_snapshot, [],
-         ["month_sk", "truck_sk"]),
-    ]
-    for table, df, keys, columns in mart_keys:
-        parts.append(table_checks(table, df, keys, columns))
-    for name, df, column, allowed in _accepted_sets(wh):
-        table = name.split(".")[0]
-        parts.append(count_failures(unexpected_values(df, column, allowed),
-                                    f"accepted_values_{name}", table, column, "accepted_values",
-                                    "rows"))
+    required, cleaned = dict(REQUIRED_COLUMNS), _required_tables(wh)
+    parts = [_single_rows(wh)]
+    # Cleaning keeps the keys, so the columns required after it are counted in the same pass.
+    for table, key in (SOURCE_KEYS | {"trailers": "trailer_id"}).items():
+        parts.append(table_checks(table, cleaned.get(table, wh.sources.table(table)), [key], required.get(table, ()), "source_"))
+    for table in ("truck_utilization_metrics", "driver_monthly_metrics"):
+        first, second = (f"{table.split('_')[0]}_id", "month")
+        nulls = wh.sources.table(table).agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in (first, second)))
+        parts.append(nulls.unpivot([], [first, second], "column_name", "failures").select(
+            F.concat(F.lit(f"source_not_null_{table}_"), "column_name").alias("check_name"), F.lit("not_null").alias("check_type"),
+            F.lit(table).alias("table_name"), "column_name", "failures"))
+    for mart, keys in MART_KEYS.items():
+        parts.append(table_checks(mart, getattr(wh, mart), keys, missing_keys=False))
     relationships = _relationships(wh)
     orphans = _orphans(relationships).groupBy("relationship").agg(
         F.sum("orphan_rows").alias("__orphans"))
@@ -300,18 +360,6 @@ def quality_suite(wh: Warehouse) -> DataFrame:
         F.concat(F.lit("relationships_"), F.col("relationship")).alias("check_name"),
         F.lit("relationships").alias("check_type"), "table_name", "column_name",
         F.coalesce(F.col("__orphans"), F.lit(0)).cast("long").alias("failures")))
-    rules = {
-        check_driver_tenure: "dim_driver",
-        check_risk_index: "dim_driver",
-        check_ghost_members: "dim_driver",
-        check_underutilized_trucks: "dim_truck",
-        check_margin_identity: "fact_shipment",
-        check_sla_flag: "fact_shipment",
-        check_fuel_math: "fact_fuel_purchase",
-        check_positive_gallons: "fact_fuel_purchase",
-        check_driver_month_grain: "fact_driver_monthly_snapshot",
-        check_truck_month_grain: "fact_truck_monthly_snapshot",
-    }
-    for rule, table in rules.items():
+    for rule, table in ((check_driver_month_grain, "fact_driver_monthly_snapshot"), (check_truck_month_grain, "fact_truck_monthly_snapshot")):
         parts.append(count_failures(rule(wh), rule.__name__, table, None, "business_rule"))
     return _union(parts)

@@ -10,9 +10,10 @@ many times.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from haulstar.plans import cleaning_jobs, dimensions, facts, staging
 from haulstar.sources.tables import Sources, write_tables
@@ -37,6 +38,8 @@ class Warehouse:
         self.sources = Sources(spark, folder)
         self._stored = stored.rstrip("/") if stored else None
         self._written: set[str] = set(MART_TABLES) if stored else set()
+        #: What ``store`` counted in each mart while writing it.
+        self.observed: dict[str, dict[str, int]] = {}
 
     def _mart_or(self, name: str, build) -> DataFrame:
         """The stored mart ``name`` when it has been stored, else ``build()``."""
@@ -273,22 +276,28 @@ class Warehouse:
                 df.createOrReplaceTempView(name)
 
     # Storing --------------------------------------------------------------
-    def store(self, out_folder: str) -> "Warehouse":
+    def store(self, out_folder: str, counts: Callable[[str], list[Column]] = lambda mart: []) -> "Warehouse":
         """Write every mart with ``overwrite`` and return a warehouse reading them.
 
         Marts are written level by level, and each later level is built from
         the stored tables, so the shipment rows are computed once, not once
         per fact. The tables of a level do not depend on each other and are
         submitted as concurrent Spark jobs.
+
+        ``counts`` gives aggregates to take of a mart's rows on their way to the
+        files; the result has them as ``observed[mart]``.
         """
         out = out_folder.rstrip("/")
         builder = Warehouse(self.spark, self.folder)
         builder._stored = out
+        watched = {name: (Observation(), columns) for name in MART_TABLES if (columns := counts(name))}
         for level in MART_LEVELS:
             frames = {name: getattr(builder, name) for name in level}
-            write_tables({f"{out}/{name}": df for name, df in frames.items()},
-                         concurrency=CONCURRENT_WRITES)
+            write_tables({f"{out}/{name}": df.observe(watched[name][0], *watched[name][1]) if name in watched else df
+                          for name, df in frames.items()}, concurrency=CONCURRENT_WRITES)
             for name in level:
                 builder._written.add(name)
                 builder.__dict__.pop(name, None)
-        return Warehouse(self.spark, self.folder, stored=out)
+        stored = Warehouse(self.spark, self.folder, stored=out)
+        stored.observed = {name: observation.get for name, (observation, _) in watched.items()}
+        return stored

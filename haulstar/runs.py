@@ -384,16 +384,16 @@ def check_driver_month_grain(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared check with its failure count.
 
-    The marts are stored first (each computed once) and the checks read them,
-    instead of recomputing the shipment fact for every check that uses it.
+    The marts are stored first (each computed once). Checks on single rows are counted while they are written; the
+    others read the stored marts.
     """
-    stored = Warehouse(spark, folder).store(work_folder(spark, "run_quality_suite", folder))
+    stored = Warehouse(spark, folder).store(work_folder(spark, "run_quality_suite", folder), quality.counts_while_written)
     return quality.quality_suite(stored)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Model the folder into stored marts, then run the quality suite on them."""
-    stored = Warehouse(spark, folder).store(work_folder(spark, "build_warehouse", folder))
+    stored = Warehouse(spark, folder).store(work_folder(spark, "build_warehouse", folder), quality.counts_while_written)
     return quality.quality_suite(stored)
 
 

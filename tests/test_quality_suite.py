@@ -17,7 +17,7 @@ def suite(spark, odd):
 
 
 def test_every_check_reports_once(suite):
-    assert len(suite) == 117
+    assert len(suite) == 121
     assert all(r.failures >= 0 for r in suite.values())
 
 
@@ -43,6 +43,30 @@ def test_relationships_match_duckdb(suite, odd):
             assert row.failures == orphans.get(relationship, 0), relationship
 
 
+def test_counts_taken_at_writing_equal_those_of_a_pass(spark, odd, suite, tmp_path):
+    stored = Warehouse(spark, odd).store(str(tmp_path / "marts"), quality.counts_while_written)
+    assert {r.check_name: r.failures for r in quality.quality_suite(stored).collect()} == {name: r.failures for name, r in suite.items()}
+
+
+def test_row_rules_count_the_rows_that_they_list(spark, odd, suite):
+    warehouse = Warehouse(spark, odd)
+    for name in quality.ROW_RULES:
+        assert suite[name].failures == getattr(quality, name)(warehouse).count()
+
+
+def test_repeated_driver_months_are_found(spark, odd, tmp_path):
+    stored = Warehouse(spark, odd).store(str(tmp_path / "marts"))
+    months = stored.fact_driver_monthly_snapshot
+    first = months.where("driver_sk IS NOT NULL").limit(1)
+    before = quality.check_driver_month_grain(stored).count()
+    clean = months.dropDuplicates(["month_sk", "driver_sk"]).cache()
+    stored.fact_driver_monthly_snapshot = clean
+    assert quality.check_driver_month_grain(stored).count() == 0 <= before
+    key = first.select("month_sk", "driver_sk").first()
+    stored.fact_driver_monthly_snapshot = clean.union(first)
+    assert [(r.month_sk, r.driver_sk, r.duplicate_count) for r in quality.check_driver_month_grain(stored).collect()] == [(*key, 2)]
+
+
 def test_planted_faults_are_found(suite):
     # The odd sample repeats rows, so the shipment fact repeats trip IDs.
     assert suite["unique_fact_shipment_trip_id"].failures > 0
