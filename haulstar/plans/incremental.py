@@ -4,7 +4,9 @@ Rebuilding the shipment fact on every delivery of source rows rereads all of
 history. ``merge_shipment_batch`` instead:
 
 1. lands the batch's raw rows under ``sources/<table>/batch_id=<n>``
-   (``overwrite``, so a replayed batch replaces its own rows);
+   (``overwrite``, so a replayed batch replaces its own rows), dealt to folders
+   by the key that they are looked up by, so that the next steps open only
+   the folders that can hold the keys they ask for;
 2. finds the loads the batch can change: loads and trips in the batch, loads
    of trips whose arrival scans, fuel receipts or incidents are in the batch
    (late rows change an earlier trip's cost), and loads on re-priced routes;
@@ -21,13 +23,15 @@ never looks further back than that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulstar.plans import cleaning_jobs, facts
 from haulstar.sources.schemas import RAW_SCHEMAS
-from haulstar.sources.tables import read_or_empty, write_table, write_tables
+from haulstar.sources.tables import read_or_empty, write_table
 
 # The shipment sources in the order that the fact takes them, with their cleaning.
 _CLEANING = {
@@ -40,8 +44,22 @@ _CLEANING = {
 }
 SHIPMENT_SOURCES = tuple(_CLEANING)
 
+# Landed tables with the key that deals their rows to folders. ``trip_loads`` leads from a trip to its load.
+_KEYS = {"loads": "load_id", "trips": "load_id", "trip_loads": "trip_id", "delivery_events": "trip_id",
+         "fuel_purchases": "trip_id", "safety_incidents": "trip_id"}
+_LANDED = RAW_SCHEMAS | {"trip_loads": T.StructType([RAW_SCHEMAS["trips"]["trip_id"], RAW_SCHEMAS["trips"]["load_id"]])}
+
+#: Folders per landed table and batch. More make small batches cheaper over a long history and large ones dearer.
+#: A store keeps the number that it began with.
+BUCKETS = 32
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def _commits(spark: SparkSession, store: str) -> list[tuple[int, bool]]:
-    rows = read_or_empty(spark, f"{store}/_commits", "batch_id int, compacted boolean")
+    rows = read_or_empty(spark, f"{store}/commits", "batch_id int, compacted boolean")
     return sorted((r.batch_id, r.compacted) for r in rows.distinct().collect())
 
 
@@ -51,11 +69,27 @@ def committed_batches(spark: SparkSession, store: str) -> list[int]:
 
 
 def _landed(spark: SparkSession, store: str, table: str, up_to: int) -> DataFrame:
-    schema = T.StructType([*RAW_SCHEMAS[table].fields, T.StructField("batch_id", T.IntegerType())])
+    schema = T.StructType([*_LANDED[table].fields, T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
     rows = spark.read.schema(schema).parquet(f"{store}/sources/{table}")
     return rows.filter(F.col("batch_id") <= up_to).drop("batch_id")
 
 
+def landed_rows(spark: SparkSession, store: str, table: str, up_to: int, keys: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """All rows landed so far whose key is in ``keys``, read only from the folders that these keys are dealt to."""
+    key = _KEYS[table]
+    asked = [r.bucket for r in keys.select(_bucket(key, buckets).alias("bucket")).distinct().collect()]  # ``buckets`` rows at most
+    return _landed(spark, store, table, up_to).where(F.col("bucket").isin(asked)).join(keys, key, "left_semi").drop("bucket")
+
+
+def _land(rows: DataFrame, table: str, path: str, buckets: int) -> None:
+    rows = rows.select(*_LANDED[table].names)
+    if table in _KEYS:
+        rows = rows.withColumn("bucket", _bucket(_KEYS[table], buckets)).repartition("bucket").sortWithinPartitions("bucket", _KEYS[table])
+    else:
+        rows = rows.withColumn("bucket", F.lit(0))
+    write_table(rows, path, partition_by=["bucket"])
+
+
 def stored_fact(spark: SparkSession, store: str) -> DataFrame:
     """The current stored shipment fact (empty before the first merge)."""
     return _current(spark, store.rstrip("/"), _commits(spark, store.rstrip("/")))
@@ -77,7 +111,7 @@ def _current(spark: SparkSession, store: str, commits: list[tuple[int, bool]]) -
 
 
 def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
-                         batch: dict[str, DataFrame], compact_every: int = 20) -> DataFrame:
+                         batch: dict[str, DataFrame], compact_every: int = 20, buckets: int = BUCKETS) -> DataFrame:
     """Merge one batch of raw source rows into the stored shipment fact.
 
     ``batch`` maps each of the six shipment sources to its new rows (a table
@@ -90,41 +124,40 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
         return stored_fact(spark, store)
     if done and batch_id < done[-1]:
         raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was merged")
-    landing = {}
-    for table in SHIPMENT_SOURCES:
-        rows = batch.get(table)
-        if rows is None:
-            rows = spark.createDataFrame([], RAW_SCHEMAS[table])
-        landing[f"{store}/sources/{table}/batch_id={batch_id}"] = rows.select(*RAW_SCHEMAS[table].names)
-    write_tables(landing)
-    landed = {t: _landed(spark, store, t, batch_id) for t in SHIPMENT_SOURCES}
+    new = {t: batch[t] if batch.get(t) is not None else spark.createDataFrame([], RAW_SCHEMAS[t]) for t in SHIPMENT_SOURCES}
+    new["trip_loads"] = new["trips"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for landing in [pool.submit(_land, rows, t, f"{store}/sources/{t}/batch_id={batch_id}", buckets) for t, rows in new.items()]:
+            landing.result()
 
     def new_rows(table: str) -> DataFrame:
-        return spark.read.parquet(f"{store}/sources/{table}/batch_id={batch_id}")
+        return spark.read.schema(_LANDED[table]).parquet(f"{store}/sources/{table}/batch_id={batch_id}")
+
+    def landed(table: str, keys: DataFrame) -> DataFrame:
+        return landed_rows(spark, store, table, batch_id, keys, buckets)
 
     touched_trips = (new_rows("trips").select("trip_id")
                      .unionByName(new_rows("delivery_events").select("trip_id"))
                      .unionByName(new_rows("fuel_purchases").select("trip_id"))
                      .unionByName(new_rows("safety_incidents").select("trip_id"))
                      .filter(F.col("trip_id").isNotNull()).distinct())
-    loads_of_trips = landed["trips"].join(touched_trips, "trip_id", "left_semi").select("load_id")
-    repriced = landed["loads"].join(new_rows("routes").select("route_id").distinct(),
-                                    "route_id", "left_semi").select("load_id")
-    affected = (new_rows("loads").select("load_id").unionByName(loads_of_trips)
-                .unionByName(repriced).filter(F.col("load_id").isNotNull()).distinct())
-
-    loads = landed["loads"].join(affected, "load_id", "left_semi")
-    trips = landed["trips"].join(affected, "load_id", "left_semi")
-    trip_ids = trips.select("trip_id").distinct()
-    needed = {table: landed[table].join(trip_ids, "trip_id", "left_semi")
-              for table in ("delivery_events", "fuel_purchases", "safety_incidents")}
-    needed |= {"loads": loads, "trips": trips, "routes": landed["routes"]}
+    affected = new_rows("loads").select("load_id").unionByName(landed("trip_loads", touched_trips).select("load_id"))
+    new_prices = new_rows("routes").select("route_id")
+    if not new_prices.isEmpty():  # any load may be on these routes
+        affected = affected.unionByName(_landed(spark, store, "loads", batch_id).join(new_prices.distinct(), "route_id", "left_semi").select("load_id"))
+    write_table(affected.filter(F.col("load_id").isNotNull()).distinct(), f"{store}/affected/batch_id={batch_id}")
+    affected = spark.read.schema("load_id string").parquet(f"{store}/affected/batch_id={batch_id}")
+
+    needed = {table: landed(table, affected) for table in ("loads", "trips")}
+    trip_ids = needed["trips"].select("trip_id").distinct()
+    needed |= {table: landed(table, trip_ids) for table in ("delivery_events", "fuel_purchases", "safety_incidents")}
+    needed["routes"] = _landed(spark, store, "routes", batch_id).drop("bucket")
     recomputed = facts.fact_shipment(facts.shipments(*(clean(needed[table]) for table, clean in _CLEANING.items())))
-    write_tables({f"{store}/fact/batch_id={batch_id}": recomputed, f"{store}/affected/batch_id={batch_id}": affected})
+    write_table(recomputed, f"{store}/fact/batch_id={batch_id}")
     commits = [*_commits(spark, store), (batch_id, False)]
     compact = sum(not compacted for _, compacted in commits) % compact_every == 0
     if compact:
         write_table(_current(spark, store, commits), f"{store}/compacted/batch_id={batch_id}")
     write_table(spark.createDataFrame([(batch_id, compact)], "batch_id int, compacted boolean").coalesce(1),
-                f"{store}/_commits/batch={batch_id}")
+                f"{store}/commits/batch={batch_id}")
     return stored_fact(spark, store)

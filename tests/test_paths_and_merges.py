@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from haulstar.plans import cleaning_jobs, facts
-from haulstar.plans.incremental import SHIPMENT_SOURCES, merge_shipment_batch, stored_fact
+from haulstar.plans.incremental import BUCKETS, SHIPMENT_SOURCES, landed_rows, merge_shipment_batch, stored_fact
 from haulstar.sources.schemas import SOURCE_SCHEMAS
 from haulstar.sources.tables import SchemaMismatch, Sources, read_source
 from haulstar.streaming import scans
@@ -80,6 +81,15 @@ def test_merges_keep_every_column_and_write_only_changed_loads(spark, sf001, tmp
         cleaning_jobs.clean_fuel_purchases(sources["fuel_purchases"]), cleaning_jobs.clean_safety_incidents(sources["safety_incidents"]),
         sources["routes"]))
     same(stored_fact(spark, store), full)
+    # Keys are looked up in the folders that can hold them.
+    one = sources["trips"].select("trip_id").limit(1)
+    events = landed_rows(spark, store, "delivery_events", 2, one)
+    assert events.count() == sources["delivery_events"].join(one, "trip_id", "left_semi").count() > 0
+    assert "bucket" in re.search(r"PartitionFilters: \[.*?\]", events._jdf.queryExecution().toString()).group()
+    opened, every = (len({r[0] for r in rows.select("_metadata.file_path").distinct().collect()}) for rows in (
+        spark.read.parquet(f"{store}/sources/delivery_events").where(F.col("bucket") == one.select(F.pmod(F.xxhash64("trip_id"), F.lit(BUCKETS))).first()[0]),
+        spark.read.parquet(f"{store}/sources/delivery_events")))
+    assert opened == 2 and every > 30
     # One more receipt changes one load, and only that load is written.
     receipt = sources["fuel_purchases"].where("trip_id IS NOT NULL AND total_cost > 0").join(sources["trips"].select("trip_id"), "trip_id", "left_semi")
     receipt = receipt.select(*sources["fuel_purchases"].columns).limit(1)
