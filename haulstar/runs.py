@@ -10,10 +10,12 @@ by the job and its input, so a rerun replaces or resumes it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.plans import cleaning_jobs, dashboard, measures, quality, reports, staging, trips
+from haulstar.plans import cleaning_jobs, dashboard, drill_through, measures, quality, reports, staging, trips
 from haulstar.plans.warehouse import Warehouse
 from haulstar.session import work_folder
 from haulstar.sources.tables import Sources, write_table
@@ -72,6 +74,25 @@ def clean_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning_jobs.clean_raw_folder(spark, folder, work_folder(spark, "clean_raw_folder", folder))
 
 
+# Tables that are joined trip by trip lie together by trip, loads by load.
+STAGING_KEYS = {"trips": "trip_id", "delivery_events": "trip_id", "fuel_purchases": "trip_id", "safety_incidents": "trip_id", "loads": "load_id"}
+
+
+def load_staging_schema(spark: SparkSession, folder: str, if_exists: str = "replace", schema: str = "staging") -> DataFrame:
+    """Load the cleaned and the other source tables into the catalog: the stored rows of each."""
+    from haulstar.sources.catalog import load_table
+    wh = Warehouse(spark, folder)
+    tables = {"drivers": wh.clean_drivers, "trips": wh.clean_trips, "fuel_purchases": wh.clean_fuel, "delivery_events": wh.clean_events,
+              "maintenance_records": wh.clean_maintenance, "safety_incidents": wh.clean_incidents}
+    tables |= {name: wh.sources.table(name) for name in ("customers", "trucks", "trailers", "loads", "routes", "facilities",
+                                                         "truck_utilization_metrics", "driver_monthly_metrics")}
+    for name, rows in tables.items():
+        load_table(rows, name, schema, if_exists, bucket_by=[STAGING_KEYS[name]] if name in STAGING_KEYS else [])
+    counts = [spark.table(f"`{schema}`.`{name}`").agg(F.count(F.lit(1)).alias("stored_rows")).select(F.lit(name).alias("table_name"), "stored_rows")
+              for name in tables]
+    return reduce(DataFrame.unionAll, counts)
+
+
 def categorize_safety_text(spark: SparkSession, folder: str) -> DataFrame:
     """Category of each distinct incident description."""
     from haulstar.functions.text import safety_category
@@ -280,6 +301,13 @@ def trip_details(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trip_details(wh.shipment_rows, wh.facilities)
 
 
+def audit_worst_facility(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments of the least profitable facility, from the stored details of all shipments."""
+    wh, path = Warehouse(spark, folder), work_folder(spark, "audit_worst_facility", folder)
+    drill_through.store_details(wh.shipment_rows, wh.facilities, path)
+    return drill_through.worst_facility_details(spark, path, wh.facilities)
+
+
 def safety_yoy(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     return reports.safety_yoy(wh.shipment_rows, wh.clean_incidents)
