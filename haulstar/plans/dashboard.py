@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -12,11 +12,21 @@ from haulstar.plans import measures, reports
 from haulstar.plans.warehouse import Warehouse
 
 
+def categorized_incidents(fact: DataFrame, causes: DataFrame) -> DataFrame:
+    """Each incident once, with its category.
+
+    In a category that has both a cause without a type and one of the type ``None``, the fact holds each incident of
+    either for both. The rows of the cause without a type are left out there.
+    """
+    named = F.max(F.coalesce(F.col("incident_type") == "None", F.lit(False))).over(Window.partitionBy("incident_category"))
+    once = causes.select("incident_category_sk", "incident_category", (F.col("incident_type").isNull() & named).alias("again"))
+    return fact.join(once, "incident_category_sk", "left").where(~F.coalesce("again", F.lit(False))).drop("again")
+
+
 def visuals(stored: Warehouse) -> dict[str, tuple[DataFrame, list[str]]]:
     """Each visual's table and its key columns, read from the stored dimensions and facts."""
     shipments, repairs = stored.shipment_rows, stored.fact_maintenance_event
-    incidents = stored.fact_safety_incident.join(
-        stored.dim_incident_category.select("incident_category_sk", "incident_category"), "incident_category_sk", "left")
+    incidents = categorized_incidents(stored.fact_safety_incident, stored.dim_incident_category)
     return {
         "executive_kpis": (measures.executive_kpis(shipments), []),
         "volume_vs_sla_by_quarter": (reports.volume_vs_sla_by_quarter(shipments), ["year", "quarter"]),

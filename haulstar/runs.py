@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from haulstar.plans import cleaning_jobs, dashboard, drill_through, measures, quality, reports, staging, trips
 from haulstar.plans.warehouse import Warehouse
 from haulstar.session import work_folder
-from haulstar.sources.tables import Sources, write_table
+from haulstar.sources.tables import Sources, file_status, table_path, write_table
 
 # Cleaning -----------------------------------------------------------------
 
@@ -460,29 +460,41 @@ def stage_truck_utilization_metrics(spark: SparkSession, folder: str) -> DataFra
 # Streams --------------------------------------------------------------------
 
 
+def _stream_state(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """Where a stream over ``table`` keeps its progress.
+
+    A table in one file is another input once the file is replaced, so it starts anew. A folder of files keeps its
+    progress, as files are added to it.
+    """
+    path = table_path(spark, folder, table)
+    status = file_status(spark, path)
+    version = f"{status.getLen()}:{status.getModificationTime()}" if status is not None and status.isFile() else ""
+    return work_folder(spark, job, folder, version)
+
+
 def stream_clean_delivery_events(spark: SparkSession, folder: str) -> DataFrame:
     """Scans cleaned as a stream and appended to a stored table (resumes on rerun)."""
     from haulstar.streaming import scans
     return scans.stream_clean_delivery_events(
-        spark, folder, work_folder(spark, "stream_clean_delivery_events", folder))
+        spark, folder, _stream_state(spark, "stream_clean_delivery_events", folder, "delivery_events"))
 
 
 def stream_dedupe_delivery_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per event ID from the scan stream (resumes on rerun)."""
     from haulstar.streaming import scans
     return scans.stream_dedupe_delivery_events(
-        spark, folder, work_folder(spark, "stream_dedupe_delivery_events", folder))
+        spark, folder, _stream_state(spark, "stream_dedupe_delivery_events", folder, "delivery_events"))
 
 
 def stream_facility_daily_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Running arrival, late-arrival and telematics-drop counts per facility and day."""
     from haulstar.streaming import scans
     return scans.stream_facility_daily_sla(
-        spark, folder, work_folder(spark, "stream_facility_daily_sla", folder))
+        spark, folder, _stream_state(spark, "stream_facility_daily_sla", folder, "delivery_events"))
 
 
 def stream_fuel_spend_by_truck_day(spark: SparkSession, folder: str) -> DataFrame:
     """Running fuel spend, gallons and receipts per truck and day."""
     from haulstar.streaming import scans
     return scans.stream_fuel_spend_by_truck_day(
-        spark, folder, work_folder(spark, "stream_fuel_spend_by_truck_day", folder))
+        spark, folder, _stream_state(spark, "stream_fuel_spend_by_truck_day", folder, "fuel_purchases"))

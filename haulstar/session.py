@@ -99,6 +99,6 @@ def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs gets the same folder, so a rerun
     resumes from recorded progress instead of starting over.
     """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(i) if "://" not in i else i
+    digest = hashlib.sha1("\x00".join(os.path.abspath(i) if i and ":" not in i else i
                                       for i in inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/haulstar/{job}/{digest}"

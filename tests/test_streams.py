@@ -100,3 +100,14 @@ def test_continuous_facility_counts(spark, sf001, tmp_path):
     arrivals = events.filter((F.col("event_type") == "Arrival") & F.col("facility_id").isNotNull()
                              & F.col("scheduled_datetime").isNotNull())
     assert result.agg(F.sum("arrivals")).first()[0] == arrivals.count()
+
+
+def test_a_replaced_table_streams_anew(spark, sf001, tmp_path):
+    from haulstar import runs
+    whole = pq.read_table(os.path.join(sf001, "delivery_events.parquet"))
+    pq.write_table(whole, str(tmp_path / "delivery_events.parquet"))
+    first = runs.stream_dedupe_delivery_events(spark, str(tmp_path)).count()
+    assert runs.stream_dedupe_delivery_events(spark, str(tmp_path)).count() == first == len(set(whole["event_id"].to_pylist()))
+    half = whole.slice(0, whole.num_rows // 2)
+    pq.write_table(half, str(tmp_path / "delivery_events.parquet"))
+    assert runs.stream_dedupe_delivery_events(spark, str(tmp_path)).count() == len(set(half["event_id"].to_pylist()))
