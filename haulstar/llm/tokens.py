@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -22,17 +23,21 @@ class Encoder:
 
     A byte-level tokenizer first cuts a text into words that take the space before them along. So a text can be cut
     at single spaces and the ids of the pieces put together again, which gives the ids of the whole text. Texts with
-    other runs of white space, and all texts if the tokenizer is of another kind, are encoded as they are. Special
-    tokens' names inside a text are ordinary text. The object holds the file's content and can be sent to any worker.
+    other runs of white space, and all texts if the tokenizer is of another kind, are encoded as they are. A special
+    token's name inside a text becomes that token, as the library has it by default, or with ``plain_names`` ordinary
+    text. The object holds the file's content and can be sent to any worker.
 
     Pieces are remembered with their ids, ``REMEMBERED`` at most; then the memory starts anew.
     """
 
     REMEMBERED = 1_500_000
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_names: bool = False):
         self._file = Path(path).read_text(encoding="utf-8")
+        self._plain_names = plain_names
         kind = json.loads(self._file)
+        names = [] if plain_names else [re.escape(t["content"]) for t in kind.get("added_tokens", [])]
+        self._uncut = "|".join([UNCUT, *names])
         first = kind.get("pre_tokenizer") or {}
         self._cuts = (not kind.get("normalizer") and first.get("type") == "ByteLevel" and first.get("use_regex", True)
                       and not first.get("add_prefix_space") and kind["model"]["type"] == "BPE")
@@ -47,7 +52,7 @@ class Encoder:
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_str(self._file)
-            tokenizer.encode_special_tokens = True
+            tokenizer.encode_special_tokens = self._plain_names
             opens = np.zeros(self.vocabulary, bool)
             opens[[n for token, n in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
             self._loaded = tokenizer, opens
@@ -86,7 +91,7 @@ class Encoder:
         """All ids, with ``end`` after each text, and the number of ids of each. A null text is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = (np.ones(len(texts), bool) if not self._cuts else
-                 pc.match_substring_regex(texts, UNCUT).to_numpy(zero_copy_only=False).astype(bool))
+                 pc.match_substring_regex(texts, self._uncut).to_numpy(zero_copy_only=False).astype(bool))
         lists = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         n = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         values = lists.flatten()

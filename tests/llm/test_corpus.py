@@ -91,6 +91,19 @@ def test_tokens_pack_and_read_back(spark, odd, encoder, tmp_path):
     assert token_files.unpack(symbols, rules, lengths, 10, 333, 901).tolist() == ids[333:901].tolist()
 
 
+@pytest.mark.parametrize("plain_names", [False, True])
+def test_ids_are_those_of_the_library(plain_names):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = plain_names
+    # Made-up texts that hold the name of a special token.
+    texts = ["a <|endoftext|> b c", "one two", "x<|endoftext|>y z", "<|endoftext|>", "< |endoftext|>", "", "two  spaces", "é 漢 one"]
+    ids, sizes = Encoder(path, plain_names).encode(pa.array(texts), 2)
+    expected = [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert ids.tolist() == [i for x in expected for i in x] and sizes.tolist() == [len(x) for x in expected]
+
+
 def test_sequences_are_gapless_and_few(spark, odd, encoder):
     pieces = packing.cut_documents(odd, encoder, 2, 128)
     packed = packing.pack(pieces, "length", 128).collect()
