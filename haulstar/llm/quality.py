@@ -1,9 +1,10 @@
 """Quality rules for texts: repetition and length counts, and perplexity bands of a character n-gram model.
 
-The language model is trained on the corpus itself: Spark counts the n-grams of every text's words, and modified
-Kneser-Ney smoothing turns the counts into one model per language, kept as sorted arrays of n-grams with their
-weights. A text is rejected if its perplexity lies outside the band that holds for its language: above it lies
-text that is unlike the rest, below it text that says the same over and over.
+The language model is trained on the corpus itself. Spark counts the n-grams of the running texts, across the borders of
+words, and smooths the counts (modified Kneser-Ney) into the probability of each n-gram's last character after the
+others, a table with sorted n-grams. A text is rejected if its perplexity lies outside the band that holds for its
+language: above it lies text that is unlike the rest, such as words in a random order or between signs, and below it
+text that says the same over and over.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstar.llm.shared import held, share
@@ -24,103 +25,114 @@ from haulstar.session import checkpoint_root
 #: Characters of an n-gram. Four code points of 16 bits fill a 64-bit number; higher ones are folded.
 ORDER = 4
 
-#: The bands reach this many times the middle half's width beyond the median of log perplexity, at least ``LEAST``.
-SPREAD, LEAST = 6.0, 0.12
+#: The band reaches this many times the width of the middle half below and above the median of log perplexity, at least ``LEAST``.
+BELOW, ABOVE, LEAST = 5.0, 2.5, 0.04
 
-#: Counting and scoring need about 80 times a slice's size in memory.
-SLICE_BYTES = 3 << 20
+#: Texts are worked on in slices of about this many bytes, which bounds the memory of a task.
+SLICE_BYTES = 1 << 20
 
-_SYMBOLS = r"[#*$%&|<>]"
+#: N-grams that a worker looks up at a time. A longer table is used in several passes over the texts.
+TABLE_ROWS = 2_000_000
+
+#: Signs that prose holds few of. The model learns from texts with at most ``MOST_SIGNS`` of them per character.
+SIGNS, MOST_SIGNS = "#*$%&|<>", 0.01
+
+_SYMBOLS = f"[{SIGNS}]"
 _BITS = np.uint64(16)
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram ending at each character of the words and at the space after each, and the word it is from."""
-    if not len(words):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    points, starts = characters(words, ORDER)
-    points = points.astype(np.uint64) & np.uint64(0xFFFF)
-    packed = np.zeros(len(points) - ORDER + 1, np.uint64)
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram ending at each character of each text, whose words stand between single spaces, and where texts start."""
+    texts = len(words.starts) - 1
+    points, first = characters(words.distinct, 1)
+    first = first[:len(words.distinct)]
+    lengths = pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    # Before each text stand as many spaces as an n-gram looks back.
+    points = np.concatenate([points, np.full(ORDER - 1, 32, np.uint32)]).astype(np.uint64) & np.uint64(0xFFFF)
+    codes = np.insert(words.codes, words.starts[:-1], len(first))
+    at, _ = places(np.append(first, len(points) - ORDER + 1)[codes], np.append(lengths, ORDER - 1)[codes])
+    running = points[at]
+    grams = np.zeros(len(running), np.uint64)
     for k in range(ORDER):
-        packed = (packed << _BITS) | points[k:k + len(packed)]
-    at, word = places(starts - ORDER + 1, pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-    return packed[at], word
+        grams[k:] |= running[:len(running) - k] << (_BITS * np.uint64(k))
+    sizes = sums(lengths[words.codes], words.starts)
+    ends = np.cumsum(sizes + ORDER - 1)
+    kept, _ = places(ends - sizes, sizes)
+    return grams[kept].view(np.int64), np.concatenate([[0], np.cumsum(sizes)]) if texts else np.zeros(1, np.int64)
+
+
+def _by_language(part: pa.RecordBatch, grams: np.ndarray, starts: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """``language, at, place, names``: where its texts' n-grams stand, and each as a place in ``names``."""
+    labels = part.column("lang").dictionary_encode()
+    owner = np.repeat(labels.indices.to_numpy(zero_copy_only=False), np.diff(starts))
+    for k, label in enumerate(labels.dictionary.to_pylist()):
+        at = np.flatnonzero(owner == k)
+        if len(at):
+            yield label, at, *pd.factorize(grams[at])
 
 
 def count_grams(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """``lang, gram, n``: how often each n-gram occurs in the texts of each language (null: the empty name)."""
+    """``lang, gram, n``: how often each n-gram occurs in the texts of each language (null: the empty name).
+
+    Texts with many signs add to no count, so that junk that is common in the corpus doesn't look usual; n-grams that
+    only they hold have a count of 0.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for part in slices(batch, "text", SLICE_BYTES):
-                words = split_words(part.column("text"))
-                grams, word = _grams(words.distinct)
-                labels = np.array(part.column("lang").to_pylist(), object)
-                by_word = np.repeat(labels, np.diff(words.starts))
-                names, place = np.unique(grams, return_inverse=True)
-                for label in set(labels.tolist()):
-                    weight = np.bincount(words.codes[by_word == label], minlength=len(words.distinct))
-                    n = np.bincount(place, weights=weight[word], minlength=len(names)).astype(np.int64)
-                    found.append(pd.DataFrame({"lang": label, "gram": names.view(np.int64), "n": n})[n > 0])
+                grams, starts = _grams(split_words(part.column("text")))
+                learned = np.repeat(part.column("learned").to_numpy(zero_copy_only=False).astype(bool), np.diff(starts))
+                for label, at, place, names in _by_language(part, grams, starts):
+                    n = np.bincount(place[learned[at]], minlength=len(names))
+                    found.append(pd.DataFrame({"lang": label, "gram": names, "n": n}))
             if found:
                 total = pd.concat(found).groupby(["lang", "gram"], as_index=False)["n"].sum()
                 yield pa.RecordBatch.from_pandas(total, preserve_index=False)
 
     texts = docs.select(F.col(text_column).cast("string").alias("text"), F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("lang"))
-    return (texts.where("text IS NOT NULL").mapInArrow(count, "lang string, gram long, n long")
+    signs = F.length("text") - F.length(F.translate("text", SIGNS, ""))
+    return (texts.where("text IS NOT NULL").withColumn("learned", signs <= MOST_SIGNS * F.length("text")).mapInArrow(count, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney smoothing takes off a count of 0, 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.85])
-
-
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """One language's model: for each length from 1 on, the sorted n-grams with their discounted shares, and the
-    sorted contexts with the weight that each passes on to the shorter n-gram."""
-    levels = []
-    order = np.argsort(grams)
-    grams, counts = grams[order], counts[order]
-    for n in range(ORDER, 0, -1):
-        less = _discounts(counts)[np.minimum(counts, 3)]
-        contexts, place = np.unique(grams >> _BITS, return_inverse=True)
-        total = np.bincount(place, weights=counts)
-        levels.append((grams, (counts - less) / total[place], contexts, np.bincount(place, weights=less) / total))
-        if n > 1:  # a shorter n-gram counts once for each character seen before it
-            grams, counts = np.unique(grams & np.uint64((1 << 16 * (n - 1)) - 1), return_counts=True)
-    return levels[::-1]
-
+def _discounts(counts: DataFrame) -> DataFrame:
+    """``lang, d1, d2, d3``: what modified Kneser-Ney smoothing takes off a count of 1, 2, and 3 or more."""
+    n = [F.greatest(F.count_if(F.col("n") == k), F.lit(1)) for k in (1, 2, 3, 4)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return counts.groupBy("lang").agg(*(
+        F.greatest(F.lit(0.0), F.least(F.lit(0.95 * k), k - (k + 1) * y * n[k] / n[k - 1])).alias(f"d{k}") for k in (1, 2, 3)))
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
 
+def smoothed(counts: DataFrame) -> DataFrame:
+    """``lang, gram, probability``: that of each counted n-gram's last character after the others.
 
-def log_probabilities(model: list, grams: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each n-gram's last character after the others."""
-    share = np.full(len(grams), 1 / (1 << 16))
-    for n, (keys, values, contexts, weights) in enumerate(model, 1):
-        gram = grams & np.uint64((1 << 16 * n) - 1)
-        share = _looked_up(keys, values, gram, 0.0) + _looked_up(contexts, weights, gram >> _BITS, 1.0) * share
-    return np.log(share)
-
-
-def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang", *, most_grams: int = 12_000_000) -> dict[str, list]:
-    """A model for each language of ``docs``, from all of its texts.
-
-    The driver gets the n-grams with their counts. There are few, however many texts there are, as words reuse
-    them; a table of over ``most_grams`` rows (about 300 MB) is refused before anything is sent.
+    A shorter n-gram counts once for each character seen before it. What the discounts take from the counts after some
+    characters goes to the probabilities after one character less.
     """
-    checkpoint_root(docs.sparkSession)
-    counts = count_grams(docs, text_column, language_column).checkpoint()
-    if (n := counts.count()) > most_grams:
-        raise ValueError(f"{n} different n-grams; the limit is {most_grams}")
-    table = counts.toArrow().to_pandas()  # without an object for each row on the way
-    return {str(label): kneser_ney(rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64))
-            for label, rows in table.groupby("lang")}
+    levels = [counts]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(levels[-1].groupBy("lang", _last(size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint())
+    shorter = None
+    for size, level in enumerate(reversed(levels), 1):
+        less = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+        # At most one row for each character that can follow.
+        after = Window.partitionBy("lang", F.shiftrightunsigned("gram", 16))
+        rows = (level.join(_discounts(level), "lang").withColumn("less", less)
+                .withColumn("total", F.sum("n").over(after))
+                .select("lang", "gram", F.when(F.col("total") > 0, (F.col("n") - F.col("less")) / F.col("total")).otherwise(0.0).alias("own"),
+                        F.when(F.col("total") > 0, F.sum("less").over(after) / F.col("total")).otherwise(1.0).alias("passed")))
+        if shorter is None:
+            rows = rows.withColumn("before", F.lit(1 / (1 << 16)))
+        else:
+            rows = rows.withColumn("short", _last(size - 1)).join(
+                shorter.select("lang", F.col("gram").alias("short"), F.col("probability").alias("before")), ["lang", "short"])
+        shorter = rows.select("lang", "gram", (F.col("own") + F.col("passed") * F.col("before")).alias("probability"))
+    return shorter
+
+
+def _last(size: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -136,63 +148,79 @@ def _repeated_words(words: Words) -> np.ndarray:
     return marked
 
 
-def score_texts(docs: DataFrame, models: dict[str, list], id_column: str = "doc_id", text_column: str = "text",
-                language_column: str = "lang") -> DataFrame:
-    """The counts behind the rules, and the log perplexity (null without words), for every row."""
-    shared = share(docs.sparkSession, models)
+def _measured(part: pa.RecordBatch, words: Words, logs: np.ndarray) -> pa.RecordBatch:
+    size = pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64)
+    signs = pc.count_substring_regex(words.distinct, _SYMBOLS).to_numpy(zero_copy_only=False).astype(np.int64)
+    n, chars = np.diff(words.starts), sums(size[words.codes], words.starts)
+    lines = [[x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")] for text in part.column("text").to_pylist()]
+    return pa.RecordBatch.from_arrays(
+        [part.column("id"), part.column("lang"), pa.array(n), pa.array(chars), pa.array(sums(signs[words.codes], words.starts)),
+         pa.array([len(x) - len(set(x)) for x in lines], pa.int64()), pa.array(sums(_repeated_words(words), words.starts)),
+         pa.array(-logs / np.maximum(chars + n, 1), mask=n == 0)],
+        ["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                words = split_words(part.column("text"))
-                size = pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64)
-                signs = pc.count_substring_regex(words.distinct, _SYMBOLS).to_numpy(zero_copy_only=False).astype(np.int64)
-                n, chars = np.diff(words.starts), sums(size[words.codes], words.starts)
-                lines = [[x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")] for text in part.column("text").to_pylist()]
-                labels = np.array(part.column("lang").to_pylist(), object)
-                by_word = np.repeat(labels, n)
-                grams, word = _grams(words.distinct)
-                total = np.zeros(len(words.codes))
-                for label in set(labels.tolist()):
-                    own = by_word == label
-                    used = np.zeros(len(words.distinct), bool)
-                    used[words.codes[own]] = True
-                    asked = used[word]
-                    logs = np.bincount(word[asked], weights=log_probabilities(held(shared)[label], grams[asked]),
-                                       minlength=len(words.distinct)) if asked.any() else np.zeros(len(words.distinct))
-                    total[own] = logs[words.codes[own]]
-                perplexity = -sums(total, words.starts) / np.maximum(chars + n, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("lang"), pa.array(n), pa.array(chars), pa.array(sums(signs[words.codes], words.starts)),
-                     pa.array([len(x) - len(set(x)) for x in lines], pa.int64()), pa.array(sums(_repeated_words(words), words.starts)),
-                     pa.array(perplexity, mask=n == 0)],
-                    ["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
 
+def score_texts(docs: DataFrame, model: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                language_column: str = "lang", *, table_rows: int = TABLE_ROWS) -> DataFrame:
+    """The counts behind the rules, and the log perplexity (null without words), for every row.
+
+    ``model`` is what ``smoothed`` gives for texts that include these. Workers get ``table_rows`` of its rows at a time,
+    and the texts' sums go from pass to pass.
+    """
+    spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
-                       F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("lang"))
-    return rows.mapInArrow(score, f"id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                                  "n_repeat_words long, log_perplexity double")
+    passes = max(1, -(-model.count() // table_rows))
+
+    def add(shared, last: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = held(shared)
+            for batch in batches:
+                for part in slices(batch, "text", SLICE_BYTES):
+                    words = split_words(part.column("text"))
+                    grams, starts = _grams(words)
+                    logs = np.zeros(len(grams))
+                    for label, at, place, names in _by_language(part, grams, starts):
+                        if label in tables:
+                            keys, values = tables[label]
+                            found = np.minimum(np.searchsorted(keys, names), len(keys) - 1)
+                            logs[at] = np.where(keys[found] == names, values[found], 0.0)[place]
+                    total = part.column("logs").to_numpy() + sums(logs, starts)
+                    if last:
+                        yield _measured(part, words, total)
+                    else:
+                        yield pa.RecordBatch.from_arrays([*part.select(["id", "lang", "text"]).columns, pa.array(total)], ["id", "lang", "text", "logs"])
+        return run
+
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("lang"),
+                       F.col(text_column).cast("string").alias("text"), F.lit(0.0).alias("logs"))
+    for k in range(passes):
+        table = model.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == k).select("lang", "gram", F.log("probability").alias("log")).toArrow().to_pandas()
+        table = {label: (t["gram"].to_numpy(), t["log"].to_numpy()) for label, t in table.sort_values("gram").groupby("lang")}
+        if k + 1 < passes:
+            rows = rows.mapInArrow(add(share(spark, table), False), f"id {kind}, lang string, text string, logs double").checkpoint()
+    return rows.mapInArrow(add(share(spark, table), True), f"id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                                           "n_repeat_words long, log_perplexity double")
 
 
 def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", *,
-                least_words: int = 50, most_repeated: int = 50, spread: float = SPREAD) -> DataFrame:
+                least_words: int = 50, most_repeated: int = 50, below: float = BELOW, above: float = ABOVE) -> DataFrame:
     """The counts of ``score_texts`` with ``base_failed``, ``kept``, and the band ``low``-``high`` of the text's language.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated`` per cent of them in repeated
-    three-word runs. The band is set by the texts that pass: ``spread`` times the width of their middle half to
-    either side of the median, so that it cuts off outliers and not a fixed share. Words are what white space
+    three-word runs. The band is set by the texts that pass: it reaches from ``below`` to ``above`` times the width of
+    their middle half around the median, so that it cuts off outliers and not a fixed share. Words are what white space
     separates. A null or blank text has no words and fails. A null language is a language of its own.
     """
     checkpoint_root(docs.sparkSession)
-    scored = (score_texts(docs, train(docs, text_column, language_column), id_column, text_column, language_column)
+    model = smoothed(count_grams(docs, text_column, language_column).checkpoint()).checkpoint()
+    scored = (score_texts(docs, model, id_column, text_column, language_column)
               .withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
               .checkpoint())
     quarters = (scored.where("NOT base_failed").groupBy("lang")
                 .agg(F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias("q")))
-    reach = F.greatest(F.lit(LEAST), spread * (F.col("q")[2] - F.col("q")[0]))
-    bands = quarters.select("lang", (F.col("q")[1] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
-    # A row for each language, of which the models hold more.
+    low, high = (F.greatest(F.lit(LEAST), spread * (F.col("q")[2] - F.col("q")[0])) for spread in (below, above))
+    bands = quarters.select("lang", (F.col("q")[1] - low).alias("low"), (F.col("q")[1] + high).alias("high"))
+    # A row for each language, of which the model holds more.
     inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
     return (scored.join(F.broadcast(bands), "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
             .withColumnRenamed("id", id_column))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -178,21 +179,58 @@ def test_quality_counts_and_bands(spark, data_dir, odd):
     text = "a b c a b c # $x\nq\nq\n \n "
     r = quality.judge_texts(spark.createDataFrame([(1, text, "en")], "doc_id long, text string, lang string")).first()
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (10, 11, 2, 1, 6)
-    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
-    shuffled = list(docs.where("lang = 'en' AND length(text) > 3000").orderBy("doc_id").first().text)
-    random.Random(1).shuffle(shuffled)
-    found = quality.judge_texts(docs.union(spark.createDataFrame([(-1, "".join(shuffled), "en")], docs.schema)))
-    assert not found.where("doc_id = -1").first().kept
-    assert found.where("kept").count() >= 0.95 * found.where("NOT base_failed").count()
     assert quality.judge_texts(odd.limit(0)).count() == 0
 
 
-def test_kneser_ney_shares_add_up_to_one():
-    grams, _ = quality._grams(pa.array(["banana", "bandana", "cabana"]))
-    names, counts = np.unique(grams, return_counts=True)
-    model = quality.kneser_ney(names, counts)
-    after = np.array([(names[3] >> np.uint64(16) << np.uint64(16)) | np.uint64(c) for c in range(1 << 16)])
-    assert np.exp(quality.log_probabilities(model, after)).sum() == pytest.approx(1)
+def test_junk_leaves_the_bands_and_clean_texts_stay(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    good = docs.join(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
+    clean = good.where("lang = 'en' AND length(text) > 1500").orderBy("doc_id").limit(30).collect()  # few among all texts, which the model learns from
+    made = []  # made up for the test from clean texts
+    for k, row in enumerate(clean):
+        w = row.text.split()
+        mixed_up = random.Random(k).sample(w, len(w))
+        made += [(-3 * k - 1, " ".join(mixed_up), "en"), (-3 * k - 2, " | ".join(w), "en"), (-3 * k - 3, " ".join(f"{x}$$$" for x in w), "en")]
+    found = {r.doc_id: r for r in quality.judge_texts(docs.union(spark.createDataFrame(made, docs.schema))).collect()}
+    rejected = [found[doc_id].log_perplexity > found[doc_id].high and not found[doc_id].kept for doc_id, _, _ in made]
+    assert sum(rejected) >= 0.95 * len(rejected)
+    passing = [found[r.doc_id] for r in good.collect() if not found[r.doc_id].base_failed]
+    assert sum(r.kept for r in passing) >= 0.95 * len(passing)
+
+
+def test_model_equals_plain_smoothing_in_any_number_of_passes(spark):
+    texts = [("banana bandana cabana", "a"), ("an  ant\nran", "a"), ("x", "b"), (None, "a"), ("", "b"), ("漢字 🙂", None), ("ban | ana |", "a")]
+    docs = spark.createDataFrame([(k, *t) for k, t in enumerate(texts)], "doc_id int, text string, lang string")
+    model = quality.smoothed(quality.count_grams(docs).checkpoint()).checkpoint()
+    expected = {}
+    for lang in ("a", "b", None):
+        running = ["   " + "".join(w + " " for w in (t or "").split()) for t, label in texts if label == lang]
+        counts = [Counter(t[i:i + 4] for t in running if "|" not in t for i in range(len(t) - 3))]  # bars are no prose
+        for size in (3, 2, 1):
+            counts.append(Counter(gram[-size:] for gram in counts[-1]))
+
+        def probability(gram, counts=counts):
+            if not gram:
+                return 1 / 65536
+            level = counts[4 - len(gram)]
+            n = [max(1, sum(c == k for c in level.values())) for k in (1, 2, 3, 4)]
+            y = n[0] / (n[0] + 2 * n[1])
+            less = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0), 0.95 * k) for k in (1, 2, 3)]
+            after = {g: c for g, c in level.items() if g[:-1] == gram[:-1]}
+            if not after:
+                return probability(gram[1:])
+            left = sum(less[min(c, 3) - 1] for c in after.values())
+            own = level[gram] - less[min(level[gram], 3) - 1] if gram in level else 0
+            return (own + left * probability(gram[1:])) / sum(after.values())
+
+        for k, (text, label) in enumerate(texts):
+            if label == lang and (text or "").split():
+                t = "   " + "".join(w + " " for w in text.split())
+                expected[k] = -sum(np.log(probability(t[i:i + 4])) for i in range(len(t) - 3)) / (len(t) - 3)
+    for table_rows in (1000, 10):
+        found = quality.score_texts(docs, model, table_rows=table_rows).collect()
+        assert {r.id: r.log_perplexity for r in found if r.n_words} == pytest.approx(expected) and len(found) == len(texts)
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, data_dir, odd):
