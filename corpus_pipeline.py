@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 ``run(spark, folder)`` takes the tables ``documents`` and ``benchmark`` of a folder. Each stage works on what the one
-before has written, so a failed run can go on from the last stage that ended.
+before has written, so a failed run can go on from the last stage that ended, if it is given the same ``work`` folder.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from haulstar.llm import decontamination, line_dedup, near_duplicates, quality, queries
 from haulstar.session import checkpoint_root
+from haulstar.sources.tables import file_status
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,11 +52,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; each result is written below the shared checkpoint folder."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """All stages over the folder's documents.
+
+    Each result is written below ``work``, by default a new folder in the shared checkpoint folder. Stages that have ended
+    there are not run again.
+    """
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
-    base = f"{checkpoint_root(spark).rstrip('/')}/haulstar/corpus/{uuid.uuid4().hex}"
+    base = (work or f"{checkpoint_root(spark).rstrip('/')}/haulstar/corpus/{uuid.uuid4().hex}").rstrip("/")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{base}/{k}")
+        if file_status(spark, f"{base}/{k}/_SUCCESS") is None:
+            stage(spark, docs, folder).write.mode("overwrite").parquet(f"{base}/{k}")
         docs = spark.read.parquet(f"{base}/{k}")
     return docs
