@@ -74,11 +74,15 @@ def _landed(spark: SparkSession, store: str, table: str, up_to: int) -> DataFram
     return rows.filter(F.col("batch_id") <= up_to).drop("batch_id")
 
 
-def landed_rows(spark: SparkSession, store: str, table: str, up_to: int, keys: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """All rows landed so far whose key is in ``keys``, read only from the folders that these keys are dealt to."""
-    key = _KEYS[table]
-    asked = [r.bucket for r in keys.select(_bucket(key, buckets).alias("bucket")).distinct().collect()]  # ``buckets`` rows at most
-    return _landed(spark, store, table, up_to).where(F.col("bucket").isin(asked)).join(keys, key, "left_semi").drop("bucket")
+def folders_of(keys: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """The folders that the keys in the only column of ``keys`` are dealt to (``buckets`` at most)."""
+    return [r.bucket for r in keys.select(_bucket(keys.columns[0], buckets).alias("bucket")).distinct().collect()]
+
+
+def landed_rows(spark: SparkSession, store: str, table: str, up_to: int, keys: DataFrame, folders: list[int]) -> DataFrame:
+    """All rows landed so far whose key is in ``keys``, read only from ``folders``, which these keys are dealt to."""
+    rows = _landed(spark, store, table, up_to).where(F.col("bucket").isin(folders))
+    return rows.join(keys, _KEYS[table], "left_semi").drop("bucket")
 
 
 def _land(rows: DataFrame, table: str, path: str, buckets: int) -> None:
@@ -133,24 +137,25 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
     def new_rows(table: str) -> DataFrame:
         return spark.read.schema(_LANDED[table]).parquet(f"{store}/sources/{table}/batch_id={batch_id}")
 
-    def landed(table: str, keys: DataFrame) -> DataFrame:
-        return landed_rows(spark, store, table, batch_id, keys, buckets)
+    def landed(keys: DataFrame, *tables: str) -> dict[str, DataFrame]:
+        folders = folders_of(keys, buckets)
+        return {table: landed_rows(spark, store, table, batch_id, keys, folders) for table in tables}
 
     touched_trips = (new_rows("trips").select("trip_id")
                      .unionByName(new_rows("delivery_events").select("trip_id"))
                      .unionByName(new_rows("fuel_purchases").select("trip_id"))
                      .unionByName(new_rows("safety_incidents").select("trip_id"))
                      .filter(F.col("trip_id").isNotNull()).distinct())
-    affected = new_rows("loads").select("load_id").unionByName(landed("trip_loads", touched_trips).select("load_id"))
+    affected = new_rows("loads").select("load_id").unionByName(landed(touched_trips, "trip_loads")["trip_loads"].select("load_id"))
     new_prices = new_rows("routes").select("route_id")
     if not new_prices.isEmpty():  # any load may be on these routes
         affected = affected.unionByName(_landed(spark, store, "loads", batch_id).join(new_prices.distinct(), "route_id", "left_semi").select("load_id"))
     write_table(affected.filter(F.col("load_id").isNotNull()).distinct(), f"{store}/affected/batch_id={batch_id}")
     affected = spark.read.schema("load_id string").parquet(f"{store}/affected/batch_id={batch_id}")
 
-    needed = {table: landed(table, affected) for table in ("loads", "trips")}
+    needed = landed(affected, "loads", "trips")
     trip_ids = needed["trips"].select("trip_id").distinct()
-    needed |= {table: landed(table, trip_ids) for table in ("delivery_events", "fuel_purchases", "safety_incidents")}
+    needed |= landed(trip_ids, "delivery_events", "fuel_purchases", "safety_incidents")
     needed["routes"] = _landed(spark, store, "routes", batch_id).drop("bucket")
     recomputed = facts.fact_shipment(facts.shipments(*(clean(needed[table]) for table, clean in _CLEANING.items())))
     write_table(recomputed, f"{store}/fact/batch_id={batch_id}")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstar.plans import cleaning_jobs, facts
-from haulstar.plans.incremental import BUCKETS, SHIPMENT_SOURCES, landed_rows, merge_shipment_batch, stored_fact
+from haulstar.plans.incremental import BUCKETS, SHIPMENT_SOURCES, folders_of, landed_rows, merge_shipment_batch, stored_fact
 from haulstar.sources.schemas import SOURCE_SCHEMAS
 from haulstar.sources.tables import SchemaMismatch, Sources, read_source
 from haulstar.streaming import scans
@@ -83,7 +83,7 @@ def test_merges_keep_every_column_and_write_only_changed_loads(spark, sf001, tmp
     same(stored_fact(spark, store), full)
     # Keys are looked up in the folders that can hold them.
     one = sources["trips"].select("trip_id").limit(1)
-    events = landed_rows(spark, store, "delivery_events", 2, one)
+    events = landed_rows(spark, store, "delivery_events", 2, one, folders_of(one))
     assert events.count() == sources["delivery_events"].join(one, "trip_id", "left_semi").count() > 0
     assert "bucket" in re.search(r"PartitionFilters: \[.*?\]", events._jdf.queryExecution().toString()).group()
     opened, every = (len({r[0] for r in rows.select("_metadata.file_path").distinct().collect()}) for rows in (
