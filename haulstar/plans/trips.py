@@ -1,4 +1,4 @@
-"""Jobs on how trips follow each other: empty moves, double bookings, and the months they add up to.
+"""Jobs on single trips: empty moves, double bookings, driver months, repair costs, and arrivals without a time.
 
 Rows that repeat a trip, a load or a supplied month are copies and count once. A trip runs from its first
 pickup scan to its last delivery scan; scans without an actual time don't count.
@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulstar.rules import UNKNOWN_DRIVER, UNKNOWN_TRUCK
+from haulstar.functions.timestamps import minutes_between
+from haulstar.rules import RULES, UNKNOWN_DRIVER, UNKNOWN_TRUCK
 
 EARTH_RADIUS_MILES = 3_958.8
 
@@ -130,3 +131,53 @@ def reconcile_driver_months(clean_trips: DataFrame, loads: DataFrame, supplied:
     return given.join(actual, ["driver_id", "month"], "full").select(
         "driver_id", "month", "supplied_trips", "actual_trips", "supplied_miles", "actual_miles",
         "supplied_revenue", "actual_revenue", status.alias("status"))
+
+
+def profit_after_maintenance(shipment_rows: DataFrame, clean_maintenance: DataFrame) -> DataFrame:
+    """Each trip's margin less its part of what its truck's repairs cost in that month.
+
+    A truck's trips of a month share its repairs by their miles (NULL or negative: none). Trips of the placeholder
+    truck carry no repairs, nor do those of a month in which the truck has no miles.
+    """
+    month = ["truck_id", "month"]
+    miles = F.greatest(F.coalesce("actual_distance_miles", F.lit(0.0)), F.lit(0.0))
+    trips = shipment_rows.select("trip_id", "truck_id", F.trunc("load_date", "month").alias("month"), "net_trip_margin",
+                                 miles.alias("miles")).dropDuplicates(["trip_id"])
+    repairs = (clean_maintenance.dropDuplicates(["maintenance_id"])
+               .groupBy("truck_id", F.trunc("maintenance_date", "month").alias("month")).agg(F.sum("total_cost").alias("repair_cost")))
+    driven = trips.where(F.col("truck_id") != UNKNOWN_TRUCK).groupBy(*month).agg(F.sum("miles").alias("month_miles"))
+    charged = driven.where("month_miles > 0").join(repairs, month)
+    share = F.coalesce(F.col("repair_cost") * (F.col("miles") / F.col("month_miles")), F.lit(0.0))
+    return (trips.join(charged, month, "left").withColumn("maintenance_share", share)
+            .select("trip_id", *month, "net_trip_margin", "maintenance_share",
+                    (F.col("net_trip_margin") - F.col("maintenance_share")).alias("profit_after_maintenance")))
+
+
+def sla_compliance_bounds(clean_events: DataFrame, limit_minutes: float = RULES.sla_limit_minutes) -> DataFrame:
+    """Lowest and highest possible SLA compliance per month, given that some arrivals have no actual time.
+
+    Such an arrival lies between the trip's first pickup and last delivery. It is late if the pickup was past the
+    limit already, on time if the delivery was within it, and open if neither holds or the two contradict each other.
+    """
+    arrivals = (clean_events.where((F.col("event_type") == RULES.arrival_event_type) & F.col("scheduled_datetime").isNotNull())
+                .dropDuplicates(["event_id"]).select("trip_id", "scheduled_datetime", "actual_datetime"))
+    scan_time = F.col("actual_datetime")
+    ends = clean_events.where(scan_time.isNotNull() & F.col("event_type").isin("Pickup", "Delivery")).groupBy("trip_id").agg(
+        F.min(F.when(F.col("event_type") == "Pickup", scan_time)).alias("picked_up"),
+        F.max(F.when(F.col("event_type") == "Delivery", scan_time)).alias("delivered"))
+
+    def past_limit(time: str) -> Column:
+        return minutes_between(F.col("scheduled_datetime"), F.col(time)) > limit_minutes
+
+    month = F.trunc(F.to_date("scheduled_datetime"), "month").alias("month")
+    timed = arrivals.where(scan_time.isNotNull()).select(
+        month, F.lit(False).alias("dropped"), past_limit("actual_datetime").alias("late"), F.lit(False).alias("open"))
+    surely_late, surely_on_time = F.coalesce(past_limit("picked_up"), F.lit(False)), F.coalesce(~past_limit("delivered"), F.lit(False))
+    dropped = arrivals.where(scan_time.isNull()).join(ends, "trip_id", "left").select(
+        month, F.lit(True), surely_late & ~surely_on_time, surely_late == surely_on_time)
+    counts = timed.unionAll(dropped).groupBy("month").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if("dropped").alias("telematics_drops"),
+        F.count_if("late").alias("late_arrivals"), F.count_if("open").alias("open_arrivals"))
+    on_time_or_open = F.col("arrivals") - F.col("late_arrivals")
+    return counts.select("*", ((on_time_or_open - F.col("open_arrivals")) / F.col("arrivals")).alias("lowest_compliance"),
+                         (on_time_or_open / F.col("arrivals")).alias("highest_compliance"))

@@ -5,7 +5,8 @@ dimensions and facts as DataFrames. Nothing runs until an action; each
 property builds its plan once and reuses it, so every report over the same
 warehouse shares one definition of each table. ``store`` writes the marts and
 returns a warehouse that reads them back, for runs that model once and query
-many times.
+many times. ``cleaned`` gives cleaned tables to use in place of those made from
+the sources, by property name (``clean_trips``).
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ CONCURRENT_WRITES = 4
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, stored: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, stored: str | None = None,
+                 cleaned: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.sources = Sources(spark, folder)
@@ -40,6 +42,8 @@ class Warehouse:
         self._written: set[str] = set(MART_TABLES) if stored else set()
         #: What ``store`` counted in each mart while writing it.
         self.observed: dict[str, dict[str, int]] = {}
+        self._cleaned = cleaned or {}
+        self.__dict__.update(self._cleaned)  # takes the place of the cached properties
 
     def _mart_or(self, name: str, build) -> DataFrame:
         """The stored mart ``name`` when it has been stored, else ``build()``."""
@@ -288,7 +292,7 @@ class Warehouse:
         files; the result has them as ``observed[mart]``.
         """
         out = out_folder.rstrip("/")
-        builder = Warehouse(self.spark, self.folder)
+        builder = Warehouse(self.spark, self.folder, cleaned=self._cleaned)
         builder._stored = out
         watched = {name: (Observation(), columns) for name in MART_TABLES if (columns := counts(name))}
         for level in MART_LEVELS:
@@ -298,6 +302,6 @@ class Warehouse:
             for name in level:
                 builder._written.add(name)
                 builder.__dict__.pop(name, None)
-        stored = Warehouse(self.spark, self.folder, stored=out)
+        stored = Warehouse(self.spark, self.folder, stored=out, cleaned=self._cleaned)
         stored.observed = {name: observation.get for name, (observation, _) in watched.items()}
         return stored

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.plans import cleaning_jobs, dashboard, drill_through, measures, quality, reports, staging, trips
+from haulstar.plans import cleaning_jobs, dashboard, drill_through, facts, measures, quality, recovery, reports, staging, trips
 from haulstar.plans.warehouse import Warehouse
 from haulstar.session import work_folder
 from haulstar.sources.tables import Sources, file_status, table_path, write_table
@@ -350,6 +350,33 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.all_visuals(stored)
 
 
+def assign_stray_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return recovery.assign_stray_fuel(wh.clean_fuel, wh.clean_trips)
+
+
+def recover_missing_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return recovery.recover_missing_drivers(wh.clean_trips, wh.clean_fuel)
+
+
+def restate_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard number before and after lost drivers and stray fuel receipts find their trips."""
+    return recovery.restate_dashboard(Warehouse(spark, folder), work_folder(spark, "restate_dashboard", folder))
+
+
+def profit_after_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    # Margins don't depend on scans, so the largest table isn't read.
+    no_scans = wh.clean_events.where(F.lit(False))
+    margins = facts.shipments(wh.loads, wh.clean_trips, no_scans, wh.clean_fuel, wh.clean_incidents, wh.routes)
+    return trips.profit_after_maintenance(margins, wh.clean_maintenance)
+
+
+def sla_compliance_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.sla_compliance_bounds(Warehouse(spark, folder).clean_events)
+
+
 # Quality --------------------------------------------------------------------
 
 
