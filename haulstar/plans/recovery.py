@@ -19,7 +19,7 @@ ANY = ""
 
 def _trips_by_day(clean_trips: DataFrame) -> DataFrame:
     """Trips and smallest trip ID per dispatch day of each truck and driver, of each truck, and of each driver."""
-    trips = clean_trips.dropDuplicates(["trip_id"]).select("trip_id", "truck_id", "driver_id", F.to_date("dispatch_date").alias("day"))
+    trips = clean_trips.select("trip_id", "truck_id", "driver_id", F.to_date("dispatch_date").alias("day")).distinct()
     return (trips.where("day IS NOT NULL")
             .groupingSets([["truck_id", "driver_id", "day"], ["truck_id", "day"], ["driver_id", "day"]], "truck_id", "driver_id", "day")
             .agg(F.count(F.lit(1)).alias("trips"), F.min("trip_id").alias("first_trip"))
@@ -35,8 +35,8 @@ def assign_stray_fuel(clean_fuel: DataFrame, clean_trips: DataFrame, max_days: i
     Receipts never meet single trips: each looks up a few counts of trips by truck, driver and day, so a truck with
     very many trips and receipts costs no more than others.
     """
-    strays = (clean_fuel.join(clean_trips.select("trip_id"), "trip_id", "left_anti").dropDuplicates(["fuel_purchase_id"])
-              .select("fuel_purchase_id", "truck_id", "driver_id", "total_cost", F.to_date("purchase_date").alias("bought")))
+    strays = (clean_fuel.join(clean_trips.select("trip_id"), "trip_id", "left_anti")
+              .select("fuel_purchase_id", "truck_id", "driver_id", "total_cost", F.to_date("purchase_date").alias("bought")).distinct())
     truck, driver = F.col("truck_id"), F.col("driver_id")
     has_truck, has_driver = truck != UNKNOWN_TRUCK, driver != UNKNOWN_DRIVER
 
@@ -69,7 +69,7 @@ def recover_missing_drivers(clean_trips: DataFrame, clean_fuel: DataFrame) -> Da
     A receipt speaks for the driver on it or else for the holder of its fuel card: the driver on most of the card's
     receipts. The driver for whom most receipts speak is named, with the number of receipts for and against.
     """
-    receipts = clean_fuel.dropDuplicates(["fuel_purchase_id"]).select("trip_id", "driver_id", "fuel_card_number")
+    receipts = clean_fuel.select("fuel_purchase_id", "trip_id", "driver_id", "fuel_card_number").distinct()
     named = F.col("driver_id") != UNKNOWN_DRIVER
     holders = (_most_frequent_driver(receipts.where(named & (F.col("fuel_card_number") != "")), "fuel_card_number")
                .select("fuel_card_number", F.col("driver_id").alias("holder")))
