@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulstar.plans.dashboard import all_visuals
+from haulstar.plans.dashboard import as_measures, visuals
 from haulstar.plans.warehouse import Warehouse
 from haulstar.rules import UNKNOWN_DRIVER, UNKNOWN_TRUCK
 from haulstar.sources.tables import write_tables
@@ -98,7 +98,7 @@ def restate_dashboard(warehouse: Warehouse, out_folder: str) -> DataFrame:
     """Every dashboard number before and after lost drivers and stray receipts find their trips.
 
     Below ``out_folder``, ``cleaned`` and ``restored`` hold the trips and receipts, ``before`` and ``after`` the star
-    schemas built from them. A rerun replaces all four.
+    schemas built from them, and ``before_numbers`` and ``after_numbers`` their visuals. A rerun replaces all of them.
     """
     spark, out = warehouse.spark, out_folder.rstrip("/")
 
@@ -112,6 +112,9 @@ def restate_dashboard(warehouse: Warehouse, out_folder: str) -> DataFrame:
     sides = []
     for side, tables in (("before", cleaned), ("after", restored)):
         marts = Warehouse(spark, warehouse.folder, cleaned=tables).store(f"{out}/{side}")
-        sides.append(all_visuals(marts).withColumn("side", F.lit(side)))
+        # Each visual is stored by itself, which keeps every plan small.
+        numbers = {f"{out}/{side}_numbers/{name}": as_measures(name, *visual) for name, visual in visuals(marts).items()}
+        write_tables(numbers)
+        sides.append(spark.read.parquet(*numbers).withColumn("side", F.lit(side)))
     value = {side: F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"value_{side}") for side in ("before", "after")}
     return sides[0].unionAll(sides[1]).groupBy("visual", "row_key", "measure").agg(value["before"], value["after"])
