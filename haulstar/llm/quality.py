@@ -2,9 +2,10 @@
 
 The language model is trained on the corpus itself. Spark counts the n-grams of the running texts, across the borders of
 words, and smooths the counts (modified Kneser-Ney) into the probability of each n-gram's last character after the
-others, a table with sorted n-grams. A text is rejected if its perplexity lies outside the band that holds for its
-language: above it lies text that is unlike the rest, such as words in a random order or between signs, and below it
-text that says the same over and over.
+others, a table with sorted n-grams. Each character counts with the language in which it is likeliest, so a passage in
+another language does no harm. A text is rejected if its perplexity lies outside the band that holds for its language:
+above it lies text that is unlike the rest, such as words in a random order or between signs, and below it text that
+says the same over and over.
 """
 
 from __future__ import annotations
@@ -164,26 +165,24 @@ def score_texts(docs: DataFrame, model: DataFrame, id_column: str = "doc_id", te
                 language_column: str = "lang", *, table_rows: int = TABLE_ROWS) -> DataFrame:
     """The counts behind the rules, and the log perplexity (null without words), for every row.
 
-    ``model`` is what ``smoothed`` gives for texts that include these. Workers get ``table_rows`` of its rows at a time,
-    and the texts' sums go from pass to pass.
+    ``model`` is what ``smoothed`` gives for texts that include these. An n-gram has its highest probability in any
+    language. Workers get ``table_rows`` n-grams at a time, and the texts' sums go from pass to pass.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
-    passes = max(1, -(-model.count() // table_rows))
+    likeliest = model.groupBy("gram").agg(F.log(F.max("probability")).alias("log")).checkpoint()
+    passes = max(1, -(-likeliest.count() // table_rows))
 
     def add(shared, last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = held(shared)
+            keys, values = held(shared)
             for batch in batches:
                 for part in slices(batch, "text", SLICE_BYTES):
                     words = split_words(part.column("text"))
                     grams, starts = _grams(words)
-                    logs = np.zeros(len(grams))
-                    for label, at, place, names in _by_language(part, grams, starts):
-                        if label in tables:
-                            keys, values = tables[label]
-                            found = np.minimum(np.searchsorted(keys, names), len(keys) - 1)
-                            logs[at] = np.where(keys[found] == names, values[found], 0.0)[place]
+                    place, names = pd.factorize(grams)
+                    found = np.searchsorted(keys[:-1], names)
+                    logs = np.where(keys[found] == names, values[found], 0.0)[place]
                     total = part.column("logs").to_numpy() + sums(logs, starts)
                     if last:
                         yield _measured(part, words, total)
@@ -194,8 +193,9 @@ def score_texts(docs: DataFrame, model: DataFrame, id_column: str = "doc_id", te
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("lang"),
                        F.col(text_column).cast("string").alias("text"), F.lit(0.0).alias("logs"))
     for k in range(passes):
-        table = model.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == k).select("lang", "gram", F.log("probability").alias("log")).toArrow().to_pandas()
-        table = {label: (t["gram"].to_numpy(), t["log"].to_numpy()) for label, t in table.sort_values("gram").groupby("lang")}
+        table = likeliest.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == k).toArrow().to_pandas().sort_values("gram")
+        # The last row stands for n-grams beyond the table and adds nothing.
+        table = np.append(table["gram"].to_numpy(), 0), np.append(table["log"].to_numpy(), 0.0)
         if k + 1 < passes:
             rows = rows.mapInArrow(add(share(spark, table), False), f"id {kind}, lang string, text string, logs double").checkpoint()
     return rows.mapInArrow(add(share(spark, table), True), f"id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "

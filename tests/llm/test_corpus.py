@@ -199,6 +199,15 @@ def test_junk_leaves_the_bands_and_clean_texts_stay(spark, data_dir):
     assert sum(r.kept for r in passing) >= 0.95 * len(passing)
 
 
+def test_passages_in_another_language_do_not_make_a_text_poor(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    kept = quality.judge_texts(docs).where("kept AND n_words > 200").select("doc_id")
+    clean = {lang: [r.text for r in docs.join(kept, "doc_id").where(F.col("lang") == lang).orderBy("doc_id").limit(20).collect()] for lang in ("en", "fr")}
+    made = [(-k, f"{en[:800]}\n{fr[:800]}", "en") for k, (en, fr) in enumerate(zip(clean["en"], clean["fr"]), 1)]  # made up for the test
+    found = quality.judge_texts(docs.union(spark.createDataFrame(made, docs.schema))).where("doc_id < 0")
+    assert found.where("kept").count() >= 0.95 * len(made) > 10
+
+
 def test_model_equals_plain_smoothing_in_any_number_of_passes(spark):
     texts = [("banana bandana cabana", "a"), ("an  ant\nran", "a"), ("x", "b"), (None, "a"), ("", "b"), ("漢字 🙂", None), ("ban | ana |", "a")]
     docs = spark.createDataFrame([(k, *t) for k, t in enumerate(texts)], "doc_id int, text string, lang string")
