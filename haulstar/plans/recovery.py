@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.plans.dashboard import as_measures, visuals
-from haulstar.plans.warehouse import Warehouse
+from haulstar.plans.warehouse import MART_TABLES, Warehouse
 from haulstar.rules import UNKNOWN_DRIVER, UNKNOWN_TRUCK
 from haulstar.sources.tables import write_tables
 
+# The marts that depend on a trip's driver or a receipt's trip. All others are the same before and after the repairs.
+REPAIRED_MARTS = ("shipment_rows", "fact_shipment", "fact_fuel_purchase")
+
 # Stands for every truck or every driver among the counted trips; cleaned IDs are never empty.
 ANY = ""
 
@@ -109,9 +112,11 @@ def restate_dashboard(warehouse: Warehouse, out_folder: str) -> DataFrame:
 
     cleaned = stored("cleaned", warehouse.clean_trips, warehouse.clean_fuel)
     restored = stored("restored", *restore_links(**cleaned))
-    sides = []
+    sides, same = [], {}
     for side, tables in (("before", cleaned), ("after", restored)):
-        marts = Warehouse(spark, warehouse.folder, cleaned=tables).store(f"{out}/{side}")
+        Warehouse(spark, warehouse.folder, cleaned=tables | same).store(f"{out}/{side}")
+        marts = Warehouse(spark, warehouse.folder, stored=f"{out}/{side}", cleaned=tables)
+        same = {name: getattr(marts, name) for name in MART_TABLES if name not in REPAIRED_MARTS}
         # Each visual is stored by itself, which keeps every plan small.
         numbers = {f"{out}/{side}_numbers/{name}": as_measures(name, *visual) for name, visual in visuals(marts).items()}
         write_tables(numbers)

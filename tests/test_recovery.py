@@ -9,8 +9,9 @@ import pytest
 
 from haulstar import runs
 from haulstar.oracles import oracle_queries
-from haulstar.plans import recovery
+from haulstar.plans import dimensions, recovery
 from haulstar.plans.cleaning_jobs import clean_fuel_purchases, clean_trips
+from haulstar.plans.warehouse import MART_TABLES, Warehouse
 from tests.builders import table
 from tests.compare import diff_rows, duckdb_with_sources
 
@@ -74,3 +75,17 @@ def test_restated_dashboard(spark, data_dir, sample, tmp_path):
               and r.measure in ("total_revenue", "sla_compliance", "shipments", "shipment_count")]
     assert steady and not diff_rows([(r.row_key, r.value_before) for r in steady], [(r.row_key, r.value_after) for r in steady])
     assert any(r.value_before != r.value_after for r in rows if r.visual == "driver_ranking")
+
+
+def test_marts_that_repairs_leave_alone_are_built_once(spark, data_dir, tmp_path, monkeypatch):
+    built = []
+    for name in ("dim_driver", "dim_truck", "dim_customer"):
+        build = getattr(dimensions, name)
+        monkeypatch.setattr(dimensions, name, lambda *args, name=name, build=build: built.append(name) or build(*args))
+    recovery.restate_dashboard(Warehouse(spark, os.path.join(data_dir, "sf0.001")), str(tmp_path))
+    assert sorted(built) == ["dim_customer", "dim_driver", "dim_truck"]
+    for name in MART_TABLES:
+        before, after = (spark.read.parquet(f"{tmp_path}/{side}/{name}") for side in ("before", "after"))
+        assert before.count() == after.count()
+        if name not in recovery.REPAIRED_MARTS:
+            assert before.exceptAll(after).isEmpty()
