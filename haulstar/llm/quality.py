@@ -119,10 +119,14 @@ def smoothed(counts: DataFrame) -> DataFrame:
         less = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         # At most one row for each character that can follow.
         after = Window.partitionBy("lang", F.shiftrightunsigned("gram", 16))
+        # In a large corpus nothing may be taken from any count. An n-gram that has none gets half a count then, as no
+        # probability may be zero.
+        taken = F.sum("less").over(after)
+        taken = F.when((F.col("n") == 0) & (taken == 0), 0.5).otherwise(taken)
         rows = (level.join(_discounts(level), "lang").withColumn("less", less)
                 .withColumn("total", F.sum("n").over(after))
                 .select("lang", "gram", F.when(F.col("total") > 0, (F.col("n") - F.col("less")) / F.col("total")).otherwise(0.0).alias("own"),
-                        F.when(F.col("total") > 0, F.sum("less").over(after) / F.col("total")).otherwise(1.0).alias("passed")))
+                        F.when(F.col("total") > 0, taken / F.col("total")).otherwise(1.0).alias("passed")))
         if shorter is None:
             rows = rows.withColumn("before", F.lit(1 / (1 << 16)))
         else:

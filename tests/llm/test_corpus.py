@@ -242,6 +242,14 @@ def test_model_equals_plain_smoothing_in_any_number_of_passes(spark):
         assert {r.id: r.log_perplexity for r in found if r.n_words} == pytest.approx(expected) and len(found) == len(texts)
 
 
+def test_signs_that_only_junk_holds_leave_every_text_a_perplexity(spark):
+    # Each letter and the space follow four others, so that smoothing takes nothing from their counts.
+    plain = " ".join(a + b for a in "abcd" for b in "abcd" if a != b)
+    docs = spark.createDataFrame([(1, plain, "a"), (2, "ab | cd |", "a"), (3, plain, "a")], "doc_id int, text string, lang string").coalesce(1)
+    found = {r.id: r.log_perplexity for r in quality.score_texts(docs, quality.smoothed(quality.count_grams(docs).checkpoint())).collect()}
+    assert np.isfinite(list(found.values())).all() and found[1] == pytest.approx(found[3]) and found[2] > found[1]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_dir, odd):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 4 <> 2"))
