@@ -31,7 +31,7 @@ from haulstar.session import checkpoint_root
 GRAM = 40
 
 #: Different snippets of one anchor in a shard, and the bytes of snippets sorted at once: more would not fit a core's cache.
-SNIPPETS, SHARD_BYTES = 20_000, 1 << 19
+SNIPPETS, SHARD_BYTES = 20_000, 1 << 17
 
 #: Texts are hashed in slices of this many bytes, for the same reason.
 SLICE_BYTES = 1 << 18
@@ -129,7 +129,7 @@ def suffix_array(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
         more = left[group] > seen
         after = np.where(more, len(sizes) + rank[np.where(more, group + seen, 0)], snippet[group])
         both = (rank[group] << 32) | after
-        by = np.argsort(both)
+        by = np.argsort(both, kind="stable")  # the groups are in order already, which this kind makes use of
         order[at], both = group[by], both[by]
         opens[at] = np.append(True, np.diff(both) != 0)
         rank[order[at]] = np.maximum.accumulate(np.where(opens[at], at, 0))
@@ -183,7 +183,8 @@ def _judged(length: int):
     """Which strings of the snippets repeat in their shard, as ``first`` to ``last`` string of a snippet; and for anchors
     with more shards, a row for each range of hashes with one string of every kind."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _by_groups(batches, ["anchor", "part"], SHARD_BYTES):
+        small = (part for batch in batches for part in slices(batch, "snippet", SHARD_BYTES))
+        for shard in _by_groups(small, ["anchor", "part"], SHARD_BYTES):
             data, starts = _bytes(shard.column("snippet"))
             anchor, print_, n, parts = (shard.column(c).to_numpy() for c in ("anchor", "print", "n", "parts"))
             order, shared = suffix_array(data, starts)

@@ -7,8 +7,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from haulstar.llm import repeated_bytes
 from haulstar.llm.repeated_bytes import remove_repeated_bytes, suffix_array
 
 
@@ -36,6 +38,26 @@ def test_suffixes_are_in_order_with_their_common_prefixes():
         assert shared.tolist() == [0] + [len(os.path.commonprefix([a, b])) for (a, _), (b, _) in zip(suffixes, suffixes[1:], strict=False)]
 
 
+def test_a_large_batch_is_sorted_in_small_shards(monkeypatch):
+    sizes = []
+
+    def sort(data, starts):
+        sizes.append(len(data))
+        return suffix_array(data, starts)
+
+    monkeypatch.setattr(repeated_bytes, "suffix_array", sort)
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 1 << 16)
+    pick = random.Random(3)
+    pairs = [pick.randbytes(250) for _ in range(2_000)]
+    snippets = [s for p in pairs for s in (p, p[:240] + b"0123456789")]
+    n = len(snippets)
+    batch = pa.record_batch({"anchor": np.arange(n) // 2, "part": np.zeros(n, np.int32), "parts": np.ones(n, np.int32), "print": np.arange(n),
+                             "n": np.ones(n, np.int64), "snippet": pa.array(snippets, pa.binary())})
+    found = pa.Table.from_batches(repeated_bytes._judged(200)(iter([batch])))
+    assert max(sizes) <= 2 * repeated_bytes.SHARD_BYTES and sum(sizes) == 250 * n
+    assert found.num_rows == n and set(found["first"].to_pylist()) == {0} and set(found["last"].to_pylist()) <= set(range(40, 51))
+
+
 @pytest.mark.parametrize("snippets", [20_000, 3])  # the second deals each frequent anchor to many shards
 def test_removed_bytes_are_those_of_a_full_table(spark, snippets):
     pick = random.Random(7)
