@@ -53,6 +53,12 @@ _LANDED = RAW_SCHEMAS | {"trip_loads": T.StructType([RAW_SCHEMAS["trips"]["trip_
 #: A store keeps the number that it began with.
 BUCKETS = 32
 
+#: Rows that a landed file should hold at least on average, where a batch has enough of them.
+ROWS_PER_FILE = 1000
+
+#: All landed rows and versions of the fact are kept, so they are packed tighter than Spark does it by default.
+COMPRESSION = "zstd"
+
 
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -85,13 +91,23 @@ def landed_rows(spark: SparkSession, store: str, table: str, up_to: int, keys: D
     return rows.join(keys, _KEYS[table], "left_semi").drop("bucket")
 
 
+def fills_folders(rows: DataFrame, buckets: int = BUCKETS) -> bool:
+    """Whether the partitions of ``rows`` hold enough rows on average for each to write a file of its own to every folder."""
+    n, partitions = (rows.select(F.spark_partition_id().alias("partition"))
+                     .agg(F.count(F.lit(1)), F.count_distinct("partition")).first())
+    return n >= partitions * buckets * ROWS_PER_FILE
+
+
 def _land(rows: DataFrame, table: str, path: str, buckets: int) -> None:
     rows = rows.select(*_LANDED[table].names)
     if table in _KEYS:
-        rows = rows.withColumn("bucket", _bucket(_KEYS[table], buckets)).repartition("bucket").sortWithinPartitions("bucket", _KEYS[table])
+        # Rows of large batches are dealt to the folders where they are; only those of small ones are first brought together.
+        gathered = not fills_folders(rows, buckets)
+        rows = rows.withColumn("bucket", _bucket(_KEYS[table], buckets))
+        rows = (rows.repartition("bucket") if gathered else rows).sortWithinPartitions("bucket", _KEYS[table])
     else:
         rows = rows.withColumn("bucket", F.lit(0))
-    write_table(rows, path, partition_by=["bucket"])
+    write_table(rows, path, partition_by=["bucket"], compression=COMPRESSION)
 
 
 def stored_fact(spark: SparkSession, store: str) -> DataFrame:
@@ -110,7 +126,12 @@ def _current(spark: SparkSession, store: str, commits: list[tuple[int, bool]]) -
     changed = (spark.read.schema("load_id string, batch_id int").parquet(f"{store}/affected")
                .where(F.col("batch_id").isin(newer)).groupBy("load_id").agg(F.max("batch_id").alias("batch_id")))
     versions = spark.read.schema(T.StructType([*empty.schema.fields, T.StructField("batch_id", T.IntegerType())]))
-    latest = versions.parquet(f"{store}/fact").where(F.col("batch_id").isin(newer)).join(changed, ["load_id", "batch_id"], "left_semi")
+    stored = versions.parquet(f"{store}/fact")
+    # No later batch can have changed the rows of the newest one.
+    latest = stored.where(F.col("batch_id") == newer[-1])
+    if newer[:-1]:
+        earlier = stored.where(F.col("batch_id").isin(newer[:-1])).join(changed, ["load_id", "batch_id"], "left_semi")
+        latest = latest.unionByName(earlier.select(*latest.columns))
     return rows.join(changed, "load_id", "left_anti").select(*rows.columns).unionByName(latest.select(*rows.columns))
 
 
@@ -154,11 +175,13 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
     affected = spark.read.schema("load_id string").parquet(f"{store}/affected/batch_id={batch_id}")
 
     needed = landed(affected, "loads", "trips")
-    trip_ids = needed["trips"].select("trip_id").distinct()
+    # Stored, as three tables are looked up by these trips.
+    write_table(needed["trips"].select("trip_id").distinct(), f"{store}/affected_trips/batch_id={batch_id}")
+    trip_ids = spark.read.schema("trip_id string").parquet(f"{store}/affected_trips/batch_id={batch_id}")
     needed |= landed(trip_ids, "delivery_events", "fuel_purchases", "safety_incidents")
     needed["routes"] = _landed(spark, store, "routes", batch_id).drop("bucket")
     recomputed = facts.fact_shipment(facts.shipments(*(clean(needed[table]) for table, clean in _CLEANING.items())))
-    write_table(recomputed, f"{store}/fact/batch_id={batch_id}")
+    write_table(recomputed, f"{store}/fact/batch_id={batch_id}", compression=COMPRESSION)
     commits = [*_commits(spark, store), (batch_id, False)]
     compact = sum(not compacted for _, compacted in commits) % compact_every == 0
     if compact:

@@ -97,3 +97,22 @@ def test_merges_keep_every_column_and_write_only_changed_loads(spark, sf001, tmp
     assert spark.read.parquet(f"{store}/affected/batch_id=3").count() == 1
     merge_shipment_batch(spark, store, 3, {"fuel_purchases": receipt}, compact_every=2)
     assert stored_fact(spark, store).count() == full.count()
+
+
+def test_large_batches_are_landed_without_moving_their_rows(spark, tmp_path):
+    store = f"file:{tmp_path / 'store'}"
+
+    def loads(first, n):
+        ids = spark.range(first, first + n, 1, 2).select(F.format_string("LOAD%012d", "id").alias("load_id"))
+        return ids.select(*(F.col("load_id") if f.name == "load_id" else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in SOURCE_SCHEMAS["loads"].fields))
+
+    def files_per_folder(batch):
+        landed = spark.read.parquet(f"{store}/sources/loads").where(F.col("batch_id") == batch)
+        assert landed.select("load_id").distinct().count() == landed.count()
+        return {r.n for r in landed.groupBy("bucket").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()}, landed.count()
+
+    merge_shipment_batch(spark, store, 1, {"loads": loads(0, 6000)}, buckets=2)
+    merge_shipment_batch(spark, store, 2, {"loads": loads(6000, 60)}, buckets=2)
+    assert files_per_folder(1) == ({2}, 6000)  # each of the two partitions deals its own rows
+    assert files_per_folder(2) == ({1}, 60)  # few rows share a file
