double_booked_assets: deal each asset's trips once

Symptom: double_booked_assets shuffled six times as many bytes as it read: 362 MB over 0.06 GB of trips and scans.
Evidence: The plan had 14 exchanges and 5 sort-merge joins. The order of starts and ends was built twice, then joined back to the trips by asset and time, and the scans' facilities travelled along unused.
Fix: Trips are dealt by asset once, with their IDs, and their ends once more by trip, where each end looks back at its start. Trip times are aggregates of their own, so facilities are shuffled only by truck_empty_miles, which uses them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 874 -> 497 s, shuffle 4.01 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.24 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 4117 -> 1817 s, shuffle 25.10 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.44 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 693 -> 404 s, shuffle 2.84 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.24 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 210 MB.

@@ -18,18 +18,19 @@ EARTH_RADIUS_MILES = 3_958.8
 
 
 def _trip_ends(clean_events: DataFrame) -> DataFrame:
-    """``trip_id`` with the time and facility of its first pickup and last delivery, for trips that have both."""
-    time = F.col("actual_datetime")
+    """``trip_id`` with the times of its first pickup and last delivery and, as ``first`` and ``last``, those scans' facilities.
+
+    Whatever a trip lacks is NULL. Times and scans are aggregates of their own, so each job shuffles only those it uses.
+    """
+    time, pickup, delivery = F.col("actual_datetime"), F.col("event_type") == "Pickup", F.col("event_type") == "Delivery"
     # The longer before the end of time, the later a scan ranks: the last delivery is a minimum too, so ties
     # go to the smallest event ID at both ends.
     back = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz") - time
     scans = clean_events.where(time.isNotNull() & F.col("event_type").isin("Pickup", "Delivery"))
-    ends = scans.groupBy("trip_id").agg(
-        F.min(F.when(F.col("event_type") == "Pickup", F.struct(time.alias("time"), "event_id", "facility_id"))).alias("first"),
-        F.min(F.when(F.col("event_type") == "Delivery", F.struct(back, "event_id", "facility_id", time.alias("time")))).alias("last"))
-    return ends.where("first IS NOT NULL AND last IS NOT NULL").select(
-        "trip_id", F.col("first.time").alias("trip_start"), F.col("first.facility_id").alias("pickup_facility"),
-        F.col("last.time").alias("trip_end"), F.col("last.facility_id").alias("dropoff_facility"))
+    return scans.groupBy("trip_id").agg(
+        F.min(F.when(pickup, time)).alias("trip_start"), F.max(F.when(delivery, time)).alias("trip_end"),
+        F.min(F.when(pickup, F.struct(time.alias("time"), "event_id", "facility_id"))).alias("first"),
+        F.min(F.when(delivery, F.struct(back, "event_id", "facility_id"))).alias("last"))
 
 
 def _miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -46,8 +47,11 @@ def truck_empty_miles(clean_trips: DataFrame, clean_events: DataFrame, facilitie
     An empty move leads from the facility of one trip's delivery to that of the next trip's pickup, as the crow
     flies. Its length is unknown where a facility is. Moves count in the month in which they end.
     """
+    ends = _trip_ends(clean_events).where("first IS NOT NULL AND last IS NOT NULL").select(
+        "trip_id", F.col("first.time").alias("trip_start"), F.col("first.facility_id").alias("pickup_facility"),
+        F.col("last.facility_id").alias("dropoff_facility"))
     trips = (clean_trips.dropDuplicates(["trip_id"]).where(F.col("truck_id") != UNKNOWN_TRUCK)
-             .select("trip_id", "truck_id", "actual_distance_miles").join(_trip_ends(clean_events), "trip_id"))
+             .select("trip_id", "truck_id", "actual_distance_miles").join(ends, "trip_id"))
     order = Window.partitionBy("truck_id").orderBy("trip_start", "trip_id")
     moves = trips.select(
         "truck_id", F.trunc(F.to_date("trip_start"), "month").alias("month"), "actual_distance_miles", "pickup_facility",
@@ -78,31 +82,32 @@ def double_booked_assets(clean_trips: DataFrame, clean_events: DataFrame) -> Dat
     """
     trips = (clean_trips.dropDuplicates(["trip_id"]).select("trip_id", "truck_id", "driver_id")
              .join(_trip_ends(clean_events), "trip_id").where("trip_start < trip_end"))
-    asset = ["asset_type", "asset_id"]
+    asset = ["is_truck", "asset_id"]
     booked = trips.select("trip_id", "trip_start", "trip_end", F.inline(F.array(
-        F.struct(F.lit("truck").alias("asset_type"), F.col("truck_id").alias("asset_id")),
-        F.struct(F.lit("driver").alias("asset_type"), F.col("driver_id").alias("asset_id"))))
+        F.struct(F.lit(True).alias("is_truck"), F.col("truck_id").alias("asset_id")),
+        F.struct(F.lit(False).alias("is_truck"), F.col("driver_id").alias("asset_id"))))
     ).where(~F.col("asset_id").isin(UNKNOWN_TRUCK, UNKNOWN_DRIVER))
-    moments = booked.select(*asset, F.inline(F.array(
-        F.struct(F.col("trip_start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-        F.struct(F.col("trip_end").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
-    ).groupBy(*asset, "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-    order = Window.partitionBy(*asset).orderBy("at")
+    # Trips are split into their two ends only after the shuffle, which halves its rows.
+    moments = booked.repartition(*asset).select(*asset, "trip_id", F.inline(F.array(
+        F.struct(F.col("trip_start").alias("at"), F.lit(1).alias("starts")),
+        F.struct(F.col("trip_end").alias("at"), F.lit(0).alias("starts")))))
+    # Trips that end at a time come before those that start then: they don't clash.
+    order = Window.partitionBy(*asset).orderBy("at", "starts")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = moments.select(
-        *asset, "at", F.lag("at").over(order).alias("before"),
-        (F.sum("starts").over(so_far) - F.col("starts")).alias("started"),
-        F.sum("ends").over(so_far).alias("ended"),
-        (F.sum(F.col("starts") - F.col("ends")).over(so_far) - F.col("starts") + F.col("ends")).alias("running"))
-    shared = F.when(F.col("running") > 1, F.timestamp_diff("MICROSECOND", F.col("before"), F.col("at"))).otherwise(0)
-    timeline = counted.select(*asset, "at", "started", "ended", F.sum(shared).over(so_far).alias("shared"))
-    at_start = timeline.select(*asset, F.col("at").alias("trip_start"), "ended", F.col("shared").alias("shared_at_start"))
-    at_end = timeline.select(*asset, F.col("at").alias("trip_end"), "started", F.col("shared").alias("shared_at_end"))
-    return (booked.join(at_start, [*asset, "trip_start"]).join(at_end, [*asset, "trip_end"])
-            .select(*asset, "trip_id", "trip_start", "trip_end",
-                    (F.col("started") - F.col("ended") - 1).alias("clashing_trips"),
-                    ((F.col("shared_at_end") - F.col("shared_at_start")) / F.lit(60_000_000.0)).alias("clash_minutes"))
-            .where("clashing_trips > 0"))
+    started = F.sum("starts").over(so_far) - F.col("starts")
+    ended = F.row_number().over(order) - 1 - started
+    since = F.timestamp_diff("MICROSECOND", F.lag("at").over(order), F.col("at"))
+    counted = moments.select(*asset, "trip_id", "at", F.when(F.col("starts") == 1, ended).otherwise(started).alias("others"),
+                             F.when(started - ended > 1, since).otherwise(0).alias("shared"))
+    by_time = Window.partitionBy(*asset).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = counted.withColumn("shared", F.sum("shared").over(by_time))
+    # The end of each trip looks back at its start. Dealt by trip, a busy asset's rows are spread over all tasks.
+    trip = Window.partitionBy("trip_id", "is_truck").orderBy("at")
+    return timeline.repartition("trip_id").select(
+        F.when(F.col("is_truck"), "truck").otherwise("driver").alias("asset_type"), "asset_id", "trip_id",
+        F.lag("at").over(trip).alias("trip_start"), F.col("at").alias("trip_end"),
+        (F.col("others") - F.lag("others").over(trip) - 1).alias("clashing_trips"),
+        ((F.col("shared") - F.lag("shared").over(trip)) / F.lit(60_000_000.0)).alias("clash_minutes")).where("clashing_trips > 0")
 
 
 def reconcile_driver_months(clean_trips: DataFrame, loads: DataFrame, supplied: DataFrame,
