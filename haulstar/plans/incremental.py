@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from haulstar.plans import cleaning_jobs, facts
 from haulstar.sources.schemas import RAW_SCHEMAS
-from haulstar.sources.tables import read_or_empty, write_table
+from haulstar.sources.tables import read_or_empty, subfolders, write_table
 
 # The shipment sources in the order that the fact takes them, with their cleaning.
 _CLEANING = {
@@ -98,16 +98,18 @@ def fills_folders(rows: DataFrame, buckets: int = BUCKETS) -> bool:
     return n >= partitions * buckets * ROWS_PER_FILE
 
 
-def _land(rows: DataFrame, table: str, path: str, buckets: int) -> None:
-    rows = rows.select(*_LANDED[table].names)
-    if table in _KEYS:
-        # Rows of large batches are dealt to the folders where they are; only those of small ones are first brought together.
-        gathered = not fills_folders(rows, buckets)
-        rows = rows.withColumn("bucket", _bucket(_KEYS[table], buckets))
-        rows = (rows.repartition("bucket") if gathered else rows).sortWithinPartitions("bucket", _KEYS[table])
-    else:
-        rows = rows.withColumn("bucket", F.lit(0))
-    write_table(rows, path, partition_by=["bucket"], compression=COMPRESSION)
+def _land(rows: DataFrame, paths: dict[str, str], buckets: int) -> None:
+    """Store ``rows`` at the path of each table, with that table's columns and key."""
+    # Rows of large batches are dealt to the folders where they are; only those of small ones are first brought together.
+    gathered = any(table in _KEYS for table in paths) and not fills_folders(rows, buckets)
+    for table, path in paths.items():
+        dealt = rows.select(*_LANDED[table].names)
+        if table in _KEYS:
+            dealt = dealt.withColumn("bucket", _bucket(_KEYS[table], buckets))
+            dealt = (dealt.repartition("bucket") if gathered else dealt).sortWithinPartitions("bucket", _KEYS[table])
+        else:
+            dealt = dealt.withColumn("bucket", F.lit(0))
+        write_table(dealt, path, partition_by=["bucket"], compression=COMPRESSION)
 
 
 def stored_fact(spark: SparkSession, store: str) -> DataFrame:
@@ -150,9 +152,10 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
     if done and batch_id < done[-1]:
         raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was merged")
     new = {t: batch[t] if batch.get(t) is not None else spark.createDataFrame([], RAW_SCHEMAS[t]) for t in SHIPMENT_SOURCES}
-    new["trip_loads"] = new["trips"]
+    tables = {t: ("trips", "trip_loads") if t == "trips" else (t,) for t in SHIPMENT_SOURCES}
     with ThreadPoolExecutor(max_workers=4) as pool:
-        for landing in [pool.submit(_land, rows, t, f"{store}/sources/{t}/batch_id={batch_id}", buckets) for t, rows in new.items()]:
+        for landing in [pool.submit(_land, rows, {landed: f"{store}/sources/{landed}/batch_id={batch_id}" for landed in tables[t]}, buckets)
+                        for t, rows in new.items()]:
             landing.result()
 
     def new_rows(table: str) -> DataFrame:
@@ -167,7 +170,12 @@ def merge_shipment_batch(spark: SparkSession, store: str, batch_id: int,
                      .unionByName(new_rows("fuel_purchases").select("trip_id"))
                      .unionByName(new_rows("safety_incidents").select("trip_id"))
                      .filter(F.col("trip_id").isNotNull()).distinct())
-    affected = new_rows("loads").select("load_id").unionByName(landed(touched_trips, "trip_loads")["trip_loads"].select("load_id"))
+    # The batch's own folders tell where these trips are, as all four tables are dealt by trip.
+    by_trip = [subfolders(spark, f"{store}/sources/{table}/batch_id={batch_id}")
+               for table in ("trip_loads", "delivery_events", "fuel_purchases", "safety_incidents")]
+    touched_folders = sorted({int(name.removeprefix("bucket=")) for names in by_trip for name in names})
+    touched_loads = landed_rows(spark, store, "trip_loads", batch_id, touched_trips, touched_folders)
+    affected = new_rows("loads").select("load_id").unionByName(touched_loads.select("load_id"))
     new_prices = new_rows("routes").select("route_id")
     if not new_prices.isEmpty():  # any load may be on these routes
         affected = affected.unionByName(_landed(spark, store, "loads", batch_id).join(new_prices.distinct(), "route_id", "left_semi").select("load_id"))

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from haulstar.plans import cleaning_jobs, facts
-from haulstar.plans.incremental import BUCKETS, SHIPMENT_SOURCES, folders_of, landed_rows, merge_shipment_batch, stored_fact
+from haulstar.plans import cleaning_jobs, facts, incremental
+from haulstar.plans.incremental import BUCKETS, SHIPMENT_SOURCES, fills_folders, folders_of, landed_rows, merge_shipment_batch, stored_fact
 from haulstar.sources.schemas import SOURCE_SCHEMAS
 from haulstar.sources.tables import SchemaMismatch, Sources, read_source
 from haulstar.streaming import scans
+from tests.builders import table
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +117,20 @@ def test_large_batches_are_landed_without_moving_their_rows(spark, tmp_path):
     merge_shipment_batch(spark, store, 2, {"loads": loads(6000, 60)}, buckets=2)
     assert files_per_folder(1) == ({2}, 6000)  # each of the two partitions deals its own rows
     assert files_per_folder(2) == ({1}, 60)  # few rows share a file
+
+
+def test_a_batch_is_counted_once_and_its_folders_are_listed(spark, tmp_path, monkeypatch):
+    # One trip without an ID and one whose load comes later; the receipts repeat, and one has no trip.
+    counted, looked_up = [], []
+    monkeypatch.setattr(incremental, "fills_folders", lambda rows, n: counted.append(rows.columns) or fills_folders(rows, n))
+    monkeypatch.setattr(incremental, "folders_of", lambda keys, n: looked_up.append(keys.columns) or folders_of(keys, n))
+    store = f"file:{tmp_path / 'store'}"
+    trips = table(spark, "trips", [{"trip_id": "T1", "load_id": "L1"}, {"trip_id": None, "load_id": "L1"}, {"trip_id": "T2", "load_id": "L2"}])
+    merge_shipment_batch(spark, store, 1, {"trips": trips, "loads": table(spark, "loads", [{"load_id": "L1"}])})
+    assert len(counted) == 5  # the trips, which are landed twice, too
+    assert looked_up == [["load_id"], ["trip_id"]]  # of the loads to recompute and of their trips
+    receipts = table(spark, "fuel_purchases", [{"trip_id": t, "total_cost": 5.0} for t in ("T1", "T1", None)])
+    merge_shipment_batch(spark, store, 2, {"fuel_purchases": receipts})
+    assert [r.load_id for r in spark.read.parquet(f"{store}/affected/batch_id=2").collect()] == ["L1"]
+    merge_shipment_batch(spark, store, 3, {"loads": table(spark, "loads", [{"load_id": "L2"}])})
+    assert sorted(str(r.trip_id) for r in stored_fact(spark, store).collect()) == ["None", "T1", "T2"]
