@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -23,24 +24,28 @@ def categorized_incidents(fact: DataFrame, causes: DataFrame) -> DataFrame:
     return fact.join(once, "incident_category_sk", "left").where(~F.coalesce("again", F.lit(False))).drop("again")
 
 
-def visuals(stored: Warehouse) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Each visual's table and its key columns, read from the stored dimensions and facts."""
+def visuals(stored: Warehouse, leave_out: Collection[str] = ()) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Each visual's table and its key columns, read from the stored dimensions and facts.
+
+    Nothing is computed for the visuals in ``leave_out``; ranked ones run jobs as soon as they are built.
+    """
     shipments, repairs = stored.shipment_rows, stored.fact_maintenance_event
     incidents = categorized_incidents(stored.fact_safety_incident, stored.dim_incident_category)
-    return {
-        "executive_kpis": (measures.executive_kpis(shipments), []),
-        "volume_vs_sla_by_quarter": (reports.volume_vs_sla_by_quarter(shipments), ["year", "quarter"]),
-        "facility_performance": (reports.facility_performance(shipments, stored.dim_facility), ["facility_id"]),
-        "top_bottom_routes": (reports.top_bottom_routes(shipments), ["side", "rank"]),
-        "trend_summary": (measures.trend_summary(shipments), ["year", "month"]),
-        "delay_pareto": (reports.delay_pareto(shipments), ["delay_cause"]),
-        "unallocated_delay_share": (reports.unallocated_delay_share(shipments), ["allocation"]),
-        "driver_ranking": (reports.driver_ranking(shipments, stored.driver_rows), ["driver_id"]),
-        "truck_age_vs_maintenance": (reports.truck_age_vs_maintenance(stored.truck_rows, repairs), ["truck_id"]),
-        "cost_decomposition": (reports.cost_decomposition(shipments, repairs), ["level", "year", "truck_id"]),
-        "damage_by_category": (reports.damage_by_category(incidents), ["incident_category"]),
-        "asset_watchlist": (reports.asset_watchlist(stored.truck_rows, repairs), ["truck_id"]),
+    build = {
+        "executive_kpis": lambda: (measures.executive_kpis(shipments), []),
+        "volume_vs_sla_by_quarter": lambda: (reports.volume_vs_sla_by_quarter(shipments), ["year", "quarter"]),
+        "facility_performance": lambda: (reports.facility_performance(shipments, stored.dim_facility), ["facility_id"]),
+        "top_bottom_routes": lambda: (reports.top_bottom_routes(shipments), ["side", "rank"]),
+        "trend_summary": lambda: (measures.trend_summary(shipments), ["year", "month"]),
+        "delay_pareto": lambda: (reports.delay_pareto(shipments), ["delay_cause"]),
+        "unallocated_delay_share": lambda: (reports.unallocated_delay_share(shipments), ["allocation"]),
+        "driver_ranking": lambda: (reports.driver_ranking(shipments, stored.driver_rows), ["driver_id"]),
+        "truck_age_vs_maintenance": lambda: (reports.truck_age_vs_maintenance(stored.truck_rows, repairs), ["truck_id"]),
+        "cost_decomposition": lambda: (reports.cost_decomposition(shipments, repairs), ["level", "year", "truck_id"]),
+        "damage_by_category": lambda: (reports.damage_by_category(incidents), ["incident_category"]),
+        "asset_watchlist": lambda: (reports.asset_watchlist(stored.truck_rows, repairs), ["truck_id"]),
     }
+    return {name: visual() for name, visual in build.items() if name not in leave_out}
 
 
 def as_measures(name: str, table: DataFrame, key: list[str]) -> DataFrame:

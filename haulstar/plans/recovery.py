@@ -16,6 +16,9 @@ from haulstar.sources.tables import write_tables
 # The marts that depend on a trip's driver or a receipt's trip. All others are the same before and after the repairs.
 REPAIRED_MARTS = ("shipment_rows", "fact_shipment", "fact_fuel_purchase")
 
+# The visuals that show neither drivers nor costs of trips. They are the same before and after the repairs, too.
+STEADY_VISUALS = ("volume_vs_sla_by_quarter", "delay_pareto", "truck_age_vs_maintenance", "damage_by_category", "asset_watchlist")
+
 # Stands for every truck or every driver among the counted trips; cleaned IDs are never empty.
 ANY = ""
 
@@ -112,14 +115,16 @@ def restate_dashboard(warehouse: Warehouse, out_folder: str) -> DataFrame:
 
     cleaned = stored("cleaned", warehouse.clean_trips, warehouse.clean_fuel)
     restored = stored("restored", *restore_links(**cleaned))
-    sides, same = [], {}
+    sides, same, steady = [], {}, {}
     for side, tables in (("before", cleaned), ("after", restored)):
         Warehouse(spark, warehouse.folder, cleaned=tables | same).store(f"{out}/{side}")
         marts = Warehouse(spark, warehouse.folder, stored=f"{out}/{side}", cleaned=tables)
         same = {name: getattr(marts, name) for name in MART_TABLES if name not in REPAIRED_MARTS}
         # Each visual is stored by itself, which keeps every plan small.
-        numbers = {f"{out}/{side}_numbers/{name}": as_measures(name, *visual) for name, visual in visuals(marts).items()}
+        shown = {name: as_measures(name, *visual) for name, visual in visuals(marts, leave_out=steady).items()} | steady
+        numbers = {f"{out}/{side}_numbers/{name}": table for name, table in shown.items()}
         write_tables(numbers)
+        steady = {name: spark.read.parquet(f"{out}/{side}_numbers/{name}") for name in STEADY_VISUALS}
         sides.append(spark.read.parquet(*numbers).withColumn("side", F.lit(side)))
     value = {side: F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"value_{side}") for side in ("before", "after")}
     return sides[0].unionAll(sides[1]).groupBy("visual", "row_key", "measure").agg(value["before"], value["after"])

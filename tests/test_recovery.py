@@ -9,7 +9,7 @@ import pytest
 
 from haulstar import runs
 from haulstar.oracles import oracle_queries
-from haulstar.plans import dimensions, recovery
+from haulstar.plans import dimensions, recovery, reports
 from haulstar.plans.cleaning_jobs import clean_fuel_purchases, clean_trips
 from haulstar.plans.warehouse import MART_TABLES, Warehouse
 from tests.builders import table
@@ -77,13 +77,17 @@ def test_restated_dashboard(spark, data_dir, sample, tmp_path):
     assert any(r.value_before != r.value_after for r in rows if r.visual == "driver_ranking")
 
 
-def test_marts_that_repairs_leave_alone_are_built_once(spark, data_dir, tmp_path, monkeypatch):
+def test_what_repairs_leave_alone_is_built_once(spark, data_dir, tmp_path, monkeypatch):
     built = []
-    for name in ("dim_driver", "dim_truck", "dim_customer"):
-        build = getattr(dimensions, name)
-        monkeypatch.setattr(dimensions, name, lambda *args, name=name, build=build: built.append(name) or build(*args))
+    for module, name in ((dimensions, "dim_driver"), (dimensions, "dim_truck"), (dimensions, "dim_customer"),
+                         *((reports, name) for name in recovery.STEADY_VISUALS)):
+        build = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, name=name, build=build: built.append(name) or build(*args))
     recovery.restate_dashboard(Warehouse(spark, os.path.join(data_dir, "sf0.001")), str(tmp_path))
-    assert sorted(built) == ["dim_customer", "dim_driver", "dim_truck"]
+    assert sorted(built) == sorted(["dim_customer", "dim_driver", "dim_truck", *recovery.STEADY_VISUALS])
+    for name in recovery.STEADY_VISUALS:
+        before, after = (spark.read.parquet(f"{tmp_path}/{side}_numbers/{name}") for side in ("before", "after"))
+        assert before.count() == after.count() > 0 and before.exceptAll(after).isEmpty()
     for name in MART_TABLES:
         before, after = (spark.read.parquet(f"{tmp_path}/{side}/{name}") for side in ("before", "after"))
         assert before.count() == after.count()
